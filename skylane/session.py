@@ -1,9 +1,10 @@
 """Where jobs keep the state they write: checkpoints, batch tables, saved outputs.
 
 Everything goes under the shared folder the cluster names in
-``spark.checkpoint.dir``. When a session has none (a bare local session), the
-warehouse folder of the session is used instead and recorded as the checkpoint
-folder, so that ``DataFrame.checkpoint()`` works as well.
+``spark.checkpoint.dir`` (or the one set with ``SparkContext.setCheckpointDir``).
+When a session has neither (a bare local session), a folder inside the
+session's warehouse is used and set as the checkpoint folder, so that
+``DataFrame.checkpoint()`` works as well.
 """
 
 from __future__ import annotations
@@ -15,14 +16,11 @@ from pyspark.sql import SparkSession
 
 def work_root(spark: SparkSession) -> str:
     """Shared folder for this session's job state."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 

@@ -17,8 +17,10 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    ckpt = str(tmp_path_factory.mktemp("checkpoints"))
     session = (
         SparkSession.builder.master("local[8]")
+        .config("spark.checkpoint.dir", ckpt)
         .appName("skylane-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
@@ -28,9 +30,5 @@ def spark(tmp_path_factory):
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        ckpt = str(tmp_path_factory.mktemp("checkpoints"))
-        session.sparkContext.setCheckpointDir(ckpt)
-        session.conf.set("spark.checkpoint.dir", ckpt)
     yield session
     session.stop()

@@ -207,9 +207,8 @@ class TransitionTracker:
             .persist()
         )
         rows = (
-            current_labels(label_rows.filter(F.col("time_position").isNotNull()).join(
-                affected.select("icao24").distinct(), "icao24", "left_semi"
-            ))
+            current_labels(label_rows.join(affected.select("icao24").distinct(), "icao24", "left_semi"))
+            .filter(F.col("time_position").isNotNull())
             .withColumn("chunk", self._chunk_of())
             .join(affected, ["icao24", "chunk"], "left_semi")
             .withColumn("label", strip_label(F.col("IDENT")))
@@ -306,5 +305,5 @@ def running_counts(transitions: DataFrame) -> DataFrame:
 def latest_counts(counts: BatchTable) -> DataFrame:
     """The counts table as of the newest committed micro-batch."""
     table = counts.read()
-    newest = table.agg(F.max("batch_id")).scalar()
-    return table.filter(F.col("batch_id") == newest).drop("batch_id").dropDuplicates(["IDENT"])
+    newest = table.agg(F.max("batch_id").alias("batch_id"))
+    return table.join(F.broadcast(newest), "batch_id").drop("batch_id").dropDuplicates(["IDENT"])

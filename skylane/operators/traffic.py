@@ -124,3 +124,30 @@ def transition_edges(transitions: DataFrame) -> DataFrame:
     return transitions.groupBy("IDENT_prev", "IDENT_new").agg(
         F.count(F.lit(1)).alias("n_transitions"), F.count_distinct("icao24").alias("n_aircraft")
     )
+
+
+def dwell_times(visits: DataFrame) -> DataFrame:
+    """Per label and clock hour of entry: visits, aircraft and observed time spent inside.
+
+    A visit's dwell is the span between its first and last timed report, a lower
+    bound of the time inside; visits without two timed reports count as visits
+    but not in the dwell figures.
+    """
+    timed = visits.filter(F.col("first_time").isNotNull()).withColumn("hour", epoch_hour(F.col("first_time")))
+    dwell = (F.col("last_time") - F.col("first_time")).cast("long")
+    return timed.groupBy("IDENT", "hour").agg(
+        F.count(F.lit(1)).alias("n_visits"),
+        F.count_distinct("icao24").alias("n_aircraft"),
+        F.avg(F.when(F.col("last_time") > F.col("first_time"), dwell)).alias("mean_dwell_seconds"),
+        F.max(dwell).alias("max_dwell_seconds"),
+    )
+
+
+def pair_flow_by_hour(transitions: DataFrame) -> DataFrame:
+    """Moves between each ordered pair of labels per clock hour, with distinct aircraft."""
+    timed = transitions.filter(F.col("time_position").isNotNull()).withColumn(
+        "hour", epoch_hour(F.col("time_position"))
+    )
+    return timed.groupBy("IDENT_prev", "IDENT_new", "hour").agg(
+        F.count(F.lit(1)).alias("n_transitions"), F.count_distinct("icao24").alias("n_aircraft")
+    )

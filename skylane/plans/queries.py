@@ -140,6 +140,17 @@ def region_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return transitions.visits(a.labelled, a.chunk_seconds)
 
 
+def region_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits, aircraft and observed dwell per label per clock hour of entry."""
+    a = Airspace(spark, data_dir)
+    return traffic.dwell_times(transitions.visits(a.labelled, a.chunk_seconds))
+
+
+def region_pair_flow_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves between each ordered pair of labels per clock hour."""
+    return traffic.pair_flow_by_hour(Airspace(spark, data_dir).transitions)
+
+
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows out of each stage of the traffic transform."""
     a = Airspace(spark, data_dir, materialize=True)

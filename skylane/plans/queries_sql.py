@@ -279,3 +279,29 @@ FROM binned GROUP BY lattice, i, j"""
 SNAPSHOT_STATE_COUNTS_SQL = """
 SELECT source_file, response_time, CAST(coalesce(len(states), 0) AS INTEGER) AS n_states
 FROM feed_snapshots"""
+
+REGION_DWELL_TIMES_SQL = (
+    _with(*_CHAIN, TRANSITIONS_CTE)
+    + """
+, runs AS (
+  SELECT *, sum(CASE WHEN prev IS NOT NULL AND prev <> label THEN 1 ELSE 0 END) OVER (
+      PARTITION BY icao24 ORDER BY time_position ASC NULLS FIRST, last_contact ASC, IDENT ASC
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) + 1 AS visit_no
+  FROM sequenced),
+visits AS (
+  SELECT icao24, visit_no, min(label) AS IDENT, min(time_position) AS first_time, max(time_position) AS last_time
+  FROM runs GROUP BY icao24, visit_no)
+SELECT IDENT, make_timestamp((first_time - first_time % 3600) * 1000000) AS hour,
+       count(*) AS n_visits, count(DISTINCT icao24) AS n_aircraft,
+       avg(CASE WHEN last_time > first_time THEN last_time - first_time END) AS mean_dwell_seconds,
+       max(last_time - first_time) AS max_dwell_seconds
+FROM visits WHERE first_time IS NOT NULL GROUP BY ALL"""
+)
+
+REGION_PAIR_FLOW_BY_HOUR_SQL = (
+    _with(*_CHAIN, TRANSITIONS_CTE)
+    + """
+SELECT IDENT_prev, IDENT_new, make_timestamp((time_position - time_position % 3600) * 1000000) AS hour,
+       count(*) AS n_transitions, count(DISTINCT icao24) AS n_aircraft
+FROM transitions WHERE time_position IS NOT NULL GROUP BY ALL"""
+)

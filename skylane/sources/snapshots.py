@@ -8,7 +8,7 @@ field's type becomes null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +16,30 @@ from skylane.functions.text import message_key
 from skylane.schema import FEED_BOX, STATE_COLUMNS, STATE_FIELDS
 
 
+# A poll response document: its time and one positional array per aircraft. Mixed JSON
+# values inside the arrays are read as their JSON text.
+RESPONSE_SCHEMA = "time bigint, states array<array<string>>"
+
+
+def read_snapshot_files(
+    spark: SparkSession, path: str, stream: bool = False, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Poll response JSON files (one document per file) as ``source_file``, ``response_time``, ``states``.
+
+    With ``stream`` the folder is read as a file stream: newly landed files
+    are picked up by later micro-batches.
+    """
+    reader = spark.readStream if stream else spark.read
+    reader = reader.schema(RESPONSE_SCHEMA).option("multiLine", True)
+    if stream and max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.json(path).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("time").alias("response_time"),
+        "states",
+    )
+
+
 def _typed(text: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         return text

@@ -157,3 +157,34 @@ def test_cruise_bins(labelled):
     bins = snapshot.hexbin(snapshot.cruising(labelled), gridsize=2)
     got = sorted((round(r.x, 6), round(r.y, 6), r.n_reports) for r in bins.collect())
     assert got == [(-99.5, 35.5, 1), (-97.5, 35.5, 2), (-95.5, 36.5, 1)]
+
+
+def test_view_of_bbb(labelled, prepared):
+    from skylane.operators import viewer
+
+    moves = transitions.transitions(labelled)
+    metrics = traffic.traffic_density(traffic.traffic_rates(moves, labelled), prepared)
+    selectable = viewer.selectable_regions(metrics).filter(F.col("selected") == "BBB")
+    positions = viewer.viewable_positions(labelled)
+    links = viewer.region_links(moves)
+    related = viewer.related_regions(links, selectable)
+    windows = viewer.view_windows(positions, related)
+    recent = viewer.recent_links(links, selectable, windows)
+    active = viewer.active_regions(recent, windows)
+    assert sorted(r.IDENT for r in related.collect()) == ["AAA", "BBB", "CCC"]
+    assert sorted(r.IDENT for r in active.collect()) == ["AAA", "BBB", "CCC"]
+    w = windows.first()
+    assert (w.anchor - T0, w.cutoff - T0) == (3540, 3240)
+    entrances, exits = viewer.recent_moves(recent)
+    assert [tuple(r)[1:] for r in entrances.collect()] == [("ONE", "23:07:20", "AAA")]
+    assert [tuple(r)[1:] for r in exits.collect()] == [("ONE", "23:12:20", "CCC"), ("TWO", "23:10:00", "AAA")]
+    planes = {r.icao24: r for r in viewer.live_aircraft(positions, related, windows, active, recent).collect()}
+    assert set(planes) == {"a00001", "543e99", "a00006"}
+    assert (planes["a00001"].status, planes["a00001"].color, planes["a00001"].time_position - T0) == ("Entered", "#00FF00", 3540)
+    assert (planes["543e99"].status, planes["543e99"].color) == ("Exited", "#FF4444")
+    assert (planes["a00006"].status, planes["a00006"].color) == ("Neither", "#CCCCCC")
+    assert (planes["a00001"].dx, planes["a00001"].dy) == pytest.approx((0.1, 0.0), abs=1e-12)
+    assert (planes["543e99"].dx, planes["543e99"].dy) == pytest.approx((-0.1, 0.0), abs=1e-12)
+    assert (planes["a00006"].dx, planes["a00006"].dy) == pytest.approx((0.0, 0.1), abs=1e-12)
+    drawn = viewer.live_regions(active, viewer.selectable_regions(metrics), regions.label_points(prepared))
+    assert sorted((r.IDENT, r.is_selected) for r in drawn.collect()) == [("AAA", False), ("BBB", True), ("CCC", False)]

@@ -15,7 +15,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skylane.operators import current, regions, snapshot, viewer
@@ -72,29 +72,31 @@ def run_transform(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     Saved tables: ``enriched`` and ``transitions`` (Parquet), ``region_metrics``
     (GeoParquet: region properties, polygon, area, rates) and ``stage_counts``.
     The labelled table is written once and read back, so the spatial join runs
-    once and every later stage scans Parquet. Returns the generation folder.
+    once and every later stage scans Parquet. Stage row counts are gathered
+    with observations while the tables are written, without extra jobs.
+    Returns the generation folder.
     """
     gen = new_generation(out_dir)
     a = Airspace(spark, data_dir)
-    a.labelled = _save(a.labelled, f"{gen}/enriched")
-    a.transitions = _save(a.transitions, f"{gen}/transitions")
-    metrics = a.traffic.join(F.broadcast(a.regions), "IDENT").select(
+    seen = {name: Observation(name) for name in ("states", "enriched", "transitions", "traffic", "metrics")}
+    rows = F.count(F.lit(1)).alias("n")
+    a.states = a.states.observe(seen["states"], rows)
+    a.labelled = _save(a.labelled.observe(seen["enriched"], rows), f"{gen}/enriched")
+    a.transitions = _save(a.transitions.observe(seen["transitions"], rows), f"{gen}/transitions")
+    metrics = a.traffic.observe(seen["traffic"], rows).join(F.broadcast(a.regions), "IDENT").select(
         *[c for c in METRIC_COLUMNS if c != "Events_Per_Hour_Per_Area"],
         F.try_divide(F.col("Events_Per_Hour"), F.col("Area_km2")).alias("Events_Per_Hour_Per_Area"),
         "geometry_type",
         "polygons",
         "properties",
     )
-    n_metrics = write_geoparquet(metrics, f"{gen}/region_metrics")
-    counts = [
-        ("states", a.states.count()),
-        ("regions", a.regions.count()),
-        ("enriched", a.labelled.count()),
-        ("transitions", a.transitions.count()),
-        ("traffic", a.traffic.count()),
-        ("metrics", n_metrics),
-    ]
-    spark.createDataFrame(counts, "stage string, n_rows bigint").coalesce(1).write.parquet(f"{gen}/stage_counts")
+    write_geoparquet(metrics.observe(seen["metrics"], rows), f"{gen}/region_metrics")
+    counts = {name: int(obs.get.get("n", 0)) for name, obs in seen.items()}
+    counts["regions"] = a.regions.count()
+    order = ["states", "regions", "enriched", "transitions", "traffic", "metrics"]
+    spark.createDataFrame([(n, counts[n]) for n in order], "stage string, n_rows bigint").coalesce(1).write.parquet(
+        f"{gen}/stage_counts"
+    )
     return gen
 
 

@@ -305,3 +305,116 @@ SELECT IDENT_prev, IDENT_new, make_timestamp((time_position - time_position % 36
        count(*) AS n_transitions, count(DISTINCT icao24) AS n_aircraft
 FROM transitions WHERE time_position IS NOT NULL GROUP BY ALL"""
 )
+
+VIEWER_CTE = f"""
+positions AS (SELECT * FROM enriched WHERE IDENT <> '{OUTSIDE}' AND NOT on_ground),
+links AS (SELECT * FROM transitions WHERE IDENT_prev <> '{OUTSIDE}' AND IDENT_new <> '{OUTSIDE}'),
+selectable AS (SELECT DISTINCT t.IDENT AS selected FROM traffic t JOIN regions r ON t.IDENT = r.IDENT),
+touching AS (
+  SELECT s.selected, l.icao24, l.callsign, l.time_position, l.datetime, l.IDENT_prev, l.IDENT_new
+  FROM selectable s JOIN links l ON l.IDENT_prev = s.selected OR l.IDENT_new = s.selected
+),
+related AS (
+  SELECT selected, selected AS IDENT FROM selectable
+  UNION SELECT selected, IDENT_prev AS IDENT FROM touching
+  UNION SELECT selected, IDENT_new AS IDENT FROM touching
+),
+windows AS (
+  SELECT r.selected, max(p.time_position) AS anchor, max(p.time_position) - 300 AS cutoff
+  FROM related r JOIN positions p ON p.IDENT = r.IDENT
+  GROUP BY r.selected HAVING max(p.time_position) IS NOT NULL
+),
+recent AS (
+  SELECT t.* FROM touching t JOIN windows w ON t.selected = w.selected
+  WHERE t.datetime >= make_timestamp(w.cutoff * 1000000)
+),
+active AS (
+  SELECT selected, selected AS IDENT FROM windows
+  UNION SELECT selected, IDENT_prev AS IDENT FROM recent
+  UNION SELECT selected, IDENT_new AS IDENT FROM recent
+)"""
+
+_VIEW = (*_CHAIN, TRANSITIONS_CTE, TRAFFIC_CTE, VIEWER_CTE)
+
+REGION_CHOICES_SQL = (
+    _with(*_VIEW)
+    + """
+SELECT IDENT, CAST(row_number() OVER (ORDER BY IDENT) AS INTEGER) AS position,
+       row_number() OVER (ORDER BY IDENT) = 1 AS is_default
+FROM (SELECT selected AS IDENT FROM selectable)"""
+)
+
+REGION_TRANSITION_LOG_SQL = _with(*_VIEW) + "\nSELECT * FROM touching"
+
+RELATED_REGIONS_SQL = _with(*_VIEW) + "\nSELECT * FROM related"
+
+REGION_VIEW_WINDOWS_SQL = _with(*_VIEW) + "\nSELECT * FROM windows"
+
+LIVE_AIRCRAFT_SQL = (
+    _with(*_VIEW)
+    + """
+, candidates AS (
+  SELECT w.selected, p.*
+  FROM windows w JOIN related r ON r.selected = w.selected JOIN positions p ON p.IDENT = r.IDENT
+  WHERE p.time_position BETWEEN w.cutoff AND w.anchor
+    AND EXISTS (SELECT 1 FROM active a WHERE a.selected = w.selected AND a.IDENT = p.IDENT)
+),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY selected, icao24 ORDER BY time_position DESC, last_contact DESC, IDENT ASC) AS _rn
+    FROM candidates)
+  WHERE _rn = 1
+),
+flags AS (
+  SELECT selected, callsign, bool_or(IDENT_new = selected) AS entered, bool_or(IDENT_prev = selected) AS exited
+  FROM recent GROUP BY selected, callsign
+)
+SELECT l.selected, l.icao24, l.callsign, l.time_position, make_timestamp(l.time_position * 1000000) AS datetime,
+       l.longitude, l.latitude, l.IDENT,
+       CASE WHEN coalesce(f.entered, false) THEN 'Entered' WHEN coalesce(f.exited, false) THEN 'Exited' ELSE 'Neither' END AS status,
+       CASE WHEN coalesce(f.entered, false) THEN '#00FF00' WHEN coalesce(f.exited, false) THEN '#FF4444' ELSE '#CCCCCC' END AS color,
+       0.1 * cos(radians(90.0 - l.true_track)) AS dx,
+       0.1 * sin(radians(90.0 - l.true_track)) AS dy
+FROM latest l LEFT JOIN flags f ON l.selected = f.selected AND l.callsign IS NOT DISTINCT FROM f.callsign"""
+)
+
+STAGE_ROW_COUNTS_SQL = (
+    _with(*_VIEW)
+    + """
+SELECT 'states' AS stage, count(*) AS n_rows FROM current_states
+UNION ALL SELECT 'regions', count(*) FROM regions
+UNION ALL SELECT 'enriched', count(*) FROM enriched
+UNION ALL SELECT 'transitions', count(*) FROM transitions
+UNION ALL SELECT 'traffic', count(*) FROM traffic
+UNION ALL SELECT 'metrics', count(*) FROM selectable"""
+)
+
+LABEL_POSITIONS_ALL_FEATURES_SQL = (
+    _with(CURRENT_STATES_CTE, FEATURES_CTE)
+    + """
+, parts AS (
+  SELECT feature_index, IDENT, polys, unnest(generate_series(1, len(polys))) AS pi
+  FROM features WHERE polys IS NOT NULL
+),
+rings AS (SELECT feature_index, IDENT, polys[pi] AS poly, unnest(generate_series(1, len(polys[pi]))) AS ri FROM parts),
+verts AS (SELECT feature_index, IDENT, poly[ri] AS ring, unnest(generate_series(1, len(poly[ri]))) AS vi FROM rings),
+edges AS (
+  SELECT feature_index, IDENT, ring[vi][1] AS x1, ring[vi][2] AS y1,
+         ring[vi % len(ring) + 1][1] AS x2, ring[vi % len(ring) + 1][2] AS y2
+  FROM verts
+),
+pts AS (
+  SELECT icao24, last_contact, longitude AS x, latitude AS y FROM current_states
+  WHERE longitude IS NOT NULL AND latitude IS NOT NULL AND NOT isnan(longitude) AND NOT isnan(latitude)
+),
+tests AS (
+  SELECT p.icao24, p.last_contact, e.feature_index, e.IDENT,
+         (e.x2 - e.x1) * (p.y - e.y1) - (e.y2 - e.y1) * (p.x - e.x1) AS c, p.x, p.y, e.x1, e.y1, e.x2, e.y2
+  FROM pts p JOIN edges e ON p.y BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2)
+)
+SELECT icao24, last_contact, feature_index, IDENT FROM tests
+GROUP BY icao24, last_contact, feature_index, IDENT
+HAVING NOT bool_or(c = 0 AND x BETWEEN least(x1, x2) AND greatest(x1, x2))
+   AND sum(CASE WHEN ((y1 > y) <> (y2 > y)) AND ((c > 0) = (y2 > y1)) THEN 1 ELSE 0 END) % 2 = 1"""
+)

@@ -63,10 +63,7 @@ def prepare_regions(
     Columns: ``IDENT``, ``OBJECTID``, ``NAME``, ``geometry_type``,
     ``feature_index``, ``properties``, ``polygons``, ``Area_km2``.
     """
-    parsed = parse_features(features).join(
-        features.select("feature_index", "properties"), "feature_index"
-    )
-    kept = _with_decision(parsed, idents, pins).filter(F.col("decision") == "kept")
+    kept = _with_decision(parse_features(features), idents, pins).filter(F.col("decision") == "kept")
     return kept.select(
         "IDENT",
         "OBJECTID",

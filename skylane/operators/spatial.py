@@ -74,35 +74,50 @@ def build_cell_index(
     they must identify a region.
     """
     g = float(cell)
+
+    def cell_of(v: Column) -> Column:
+        return _floor_cell(v, g)
+
+    def xs(polys: Column, axis: str) -> Column:
+        return F.flatten(F.flatten(F.transform(polys, lambda p: F.transform(p, lambda r: F.transform(r, lambda v: v[axis])))))
+
+    # Per region, all in its own row: edges, bounding cells, boundary cells, edges per cell row.
     reg = regions.filter(F.col("polygons").isNotNull()).select(
-        F.struct(*payload).alias("region"), "polygons"
-    )
-    edges = reg.select("region", F.explode(polygon_edges(F.col("polygons"))).alias("e")).select(
-        "region",
-        "e",
-        _floor_cell(F.least("e.x1", "e.x2"), g).alias("cx0"),
-        _floor_cell(F.greatest("e.x1", "e.x2"), g).alias("cx1"),
-        _floor_cell(F.least("e.y1", "e.y2"), g).alias("cy0"),
-        _floor_cell(F.greatest("e.y1", "e.y2"), g).alias("cy1"),
+        F.struct(*payload).alias("region"),
+        polygon_edges(F.col("polygons")).alias("edges"),
+        cell_of(F.array_min(xs(F.col("polygons"), "x"))).alias("cx0"),
+        cell_of(F.array_max(xs(F.col("polygons"), "x"))).alias("cx1"),
+        cell_of(F.array_min(xs(F.col("polygons"), "y"))).alias("cy0"),
+        cell_of(F.array_max(xs(F.col("polygons"), "y"))).alias("cy1"),
     )
+
+    def edge_cells(e: Column) -> Column:
+        return F.flatten(
+            F.transform(
+                F.sequence(cell_of(F.least(e["x1"], e["x2"])), cell_of(F.greatest(e["x1"], e["x2"]))),
+                lambda cx: F.transform(
+                    F.sequence(cell_of(F.least(e["y1"], e["y2"])), cell_of(F.greatest(e["y1"], e["y2"]))),
+                    lambda cy: F.struct(cx.alias("cx"), cy.alias("cy")),
+                ),
+            )
+        )
+
+    boundary = reg.select(
+        "region", F.explode(F.array_distinct(F.flatten(F.transform("edges", edge_cells)))).alias("c")
+    ).select("region", F.col("c.cx").alias("cx"), F.col("c.cy").alias("cy"))
     # Edges of each region per cell row; a row's list is bounded by the region's edges.
-    band_edges = (
-        edges.select("region", "e", F.explode(F.sequence("cy0", "cy1")).alias("cy"))
-        .groupBy("region", "cy")
-        .agg(F.collect_list("e").alias("edges"))
-    )
-    boundary = (
-        edges.select("region", "cy0", "cy1", F.explode(F.sequence("cx0", "cx1")).alias("cx"))
-        .select("region", "cx", F.explode(F.sequence("cy0", "cy1")).alias("cy"))
-        .distinct()
-    )
-    extent = edges.groupBy("region").agg(
-        F.min("cx0").alias("cx0"),
-        F.max("cx1").alias("cx1"),
-        F.min("cy0").alias("cy0"),
-        F.max("cy1").alias("cy1"),
+    band_edges = reg.select(
+        "region", "edges", F.explode(F.sequence("cy0", "cy1")).alias("cy")
+    ).select(
+        "region",
+        "cy",
+        F.filter(
+            "edges",
+            lambda e: (cell_of(F.least(e["y1"], e["y2"])) <= F.col("cy"))
+            & (cell_of(F.greatest(e["y1"], e["y2"])) >= F.col("cy")),
+        ).alias("edges"),
     )
-    all_cells = extent.select(
+    all_cells = reg.select(
         "region", "cy0", "cy1", F.explode(F.sequence("cx0", "cx1")).alias("cx")
     ).select("region", "cx", F.explode(F.sequence("cy0", "cy1")).alias("cy"))
     interior = all_cells.join(boundary, ["region", "cx", "cy"], "left_anti")

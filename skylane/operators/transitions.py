@@ -133,3 +133,52 @@ def visits(labelled: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> D
         F.max("time_position").alias("last_time"),
         F.count(F.lit(1)).alias("n_reports"),
     )
+
+
+DEFAULT_GAP_SECONDS = 270
+
+
+def fix_gaps(
+    states: DataFrame, min_gap_seconds: int = DEFAULT_GAP_SECONDS, chunk_seconds: int = DEFAULT_CHUNK_SECONDS
+) -> DataFrame:
+    """Gaps longer than ``min_gap_seconds`` between consecutive position fixes of each aircraft.
+
+    Fixes are the reports with a time, ordered by ``time_position`` then
+    ``last_contact``; the default is three 90-second polls. Like transitions,
+    the previous fix is found per time chunk and carried across chunk edges
+    from a per-chunk summary, so one busy address never lands in one task.
+    Columns: ``icao24``, ``gap_start``, ``gap_end``, ``gap_seconds``, and the
+    positions before and after the gap.
+    """
+    fixes = states.filter(F.col("time_position").isNotNull()).select(
+        "icao24",
+        "time_position",
+        "last_contact",
+        "longitude",
+        "latitude",
+        F.floor(F.col("time_position") / F.lit(chunk_seconds)).alias("_chunk"),
+    )
+    w = Window.partitionBy("icao24", "_chunk").orderBy("time_position", "last_contact")
+    prev = F.lag(F.struct("time_position", "longitude", "latitude")).over(w)
+    rows = fixes.withColumn("_prev", prev).withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull())
+    cw = Window.partitionBy("icao24").orderBy("_chunk")
+    carry = (
+        rows.filter(F.col("_is_last"))
+        .select("icao24", "_chunk", F.struct("time_position", "longitude", "latitude").alias("_last"))
+        .withColumn("_carry", F.lag("_last").over(cw))
+        .select("icao24", "_chunk", "_carry")
+    )
+    stitched = rows.join(carry, ["icao24", "_chunk"], "left").withColumn(
+        "_before", F.coalesce(F.col("_prev"), F.col("_carry"))
+    )
+    gap = F.col("time_position") - F.col("_before.time_position")
+    return stitched.filter(F.col("_before").isNotNull() & (gap > F.lit(min_gap_seconds))).select(
+        "icao24",
+        F.col("_before.time_position").alias("gap_start"),
+        F.col("time_position").alias("gap_end"),
+        gap.alias("gap_seconds"),
+        F.col("_before.longitude").alias("from_longitude"),
+        F.col("_before.latitude").alias("from_latitude"),
+        F.col("longitude").alias("to_longitude"),
+        F.col("latitude").alias("to_latitude"),
+    )

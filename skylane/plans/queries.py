@@ -151,6 +151,11 @@ def region_pair_flow_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.pair_flow_by_hour(Airspace(spark, data_dir).transitions)
 
 
+def aircraft_fix_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps of more than three polls between consecutive position fixes of each aircraft."""
+    return transitions.fix_gaps(Airspace(spark, data_dir).states)
+
+
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows out of each stage of the traffic transform."""
     a = Airspace(spark, data_dir, materialize=True)

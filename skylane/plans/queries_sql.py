@@ -418,3 +418,16 @@ GROUP BY icao24, last_contact, feature_index, IDENT
 HAVING NOT bool_or(c = 0 AND x BETWEEN least(x1, x2) AND greatest(x1, x2))
    AND sum(CASE WHEN ((y1 > y) <> (y2 > y)) AND ((c > 0) = (y2 > y1)) THEN 1 ELSE 0 END) % 2 = 1"""
 )
+
+AIRCRAFT_FIX_GAPS_SQL = (
+    _with(CURRENT_STATES_CTE)
+    + """
+, fixes AS (
+  SELECT *, lag(time_position) OVER w AS prev_t, lag(longitude) OVER w AS prev_x, lag(latitude) OVER w AS prev_y
+  FROM current_states WHERE time_position IS NOT NULL
+  WINDOW w AS (PARTITION BY icao24 ORDER BY time_position, last_contact)
+)
+SELECT icao24, prev_t AS gap_start, time_position AS gap_end, time_position - prev_t AS gap_seconds,
+       prev_x AS from_longitude, prev_y AS from_latitude, longitude AS to_longitude, latitude AS to_latitude
+FROM fixes WHERE prev_t IS NOT NULL AND time_position - prev_t > 270"""
+)

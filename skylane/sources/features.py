@@ -33,12 +33,13 @@ def prop(name: str):
 
 
 def parse_features(features: DataFrame) -> DataFrame:
-    """Identifying properties and parsed geometry of every feature."""
+    """Identifying properties, all properties and parsed geometry of every feature."""
     return features.select(
         "feature_index",
         prop("OBJECTID").alias("OBJECTID"),
         prop("IDENT").alias("IDENT"),
         prop("NAME").alias("NAME"),
+        "properties",
         F.col("geometry.type").alias("geometry_type"),
         parse_coordinates(F.col("geometry.type"), F.col("geometry.coordinates")).alias("polygons"),
     )

@@ -70,12 +70,13 @@ def current_labels(labelled: DataFrame) -> DataFrame:
 
     Earlier writes of a report, which may have sat elsewhere, lose all their
     labels; exact copies of the winning write collapse to one row per label.
+    Both steps are rank filters that Spark cuts map-side (``WindowGroupLimit``),
+    so a report written many times never gathers in one task.
     """
-    key = ["icao24", "last_contact"]
-    newest = F.max(F.struct("msg_offset", "msg_partition")).over(Window.partitionBy(*key))
-    winners = labelled.withColumn("_newest", newest).filter(
-        F.struct("msg_offset", "msg_partition") == F.col("_newest")
+    newest = Window.partitionBy("icao24", "last_contact").orderBy(
+        F.col("msg_offset").desc(), F.col("msg_partition").desc()
     )
+    winners = labelled.withColumn("_rank", F.dense_rank().over(newest)).filter(F.col("_rank") == 1)
     one = Window.partitionBy("icao24", "last_contact", "IDENT").orderBy("batch_id")
     return (
         winners.withColumn("_n", F.row_number().over(one))

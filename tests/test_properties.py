@@ -83,3 +83,11 @@ def test_landing_rows_again_changes_nothing(spark, data_dir):
     landed = read_table(spark, data_dir, "position_states")
     twice = landed.unionByName(landed.sample(fraction=0.3, seed=11))
     assert rows(current.current_states(twice)) == rows(current.current_states(landed))
+
+
+def test_fix_gaps_do_not_depend_on_chunking(spark, data_dir):
+    states = current.current_states(read_table(spark, data_dir, "position_states"))
+    wide = transitions.fix_gaps(states, min_gap_seconds=60, chunk_seconds=3600)
+    narrow = transitions.fix_gaps(states, min_gap_seconds=60, chunk_seconds=45)
+    assert wide.count() > 0
+    assert rows(narrow) == rows(wide)

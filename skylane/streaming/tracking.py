@@ -159,7 +159,22 @@ _TRANSITION_FIELDS = [
     T.StructField("IDENT_new", T.StringType()),
 ]
 _CHUNK_FIELDS = [T.StructField("icao24", T.StringType()), T.StructField("chunk", T.LongType())]
-TRANSITION_STORE_SCHEMA = T.StructType(_TRANSITION_FIELDS + [T.StructField("chunk", T.LongType())])
+# Stored moves also carry the arriving report's identity, so a replayed batch's copies can be told apart.
+TRANSITION_STORE_SCHEMA = T.StructType(
+    _TRANSITION_FIELDS
+    + [
+        T.StructField("chunk", T.LongType()),
+        T.StructField("last_contact", T.LongType()),
+        T.StructField("IDENT", T.StringType()),
+    ]
+)
+COUNT_CHANGE_SCHEMA = T.StructType(
+    [
+        T.StructField("IDENT", T.StringType()),
+        T.StructField("entrances", T.LongType()),
+        T.StructField("exits", T.LongType()),
+    ]
+)
 CHUNK_STORE_SCHEMA = T.StructType(
     _CHUNK_FIELDS + [T.StructField("first_label", T.StringType()), T.StructField("last_label", T.StringType())]
 )
@@ -168,11 +183,14 @@ CHUNK_STORE_SCHEMA = T.StructType(
 class TransitionTracker:
     """Versioned per-chunk transitions maintained from the label store."""
 
-    def __init__(self, spark: SparkSession, out_dir: str, chunk_seconds: int = DEFAULT_CHUNK_SECONDS):
+    def __init__(
+        self, spark: SparkSession, out_dir: str, chunk_seconds: int = DEFAULT_CHUNK_SECONDS, with_counts: bool = True
+    ):
         self.spark = spark
         self.chunk_seconds = chunk_seconds
         self.chunks = BatchTable(spark, f"{out_dir}/chunks", CHUNK_STORE_SCHEMA).ensure()
         self.moves = BatchTable(spark, f"{out_dir}/moves", TRANSITION_STORE_SCHEMA).ensure()
+        self.counts = BatchTable(spark, f"{out_dir}/count_changes", COUNT_CHANGE_SCHEMA).ensure() if with_counts else None
 
     def _chunk_of(self) -> F.Column:
         return F.floor(F.col("time_position") / F.lit(self.chunk_seconds))
@@ -226,6 +244,7 @@ class TransitionTracker:
         emptied = affected.join(new_summary, ["icao24", "chunk"], "left_anti").select(
             "icao24", "chunk", F.lit(None).cast("string").alias("first_label"), F.lit(None).cast("string").alias("last_label")
         )
+        previous = self._moves_as_of(batch_id).join(affected, ["icao24", "chunk"], "left_semi")
         self.chunks.append(new_summary.unionByName(emptied), batch_id)
         merged = self._newest_chunks().filter(F.col("last_label").isNotNull())
         carried = merged.withColumn(
@@ -242,18 +261,62 @@ class TransitionTracker:
             F.col("_p").alias("IDENT_prev"),
             F.col("label").alias("IDENT_new"),
             "chunk",
+            "last_contact",
+            "IDENT",
         )
         self.moves.append(moves, batch_id)
+        if self.counts is not None:
+            # Count changes of this batch: new moves of the touched chunks minus their previous version.
+            delta = (
+                entrance_exit_counts(moves)
+                .unionByName(
+                    entrance_exit_counts(previous).select(
+                        "IDENT", (-F.col("entrances")).alias("entrances"), (-F.col("exits")).alias("exits")
+                    )
+                )
+                .groupBy("IDENT")
+                .agg(F.sum("entrances").alias("entrances"), F.sum("exits").alias("exits"))
+                .filter((F.col("entrances") != 0) | (F.col("exits") != 0))
+            )
+            self.counts.append(delta, batch_id)
         seq.unpersist()
         affected.unpersist()
 
-    def transitions(self) -> DataFrame:
-        """Current transitions: those written by the newest version of each chunk."""
-        newest = self._newest_chunks().select(
+    def _moves_as_of(self, before: int | None = None) -> DataFrame:
+        """Moves of the newest version of each chunk written before batch ``before`` (all when None).
+
+        A replayed micro-batch writes its moves again under the same batch id;
+        one copy per arriving report is kept.
+        """
+        chunks = self.chunks.read()
+        moves = self.moves.read()
+        if before is not None:
+            chunks = chunks.filter(F.col("batch_id") < before)
+            moves = moves.filter(F.col("batch_id") < before)
+        w = Window.partitionBy("icao24", "chunk").orderBy(F.col("batch_id").desc())
+        newest = chunks.withColumn("_n", F.row_number().over(w)).filter("_n = 1").select(
             F.col("icao24").alias("_i"), F.col("chunk").alias("_c"), F.col("batch_id").alias("_v")
         )
         cond = (F.col("icao24") == F.col("_i")) & (F.col("chunk") == F.col("_c")) & (F.col("batch_id") == F.col("_v"))
-        return self.moves.read().join(newest, cond, "left_semi").select(*[f.name for f in _TRANSITION_FIELDS])
+        return moves.join(newest, cond, "left_semi").dropDuplicates(["icao24", "last_contact", "IDENT"])
+
+    def transitions(self) -> DataFrame:
+        """Current transitions: those written by the newest version of each chunk."""
+        return self._moves_as_of().select(*[f.name for f in _TRANSITION_FIELDS])
+
+    def running_counts(self) -> DataFrame:
+        """Entrances, exits and total per label: the sum of every batch's count changes.
+
+        Each batch's changes are read once per label, so a replayed batch (which
+        writes the same changes again) is not counted twice.
+        """
+        per_batch = self.counts.read().dropDuplicates(["batch_id", "IDENT"])
+        totals = per_batch.groupBy("IDENT").agg(
+            F.sum("entrances").cast("long").alias("entrances"), F.sum("exits").cast("long").alias("exits")
+        )
+        return totals.filter((F.col("entrances") != 0) | (F.col("exits") != 0)).select(
+            "IDENT", "entrances", "exits", (F.col("entrances") + F.col("exits")).alias("total")
+        )
 
 
 def transition_stream(
@@ -263,19 +326,17 @@ def transition_stream(
     checkpoint: str,
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
     available_now: bool = True,
-) -> tuple[StreamingQuery, TransitionTracker, BatchTable]:
-    """Label arriving rows and keep per-chunk transitions (and running counts) up to date."""
+) -> tuple[StreamingQuery, TransitionTracker]:
+    """Label arriving rows and keep per-chunk transitions and running counts up to date."""
     spark = landed.sparkSession
     store = labelled_store(spark, out_dir)
     tracker = TransitionTracker(spark, out_dir, chunk_seconds)
-    counts = BatchTable(spark, f"{out_dir}/counts", COUNTS_SCHEMA).ensure()
     labelled = enrich(landed, index, keep=STATE_COLUMNS + ["msg_partition", "msg_offset"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.persist()
         store.append(arrived, batch_id)
         tracker.update(store.read(), arrived, batch_id)
-        counts.append(running_counts(tracker.transitions()), batch_id)
         arrived.unpersist()
 
     query = (
@@ -284,27 +345,4 @@ def transition_stream(
         .trigger(**trigger_options(available_now))
         .start()
     )
-    return query, tracker, counts
-
-
-COUNTS_SCHEMA = T.StructType(
-    [
-        T.StructField("IDENT", T.StringType()),
-        T.StructField("entrances", T.LongType()),
-        T.StructField("exits", T.LongType()),
-        T.StructField("total", T.LongType()),
-    ]
-)
-
-
-def running_counts(transitions: DataFrame) -> DataFrame:
-    """Entrances, exits and their total per label."""
-    c = entrance_exit_counts(transitions)
-    return c.select("IDENT", "entrances", "exits", (F.col("entrances") + F.col("exits")).alias("total"))
-
-
-def latest_counts(counts: BatchTable) -> DataFrame:
-    """The counts table as of the newest committed micro-batch."""
-    table = counts.read()
-    newest = table.agg(F.max("batch_id").alias("batch_id"))
-    return table.join(F.broadcast(newest), "batch_id").drop("batch_id").dropDuplicates(["IDENT"])
+    return query, tracker

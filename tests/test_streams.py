@@ -120,16 +120,23 @@ def test_transition_stream_equals_batch(spark, source, land, tmp_path, index, ch
     split_table(f"{source}/position_states.parquet", land, "position_states", 4, first=2)
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     stream = stream_table(spark, land, "position_states", LANDED_SCHEMA, max_files_per_trigger=1)
-    q, tracker, counts = tracking.transition_stream(stream, index, out, ckpt, chunk_seconds=chunk)
+    q, tracker = tracking.transition_stream(stream, index, out, ckpt, chunk_seconds=chunk)
     q.awaitTermination()
     split_table(f"{source}/position_states.parquet", land, "position_states", 4)
     stream = stream_table(spark, land, "position_states", LANDED_SCHEMA, max_files_per_trigger=1)
-    q, tracker, counts = tracking.transition_stream(stream, index, out, ckpt, chunk_seconds=chunk)
+    q, tracker = tracking.transition_stream(stream, index, out, ckpt, chunk_seconds=chunk)
     q.awaitTermination()
     labelled = labelling.enrich(current.current_states(read_table(spark, source, "position_states")), index)
     expected = transitions.transitions(labelled.filter(F.col("time_position").isNotNull()))
     same(tracker.transitions(), expected)
+    # A replay of the last micro-batch (written again, not yet committed) changes nothing.
+    store = tracking.labelled_store(spark, out)
+    last = store.read().agg(F.max("batch_id")).first()[0]
+    replayed = store.read().filter(F.col("batch_id") == last).drop("batch_id").persist()
+    store.append(replayed, last)
+    tracker.update(store.read(), replayed, last)
+    same(tracker.transitions(), expected)
     expected_counts = entrance_exit_counts(expected).select(
         "IDENT", "entrances", "exits", (F.col("entrances") + F.col("exits")).alias("total")
     )
-    same(tracking.latest_counts(counts), expected_counts)
+    same(tracker.running_counts(), expected_counts)

@@ -11,6 +11,7 @@ independently.
 
 from __future__ import annotations
 
+from skylane.functions.geometry import ALBERS
 from skylane.schema import DEFAULT_IDENTS, DEFAULT_PINS, OUTSIDE, STATE_COLUMNS
 
 _STATE_COLS = ", ".join(STATE_COLUMNS)
@@ -431,3 +432,102 @@ SELECT icao24, prev_t AS gap_start, time_position AS gap_end, time_position - pr
        prev_x AS from_longitude, prev_y AS from_latitude, longitude AS to_longitude, latitude AS to_latitude
 FROM fixes WHERE prev_t IS NOT NULL AND time_position - prev_t > 270"""
 )
+
+# Albers equal-area conic on GRS80: the cone constants, written out at full precision.
+_K = ALBERS
+
+VERTICES_CTE = f"""
+rparts AS (
+  SELECT IDENT, polys, unnest(generate_series(1, len(polys))) AS pi FROM regions WHERE polys IS NOT NULL
+),
+rrings AS (SELECT IDENT, pi, polys[pi] AS poly, unnest(generate_series(1, len(polys[pi]))) AS ri FROM rparts),
+rverts AS (
+  SELECT IDENT, pi, ri, poly[ri] AS ring, unnest(generate_series(1, len(poly[ri]))) AS vi FROM rrings
+),
+lonlat AS (
+  SELECT IDENT, pi, ri, vi, ring[vi][1] AS lon, ring[vi][2] AS lat, sin(radians(ring[vi][2])) AS s FROM rverts
+),
+conic AS (
+  SELECT *, {_K['a']!r} * sqrt({_K['c']!r} - {_K['n']!r} * q) / {_K['n']!r} AS rho,
+         {_K['n']!r} * radians(lon - ({_K['lon0']!r})) AS theta
+  FROM (SELECT *, (1 - {_K['e2']!r}) * (s / (1 - {_K['e2']!r} * s * s)
+                   - ln((1 - {_K['e']!r} * s) / (1 + {_K['e']!r} * s)) / (2 * {_K['e']!r})) AS q
+        FROM lonlat)
+),
+projected AS (
+  SELECT IDENT, pi, ri, vi, lon, lat, rho * sin(theta) AS x, {_K['rho0']!r} - rho * cos(theta) AS y FROM conic
+),
+ring_edges AS (
+  SELECT IDENT, pi, ri, lon, lat, x, y,
+         coalesce(lead(x) OVER w, first_value(x) OVER w) AS x2,
+         coalesce(lead(y) OVER w, first_value(y) OVER w) AS y2,
+         coalesce(lead(lon) OVER w, first_value(lon) OVER w) AS lon2,
+         coalesce(lead(lat) OVER w, first_value(lat) OVER w) AS lat2,
+         first_value(x) OVER w AS x0, first_value(y) OVER w AS y0
+  FROM projected
+  WINDOW w AS (PARTITION BY IDENT, pi, ri ORDER BY vi ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+),
+ring_sums AS (
+  SELECT IDENT, pi, ri,
+         CASE WHEN ri = 1 THEN 1.0 ELSE -1.0 END AS sign,
+         sum((x - x0) * (y2 - y0) - (x2 - x0) * (y - y0)) AS area2,
+         sum(lon * lat2 - lon2 * lat) AS k,
+         sum((lon + lon2) * (lon * lat2 - lon2 * lat)) AS mx,
+         sum((lat + lat2) * (lon * lat2 - lon2 * lat)) AS my
+  FROM ring_edges GROUP BY IDENT, pi, ri
+),
+region_shapes AS (
+  SELECT IDENT,
+         sum(sign * abs(area2) / 2) / 1e6 AS Area_km2,
+         sum(sign * sign(k) * mx / 6) / sum(sign * abs(k) / 2) AS cx,
+         sum(sign * sign(k) * my / 6) / sum(sign * abs(k) / 2) AS cy
+  FROM ring_sums GROUP BY IDENT
+)"""
+
+_REGIONS = (FEATURES_CTE, DECISIONS_CTE, VERTICES_CTE)
+
+PREPARE_AIRSPACE_REGIONS_SQL = (
+    _with(*_REGIONS)
+    + """
+SELECT r.IDENT, r.OBJECTID, r.NAME, r.geometry_type, s.Area_km2
+FROM regions r LEFT JOIN region_shapes s ON r.IDENT = s.IDENT"""
+)
+
+EQUAL_AREA_VERTICES_SQL = (
+    _with(*_REGIONS)
+    + """
+SELECT IDENT, CAST(pi - 1 AS INTEGER) AS part_no, CAST(ri - 1 AS INTEGER) AS ring_no,
+       CAST(vi - 1 AS INTEGER) AS vertex_no, x, y
+FROM projected"""
+)
+
+REGION_LABEL_POINTS_SQL = (
+    _with(*_REGIONS)
+    + """
+SELECT r.IDENT, s.cx AS x, s.cy AS y FROM regions r LEFT JOIN region_shapes s ON r.IDENT = s.IDENT"""
+)
+
+_DENSITY = (*_CHAIN, TRANSITIONS_CTE, TRAFFIC_CTE, VERTICES_CTE)
+
+REGION_TRAFFIC_DENSITY_SQL = (
+    _with(*_DENSITY)
+    + """
+SELECT t.IDENT, r.OBJECTID, r.NAME, s.Area_km2, t.Total_Events, t.Entrances_Per_Hour, t.Exits_Per_Hour,
+       t.Events_Per_Hour, CASE WHEN s.Area_km2 <> 0 THEN t.Events_Per_Hour / s.Area_km2 END AS Events_Per_Hour_Per_Area
+FROM traffic t JOIN regions r ON t.IDENT = r.IDENT LEFT JOIN region_shapes s ON r.IDENT = s.IDENT"""
+)
+
+REGION_DENSITY_MAP_SQL = (
+    _with(*_DENSITY)
+    + """
+SELECT t.IDENT, s.cx AS x, s.cy AS y,
+       CASE WHEN s.Area_km2 <> 0 THEN t.Events_Per_Hour / s.Area_km2 END AS Events_Per_Hour_Per_Area
+FROM traffic t JOIN regions r ON t.IDENT = r.IDENT LEFT JOIN region_shapes s ON r.IDENT = s.IDENT"""
+)
+
+LIVE_REGIONS_SQL = (
+    _with(*_VIEW, VERTICES_CTE)
+    + """
+SELECT a.selected, a.IDENT, a.IDENT = a.selected AS is_selected, s.cx AS x, s.cy AS y
+FROM active a JOIN selectable sel ON a.IDENT = sel.selected LEFT JOIN region_shapes s ON a.IDENT = s.IDENT"""
+)

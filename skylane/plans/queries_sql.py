@@ -12,7 +12,9 @@ independently.
 from __future__ import annotations
 
 from skylane.functions.geometry import ALBERS
-from skylane.schema import DEFAULT_IDENTS, DEFAULT_PINS, OUTSIDE, STATE_COLUMNS
+from pyspark.sql import types as T
+
+from skylane.schema import DEFAULT_IDENTS, DEFAULT_PINS, OUTSIDE, REQUIRED_FIELDS, STATE_COLUMNS, STATE_FIELDS
 
 _STATE_COLS = ", ".join(STATE_COLUMNS)
 _ALLOWED = "(" + ", ".join(f"'{i}'" for i in DEFAULT_IDENTS) + ")"
@@ -531,3 +533,169 @@ LIVE_REGIONS_SQL = (
 SELECT a.selected, a.IDENT, a.IDENT = a.selected AS is_selected, s.cx AS x, s.cy AS y
 FROM active a JOIN selectable sel ON a.IDENT = sel.selected LEFT JOIN region_shapes s ON a.IDENT = s.IDENT"""
 )
+
+# -- raw messages and poll responses -------------------------------------------------
+
+
+def _json_types(dtype: T.DataType) -> str:
+    """JSON types DuckDB reports for values allowed in a column of ``dtype`` (null included)."""
+    if isinstance(dtype, T.StringType):
+        return "('VARCHAR', 'NULL')"
+    if isinstance(dtype, T.BooleanType):
+        return "('BOOLEAN', 'NULL')"
+    if isinstance(dtype, (T.LongType, T.IntegerType)):
+        return "('UBIGINT', 'BIGINT', 'NULL')"
+    if isinstance(dtype, T.DoubleType):
+        return "('UBIGINT', 'BIGINT', 'DOUBLE', 'NULL')"
+    return "('ARRAY', 'NULL')"
+
+
+def _field_ok(name: str, dtype: T.DataType) -> str:
+    t = f"json_type(txt, '$.{name}')"
+    ok = f"coalesce({t} IN {_json_types(dtype)}, true)"
+    if isinstance(dtype, T.ArrayType):
+        items = f"json_type(txt, '$.{name}[*]')"
+        ok += f" AND coalesce(list_bool_and(list_transform({items}, lambda e: e IN ('UBIGINT', 'BIGINT', 'NULL'))), true)"
+    return ok
+
+
+def _field_value(name: str, dtype: T.DataType) -> str:
+    if isinstance(dtype, T.StringType):
+        return f"json_extract_string(txt, '$.{name}')"
+    sql_type = {
+        T.LongType: "BIGINT",
+        T.IntegerType: "INTEGER",
+        T.DoubleType: "DOUBLE",
+        T.BooleanType: "BOOLEAN",
+    }.get(type(dtype), "INTEGER[]")
+    return f"CAST(json_extract(txt, '$.{name}') AS {sql_type})"
+
+
+_MISSING = "\n".join(
+    f"         WHEN coalesce(json_type(txt, '$.{f}'), 'NULL') = 'NULL' THEN 'missing_{f}'" for f in REQUIRED_FIELDS
+)
+
+MESSAGES_CTE = f"""
+raw AS (SELECT partition, "offset", key, value, try(decode(value)) AS txt FROM feed_messages),
+checked AS (
+  SELECT *,
+         CASE WHEN value IS NULL OR octet_length(value) = 0 THEN 'empty'
+              WHEN txt IS NULL OR NOT json_valid(txt) THEN 'malformed'
+              WHEN json_type(txt) <> 'OBJECT' THEN 'not_object'
+              WHEN NOT ({" AND ".join(_field_ok(n, t) for n, t in STATE_FIELDS)}) THEN 'bad_type'
+{_MISSING}
+         END AS reason
+  FROM raw
+)"""
+
+DECODED_CTE = (
+    MESSAGES_CTE
+    + """,
+decoded AS (
+  SELECT partition, "offset", reason, parse_ok, """
+    + ", ".join(f"{_field_value(n, t)} AS {n}" for n, t in STATE_FIELDS)
+    + """
+  FROM (SELECT partition, "offset", reason, parse_ok, CASE WHEN parse_ok THEN txt END AS txt
+        FROM (SELECT *, coalesce(reason IS NULL OR starts_with(reason, 'missing_'), false) AS parse_ok FROM checked))
+)"""
+)
+
+DECODE_POSITION_MESSAGES_SQL = (
+    _with(DECODED_CTE) + f"\nSELECT partition, \"offset\", parse_ok, {_STATE_COLS} FROM decoded"
+)
+
+CONSUME_POSITION_MESSAGES_SQL = (
+    _with(DECODED_CTE)
+    + f"""
+SELECT {_STATE_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY icao24, last_contact ORDER BY "offset" DESC, partition DESC) AS _rn
+  FROM decoded WHERE reason IS NULL)
+WHERE _rn = 1"""
+)
+
+STREAM_LATEST_POSITIONS_SQL = (
+    _with(DECODED_CTE)
+    + """
+SELECT icao24, callsign, last_contact, time_position, longitude, latitude, geo_altitude, on_ground, true_track
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY icao24 ORDER BY last_contact DESC, "offset" DESC, partition DESC) AS _rn
+  FROM decoded WHERE reason IS NULL)
+WHERE _rn = 1"""
+)
+
+QUARANTINE_BAD_MESSAGES_SQL = (
+    _with(MESSAGES_CTE)
+    + "\nSELECT partition, \"offset\", try(decode(key)) AS key_text, reason FROM checked WHERE reason IS NOT NULL"
+)
+
+
+def _text_value(i: int, dtype: T.DataType) -> str:
+    v = f"vec[{i + 1}]"
+    if isinstance(dtype, T.StringType):
+        return v
+    if isinstance(dtype, T.BooleanType):
+        return f"CASE {v} WHEN 'true' THEN true WHEN 'false' THEN false END"
+    sql_type = {T.LongType: "BIGINT", T.IntegerType: "INTEGER", T.DoubleType: "DOUBLE"}.get(type(dtype), "INTEGER[]")
+    return f"TRY_CAST({v} AS {sql_type})"
+
+
+SNAPSHOT_STATES_CTE = (
+    """
+entries AS (
+  SELECT source_file, response_time, CAST(i - 1 AS INTEGER) AS state_index, states[i] AS vec
+  FROM (SELECT source_file, response_time, states, unnest(generate_series(1, len(states))) AS i
+        FROM feed_snapshots WHERE states IS NOT NULL AND len(states) > 0)
+),
+typed AS (
+  SELECT source_file, response_time, state_index, encode('ICAO_' || coalesce(vec[1], 'None')) AS key, """
+    + ", ".join(f"{_text_value(i, t)} AS {n}" for i, (n, t) in enumerate(STATE_FIELDS))
+    + """
+  FROM entries
+)"""
+)
+
+PRODUCE_POSITION_MESSAGES_SQL = (
+    _with(SNAPSHOT_STATES_CTE) + f"\nSELECT source_file, state_index, key, {_STATE_COLS} FROM typed"
+)
+
+INGEST_SNAPSHOT_FILES_SQL = (
+    _with(SNAPSHOT_STATES_CTE)
+    + f"""
+SELECT {_STATE_COLS} FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY icao24, last_contact ORDER BY response_time DESC, source_file DESC, state_index DESC) AS _rn
+  FROM typed WHERE icao24 IS NOT NULL AND last_contact IS NOT NULL AND on_ground IS NOT NULL AND spi IS NOT NULL)
+WHERE _rn = 1"""
+)
+
+STATES_WITHIN_BBOX_SQL = (
+    _with(SNAPSHOT_STATES_CTE)
+    + """
+SELECT source_file, state_index, icao24, longitude, latitude FROM typed
+WHERE NOT isnan(latitude) AND NOT isnan(longitude)
+  AND latitude BETWEEN 24.5 AND 49 AND longitude BETWEEN -125 AND -66.9"""
+)
+
+COMPACT_STATE_TABLE_SQL = (
+    _with(CURRENT_STATES_CTE)
+    + "\nSELECT *, DATE '1970-01-01' + CAST(floor(last_contact / 86400) AS INTEGER) AS day FROM current_states"
+)
+
+STREAM_ENRICH_POSITIONS_SQL = ENRICH_POSITIONS_SQL
+
+STREAM_REGION_TRANSITIONS_SQL = (
+    _with(*_CHAIN, TRANSITIONS_CTE.replace("FROM enriched)", "FROM enriched WHERE time_position IS NOT NULL)"))
+    + "\nSELECT * FROM transitions"
+)
+
+STREAM_REGION_TRAFFIC_COUNTS_SQL = (
+    _with(*_CHAIN, TRANSITIONS_CTE.replace("FROM enriched)", "FROM enriched WHERE time_position IS NOT NULL)"))
+    + """
+, ends AS (
+  SELECT IDENT_new AS IDENT, 1 AS ent, 0 AS ex FROM transitions
+  UNION ALL SELECT IDENT_prev AS IDENT, 0 AS ent, 1 AS ex FROM transitions
+)
+SELECT IDENT, sum(ent)::BIGINT AS entrances, sum(ex)::BIGINT AS exits, (sum(ent) + sum(ex))::BIGINT AS total
+FROM ends GROUP BY IDENT"""
+)

@@ -3,9 +3,7 @@
 import json
 
 import pytest
-from pyspark.sql import types as T
 
-from skylane.functions.text import message_key
 from skylane.schema import MESSAGE_SCHEMA, SNAPSHOT_SCHEMA, STATE_COLUMNS
 from skylane.sources import messages, snapshots
 

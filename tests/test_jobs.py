@@ -1,7 +1,6 @@
 """Saved outputs: transform metrics, GeoParquet round trip, compaction, generations."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from frames import normalized
 from skylane.operators import current

@@ -6,7 +6,6 @@ one file; rows arrive out of time order, so late reports land in later batches.
 
 import os
 import shutil
-import uuid
 
 import pyarrow.parquet as pq
 import pytest

@@ -1,7 +1,7 @@
 """The grid-cell spatial join against an exact brute-force containment test.
 
 Coordinates are multiples of 1/64 so that every point, vertex and edge
-midpoint is exact in binary floating point, and the reference test uses
+midpoint is exact in binary floating point, and the exact containment test uses
 rational arithmetic.
 """
 

@@ -42,7 +42,11 @@ def selectable_regions(metrics: DataFrame) -> DataFrame:
 
 
 def region_choices(metrics: DataFrame) -> DataFrame:
-    """Selectable regions in binary string order, the first being the default."""
+    """Selectable regions in binary string order, the first being the default.
+
+    The metrics hold one row per region, so the ranking window, which has no
+    partition key, orders a table bounded by the region collection.
+    """
     ranked = metrics.select("IDENT").distinct().withColumn(
         "position", F.row_number().over(Window.orderBy("IDENT")).cast("int")
     )

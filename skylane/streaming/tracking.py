@@ -326,11 +326,13 @@ def transition_stream(
     checkpoint: str,
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
     available_now: bool = True,
+    with_counts: bool = True,
 ) -> tuple[StreamingQuery, TransitionTracker]:
-    """Label arriving rows and keep per-chunk transitions and running counts up to date."""
+    """Label arriving rows and keep per-chunk transitions (and, with ``with_counts``,
+    running entrance and exit counts) up to date."""
     spark = landed.sparkSession
     store = labelled_store(spark, out_dir)
-    tracker = TransitionTracker(spark, out_dir, chunk_seconds)
+    tracker = TransitionTracker(spark, out_dir, chunk_seconds, with_counts=with_counts)
     labelled = enrich(landed, index, keep=STATE_COLUMNS + ["msg_partition", "msg_offset"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

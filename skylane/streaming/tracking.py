@@ -168,6 +168,15 @@ TRANSITION_STORE_SCHEMA = T.StructType(
         T.StructField("IDENT", T.StringType()),
     ]
 )
+TRACKED_LABELS_SCHEMA = T.StructType(LABELLED_SCHEMA.fields + [T.StructField("lc_chunk", T.LongType())])
+MEMBERS_SCHEMA = T.StructType(
+    [
+        T.StructField("icao24", T.StringType()),
+        T.StructField("last_contact", T.LongType()),
+        T.StructField("lc_chunk", T.LongType()),
+        T.StructField("tp_chunk", T.LongType()),
+    ]
+)
 COUNT_CHANGE_SCHEMA = T.StructType(
     [
         T.StructField("IDENT", T.StringType()),
@@ -181,33 +190,63 @@ CHUNK_STORE_SCHEMA = T.StructType(
 
 
 class TransitionTracker:
-    """Versioned per-chunk transitions maintained from the label store."""
+    """Versioned per-chunk transitions maintained from partitioned label and membership tables.
+
+    ``labels`` keeps every labelled write, partitioned by the chunk of its
+    ``last_contact``: all writes of one report share that value, so they sit in
+    one partition. ``members`` records, partitioned by the chunk of each write's
+    ``time_position``, which reports have a write there. A micro-batch reads the
+    membership partitions of the chunks it affects, then only the label
+    partitions those reports live in, so the work per batch follows the chunks
+    it touches rather than the length of the history.
+    """
 
     def __init__(
         self, spark: SparkSession, out_dir: str, chunk_seconds: int = DEFAULT_CHUNK_SECONDS, with_counts: bool = True
     ):
         self.spark = spark
         self.chunk_seconds = chunk_seconds
+        self.labels = BatchTable(spark, f"{out_dir}/labels", TRACKED_LABELS_SCHEMA, partition_by=["lc_chunk"]).ensure()
+        self.members = BatchTable(spark, f"{out_dir}/members", MEMBERS_SCHEMA, partition_by=["tp_chunk"]).ensure()
         self.chunks = BatchTable(spark, f"{out_dir}/chunks", CHUNK_STORE_SCHEMA).ensure()
         self.moves = BatchTable(spark, f"{out_dir}/moves", TRANSITION_STORE_SCHEMA).ensure()
         self.counts = BatchTable(spark, f"{out_dir}/count_changes", COUNT_CHANGE_SCHEMA).ensure() if with_counts else None
 
-    def _chunk_of(self) -> F.Column:
-        return F.floor(F.col("time_position") / F.lit(self.chunk_seconds))
+    def _chunk_of(self, column: str = "time_position") -> F.Column:
+        return F.floor(F.col(column) / F.lit(self.chunk_seconds))
+
+    @staticmethod
+    def _values(df: DataFrame, column: str) -> list:
+        """Distinct values of a small column (chunk numbers touched by one micro-batch)."""
+        return [r[0] for r in df.select(column).distinct().collect() if r[0] is not None]
+
+    def ingest(self, arrived: DataFrame, batch_id: int) -> None:
+        """Store one micro-batch of labelled writes and bring the transitions up to date."""
+        with_chunks = arrived.withColumn("lc_chunk", self._chunk_of("last_contact"))
+        self.labels.append(with_chunks, batch_id)
+        members = (
+            with_chunks.filter(F.col("time_position").isNotNull())
+            .select("icao24", "last_contact", "lc_chunk", self._chunk_of().alias("tp_chunk"))
+            .distinct()
+        )
+        self.members.append(members, batch_id)
+        self.update(arrived, batch_id)
 
     def _newest_chunks(self) -> DataFrame:
         w = Window.partitionBy("icao24", "chunk").orderBy(F.col("batch_id").desc())
         return self.chunks.read().withColumn("_n", F.row_number().over(w)).filter("_n = 1").drop("_n")
 
-    def update(self, label_rows: DataFrame, arrived: DataFrame, batch_id: int) -> None:
-        """Recompute the chunks touched by ``arrived`` (rows of this batch) and their successors.
-
-        ``label_rows`` is the whole label store; only the touched chunks are read from it.
-        """
+    def update(self, arrived: DataFrame, batch_id: int) -> None:
+        """Recompute the chunks touched by ``arrived`` (rows of this batch) and their successors."""
         timed = arrived.filter(F.col("time_position").isNotNull())
         # A new write of a report may move it to another chunk: its earlier chunk changes too.
-        earlier = label_rows.filter(F.col("time_position").isNotNull()).join(
-            arrived.select("icao24", "last_contact").distinct(), ["icao24", "last_contact"], "left_semi"
+        # Earlier writes share the report's contact chunk, so only those label partitions are read.
+        contact_chunks = self._values(arrived.select(self._chunk_of("last_contact").alias("c")), "c")
+        earlier = (
+            self.labels.read()
+            .filter(F.col("lc_chunk").isin(contact_chunks))
+            .filter(F.col("time_position").isNotNull())
+            .join(arrived.select("icao24", "last_contact").distinct(), ["icao24", "last_contact"], "left_semi")
         )
         touched = (
             timed.select("icao24", self._chunk_of().alias("chunk"))
@@ -225,8 +264,25 @@ class TransitionTracker:
             .distinct()
             .persist()
         )
+        # Reports with a write in an affected chunk, found through the membership partitions of those
+        # chunks; their writes are read from the label partitions of their contact chunks only.
+        affected_chunks = self._values(affected, "chunk")
+        reports = (
+            self.members.read()
+            .filter(F.col("tp_chunk").isin(affected_chunks))
+            .join(affected.withColumnRenamed("chunk", "tp_chunk"), ["icao24", "tp_chunk"], "left_semi")
+            .select("icao24", "last_contact", "lc_chunk")
+            .distinct()
+            .persist()
+        )
+        needed = self._values(reports, "lc_chunk")
+        writes = (
+            self.labels.read()
+            .filter(F.col("lc_chunk").isin(needed))
+            .join(reports.select("icao24", "last_contact"), ["icao24", "last_contact"], "left_semi")
+        )
         rows = (
-            current_labels(label_rows.join(affected.select("icao24").distinct(), "icao24", "left_semi"))
+            current_labels(writes)
             .filter(F.col("time_position").isNotNull())
             .withColumn("chunk", self._chunk_of())
             .join(affected, ["icao24", "chunk"], "left_semi")
@@ -280,6 +336,7 @@ class TransitionTracker:
             )
             self.counts.append(delta, batch_id)
         seq.unpersist()
+        reports.unpersist()
         affected.unpersist()
 
     def _moves_as_of(self, before: int | None = None) -> DataFrame:
@@ -331,14 +388,12 @@ def transition_stream(
     """Label arriving rows and keep per-chunk transitions (and, with ``with_counts``,
     running entrance and exit counts) up to date."""
     spark = landed.sparkSession
-    store = labelled_store(spark, out_dir)
     tracker = TransitionTracker(spark, out_dir, chunk_seconds, with_counts=with_counts)
     labelled = enrich(landed, index, keep=STATE_COLUMNS + ["msg_partition", "msg_offset"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.persist()
-        store.append(arrived, batch_id)
-        tracker.update(store.read(), arrived, batch_id)
+        tracker.ingest(arrived, batch_id)
         arrived.unpersist()
 
     query = (

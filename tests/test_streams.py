@@ -129,11 +129,9 @@ def test_transition_stream_equals_batch(spark, source, land, tmp_path, index, ch
     expected = transitions.transitions(labelled.filter(F.col("time_position").isNotNull()))
     same(tracker.transitions(), expected)
     # A replay of the last micro-batch (written again, not yet committed) changes nothing.
-    store = tracking.labelled_store(spark, out)
-    last = store.read().agg(F.max("batch_id")).first()[0]
-    replayed = store.read().filter(F.col("batch_id") == last).drop("batch_id").persist()
-    store.append(replayed, last)
-    tracker.update(store.read(), replayed, last)
+    last = tracker.labels.read().agg(F.max("batch_id")).first()[0]
+    replayed = tracker.labels.read().filter(F.col("batch_id") == last).drop("batch_id", "lc_chunk").persist()
+    tracker.ingest(replayed, last)
     same(tracker.transitions(), expected)
     expected_counts = entrance_exit_counts(expected).select(
         "IDENT", "entrances", "exits", (F.col("entrances") + F.col("exits")).alias("total")

@@ -223,11 +223,14 @@ class TransitionTracker:
     def ingest(self, arrived: DataFrame, batch_id: int) -> None:
         """Store one micro-batch of labelled writes and bring the transitions up to date."""
         with_chunks = arrived.withColumn("lc_chunk", self._chunk_of("last_contact"))
-        self.labels.append(with_chunks, batch_id)
+        # One writer per partition value: a micro-batch spans few chunks, so each batch adds a
+        # few files per chunk instead of one per task and chunk.
+        self.labels.append(with_chunks.repartition("lc_chunk"), batch_id)
         members = (
             with_chunks.filter(F.col("time_position").isNotNull())
             .select("icao24", "last_contact", "lc_chunk", self._chunk_of().alias("tp_chunk"))
             .distinct()
+            .repartition("tp_chunk")
         )
         self.members.append(members, batch_id)
         self.update(arrived, batch_id)

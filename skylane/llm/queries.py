@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylane.llm import passages
+from skylane.llm import language, mixture, packing, passages, quality
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,3 +19,30 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = passages.drop_repeated_passages(_table(spark, data_dir, "documents"), size=20)
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
     return cut.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many of its words a mix by source weights takes, in the order of first use in training."""
+    placed = mixture.schedule(_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
+    columns = ["doc_id", *(f"mix.{c}" for c in ("size", "source_size", "target", "taken", "positions"))]
+    return placed.select(*columns).orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pieces of all tokenised documents and their places in sequences of 4096 tokens."""
+    return packing.pack(_table(spark, data_dir, "documents"), f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, repetition and symbol counts, and whether rules and line labels keep it."""
+    docs = _table(spark, data_dir, "documents")
+    return quality.judge(docs, quality.train(docs, _table(spark, data_dir, "labels")))
+
+
+def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the language of its whole text; a quarter of the ids is held out from learning."""
+    docs = _table(spark, data_dir, "documents")
+    fold = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4))
+    model = language.learn(docs.where(fold != 2), f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    held_out = F.coalesce(fold == 2, F.lit(False)).alias("held_out")
+    return language.detect(docs, model).select("doc_id", held_out, "lang_pred", "score")

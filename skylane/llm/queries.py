@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylane.llm import language, mixture, packing, passages, quality
+from skylane.llm import language, lines, mixture, neighbours, packing, passages, personal, quality, similar, urls
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,3 +46,44 @@ def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.learn(docs.where(fold != 2), f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
     held_out = F.coalesce(fold == 2, F.lit(False)).alias("held_out")
     return language.detect(docs, model).select("doc_id", held_out, "lang_pred", "score")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, counts and a digest of personal data in plain form, and all spans with disguised ones."""
+    found = personal.find_personal_data(_table(spark, data_dir, "documents"))
+    plain = F.filter("spans", lambda s: ~s.disguised)
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    count = lambda kind: F.size(F.filter(plain, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal.KINDS), F.sha2(written(plain), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+URL_RULES_SQL = """
+SELECT * FROM VALUES
+  ('net', '/', 'block'),
+  ('example.net', '/en/', 'allow'),
+  ('example.com', '/de/', 'block'),
+  ('org', '/fr/', 'allow')
+AS rules(host, path, verdict)
+"""
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, whether URL rules allow or block its address, and the rule that says so."""
+    return urls.judge_urls(_table(spark, data_dir, "pages"), spark.sql(URL_RULES_SQL))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings to every hundredth one, exact, by inner product."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its text without lines whose template recurs across documents, and how many lines went."""
+    docs = _table(spark, data_dir, "documents")
+    return lines.drop_lines(docs.select("doc_id", "text"), lines.recurring_templates(docs), count="n_dropped")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the size of its set of five-word shingles and the group of near duplicates it belongs to."""
+    return similar.near_duplicates(_table(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id")

@@ -19,9 +19,9 @@ HASH_BYTES = 7
 
 
 def bin_bits(spark: SparkSession) -> int:
-    """Bits of the hash that name a bin: at least 8, and at least four bins per shuffle partition."""
+    """Bits of the hash that name a bin: at least 8, and at least one bin per shuffle partition."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(8, (4 * partitions - 1).bit_length())
+    return max(8, (partitions - 1).bit_length())
 
 
 def squeeze(values: np.ndarray) -> bytes:

@@ -13,10 +13,15 @@ chunk takes its previous label from the last row of the aircraft's previous
 non-empty chunk, found in a per-chunk summary that is far smaller than the
 rows. Rows without a time come first, chunked by ``last_contact``, which
 keeps the chunk order equal to the row order.
+
+The rows and their chunk summary come from the same ordered rows. ``hold`` can
+keep those (a written table, say), so that what leads to them runs once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -94,14 +99,20 @@ def _chunk_table(rows: DataFrame) -> DataFrame:
     )
 
 
-def transitions(labelled: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+def _as_is(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def transitions(
+    labelled: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS, hold: Callable[[DataFrame], DataFrame] = _as_is
+) -> DataFrame:
     """Every change of region label per aircraft.
 
     Columns: ``icao24``, ``callsign``, ``time_position``, ``datetime``
     (zone-less UTC), ``IDENT_prev``, ``IDENT_new``; callsign and time come
     from the arriving row.
     """
-    rows = _sequenced(labelled, chunk_seconds)
+    rows = hold(_sequenced(labelled, chunk_seconds))
     chunks = _chunk_table(rows).select(*CHUNK_KEYS, "_chunk_prev")
     stitched = rows.join(chunks, CHUNK_KEYS, "left").withColumn(
         "_p", F.coalesce(F.col("_prev"), F.col("_chunk_prev"))
@@ -116,13 +127,15 @@ def transitions(labelled: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS)
     )
 
 
-def visits(labelled: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+def visits(
+    labelled: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS, hold: Callable[[DataFrame], DataFrame] = _as_is
+) -> DataFrame:
     """Maximal runs of one label per aircraft, numbered from 1 in time order.
 
     Columns: ``icao24``, ``visit_no``, ``IDENT`` (stripped label), ``first_time``,
     ``last_time`` (non-null times only), ``n_reports``.
     """
-    rows = _sequenced(labelled, chunk_seconds)
+    rows = hold(_sequenced(labelled, chunk_seconds))
     chunks = _chunk_table(rows).select(*CHUNK_KEYS, "_before", "_edge_chg")
     numbered = rows.join(chunks, CHUNK_KEYS, "left").withColumn(
         "visit_no", (F.col("_before") + F.col("_edge_chg") + F.col("_run") + 1).cast("int")
@@ -139,18 +152,22 @@ DEFAULT_GAP_SECONDS = 270
 
 
 def fix_gaps(
-    states: DataFrame, min_gap_seconds: int = DEFAULT_GAP_SECONDS, chunk_seconds: int = DEFAULT_CHUNK_SECONDS
+    states: DataFrame,
+    min_gap_seconds: int = DEFAULT_GAP_SECONDS,
+    chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+    hold: Callable[[DataFrame], DataFrame] = _as_is,
 ) -> DataFrame:
     """Gaps longer than ``min_gap_seconds`` between consecutive position fixes of each aircraft.
 
-    Fixes are the reports with a time, ordered by ``time_position`` then
+    Fixes are the reports with a time and a position, ordered by ``time_position`` then
     ``last_contact``; the default is three 90-second polls. Like transitions,
     the previous fix is found per time chunk and carried across chunk edges
     from a per-chunk summary, so one busy address never lands in one task.
     Columns: ``icao24``, ``gap_start``, ``gap_end``, ``gap_seconds``, and the
     positions before and after the gap.
     """
-    fixes = states.filter(F.col("time_position").isNotNull()).select(
+    placed = ~F.isnan("longitude") & ~F.isnan("latitude") & F.col("longitude").isNotNull() & F.col("latitude").isNotNull()
+    fixes = states.filter(F.col("time_position").isNotNull() & placed).select(
         "icao24",
         "time_position",
         "last_contact",
@@ -160,7 +177,7 @@ def fix_gaps(
     )
     w = Window.partitionBy("icao24", "_chunk").orderBy("time_position", "last_contact")
     prev = F.lag(F.struct("time_position", "longitude", "latitude")).over(w)
-    rows = fixes.withColumn("_prev", prev).withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull())
+    rows = hold(fixes.withColumn("_prev", prev).withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull()))
     cw = Window.partitionBy("icao24").orderBy("_chunk")
     carry = (
         rows.filter(F.col("_is_last"))

@@ -201,3 +201,31 @@ def live_regions(active: DataFrame, selectable: DataFrame, points: DataFrame) ->
     return drawn.join(F.broadcast(points), "IDENT").select(
         "selected", "IDENT", (F.col("IDENT") == F.col("selected")).alias("is_selected"), "x", "y"
     )
+
+
+DRAWN_COLORS = {True: "#1E3A5F", False: "#2D2D2D"}  # fill of the selected region and of the others
+
+
+def region_shapes(live: DataFrame, regions: DataFrame) -> DataFrame:
+    """Polygons as nested ``[longitude, latitude]`` positions, and fill colours, of the regions to draw."""
+    shape = F.transform("polygons", lambda polygon: F.transform(polygon, lambda ring: F.transform(ring, lambda p: F.array(p.x, p.y))))
+    color = F.when(F.col("is_selected"), DRAWN_COLORS[True]).otherwise(DRAWN_COLORS[False])
+    return live.join(regions.select("IDENT", shape.alias("polygons")), "IDENT").select("selected", "IDENT", color.alias("facecolor"), "polygons")
+
+
+def recent_move_rows(recent: DataFrame) -> DataFrame:
+    """One row per recent entrance or exit of each region, newest first."""
+    entered = F.col("IDENT_new") == F.col("selected")
+    left = F.col("IDENT_prev") == F.col("selected")
+    moves = F.filter(
+        F.array(
+            F.struct(F.lit("entrance").alias("move"), F.col("IDENT_prev").alias("other_IDENT"), entered.alias("real")),
+            F.struct(F.lit("exit").alias("move"), F.col("IDENT_new").alias("other_IDENT"), left.alias("real")),
+        ),
+        lambda m: m.real,
+    )
+    return (
+        recent.select("selected", "callsign", "datetime", F.explode(moves).alias("m"))
+        .select("selected", "m.move", "callsign", "datetime", clock_time(F.col("datetime")).alias("time_utc"), "m.other_IDENT")
+        .orderBy("selected", "move", F.desc("datetime"))
+    )

@@ -6,11 +6,11 @@ transitions -> rates -> metrics. Each step is a lazily built DataFrame, so a
 query only runs the steps it needs, and Catalyst prunes the columns and
 pushes the filters of the final query down to the Parquet scans.
 
-Queries that read the labelled reports or the transitions many times (the
-region viewer reads them in a dozen places) set ``materialize``: those two
-tables are then written once as Parquet under the session's shared work
-folder and read back, which cuts the lineage, keeps the spatial join to a
-single run, and lets every later read prune columns and push filters.
+Transitions are found in ordered, narrow rows that are written once under the
+session's shared work folder, so the scan, the de-duplication and the spatial
+join before them run once. Queries that read the transitions many times set
+``materialize`` to save those as well; queries that read the labelled reports
+many times name the columns they use in ``keep``, and only these are saved.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skylane.operators import current, labelling, regions, traffic, transitions, viewer
 from skylane.operators.spatial import CellIndex
 from skylane.schema import DEFAULT_IDENTS, DEFAULT_PINS
-from skylane.session import new_run_dir
+from skylane.session import saved
 from skylane.sources.tables import read_table
 
 
@@ -38,6 +38,7 @@ class Airspace:
         chunk_seconds: int = transitions.DEFAULT_CHUNK_SECONDS,
         labelled: DataFrame | None = None,
         materialize: bool = False,
+        keep: list[str] | None = None,
     ):
         self.spark = spark
         self.data_dir = data_dir
@@ -46,17 +47,11 @@ class Airspace:
         self.chunk_seconds = chunk_seconds
         self._labelled = labelled
         self.materialize = materialize
-        self._run_dir: str | None = None
-
-    def saved(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` under this run's folder and read it back (when materializing)."""
-        if not self.materialize:
-            return df
-        if self._run_dir is None:
-            self._run_dir = new_run_dir(self.spark, "airspace")
-        path = f"{self._run_dir}/{name}"
-        df.write.parquet(path)
-        return self.spark.read.parquet(path)
+        self.keep = keep
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Ordered rows as a written table, unless the reports they come from are saved already."""
+        return rows if self.keep or self._labelled is not None else saved(rows, "timeline")
 
     # -- inputs ---------------------------------------------------------
     @cached_property
@@ -84,15 +79,22 @@ class Airspace:
     def labelled(self) -> DataFrame:
         if self._labelled is not None:
             return self._labelled
-        return self.saved(labelling.enrich(self.states, self.index), "enriched")
+        enriched = labelling.enrich(self.states, self.index)
+        return saved(enriched.select(*self.keep), "enriched") if self.keep else enriched
 
     @cached_property
     def transitions(self) -> DataFrame:
-        return self.saved(transitions.transitions(self.labelled, self.chunk_seconds), "transitions")
+        moves = transitions.transitions(self.labelled, self.chunk_seconds, self.hold)
+        return saved(moves, "transitions") if self.materialize else moves
+
+    @cached_property
+    def visits(self) -> DataFrame:
+        return transitions.visits(self.labelled, self.chunk_seconds, self.hold)
 
     @cached_property
     def traffic(self) -> DataFrame:
-        return traffic.traffic_rates(self.transitions, self.labelled)
+        reports = self.states if self._labelled is None else self._labelled  # the span needs no labels
+        return traffic.traffic_rates(self.transitions, reports)
 
     @cached_property
     def metrics(self) -> DataFrame:

@@ -172,13 +172,14 @@ def compact_states(landed: DataFrame) -> DataFrame:
         states = current.current_states(landed)
     else:
         states = landed.select(*STATE_COLUMNS)
-    return current.with_day(states).sortWithinPartitions("day")
+    return current.with_day(states).hint("rebalance", "day").sortWithinPartitions("day")
 
 
 def write_compacted(landed: DataFrame, path: str) -> DataFrame:
     """Write the compact current table partitioned by day to a new ``path``; return it read back."""
-    compact_states(landed).write.partitionBy("day").parquet(path)
-    return landed.sparkSession.read.parquet(path).select(*STATE_COLUMNS, "day")
+    states = compact_states(landed)
+    states.write.partitionBy("day").parquet(path)
+    return landed.sparkSession.read.schema(states.schema).parquet(path).select(*STATE_COLUMNS, "day")
 
 
 # -- (spark, data_dir) entry points -----------------------------------------------

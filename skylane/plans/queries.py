@@ -15,6 +15,9 @@ from skylane.sources import features as feature_source
 from skylane.sources import messages, snapshots
 from skylane.sources.tables import read_table
 
+TIMELINE_COLUMNS = ["icao24", "callsign", "time_position", "last_contact", "IDENT"]
+VIEW_COLUMNS = [*TIMELINE_COLUMNS, "longitude", "latitude", "true_track", "on_ground"]
+
 # -- landed states and feeds ------------------------------------------------
 
 
@@ -136,14 +139,12 @@ def region_transition_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximal runs of one label per aircraft, with entry and leave times."""
-    a = Airspace(spark, data_dir)
-    return transitions.visits(a.labelled, a.chunk_seconds)
+    return Airspace(spark, data_dir).visits
 
 
 def region_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits, aircraft and observed dwell per label per clock hour of entry."""
-    a = Airspace(spark, data_dir)
-    return traffic.dwell_times(transitions.visits(a.labelled, a.chunk_seconds))
+    return traffic.dwell_times(Airspace(spark, data_dir).visits)
 
 
 def region_pair_flow_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,12 +154,13 @@ def region_pair_flow_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aircraft_fix_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps of more than three polls between consecutive position fixes of each aircraft."""
-    return transitions.fix_gaps(Airspace(spark, data_dir).states)
+    a = Airspace(spark, data_dir)
+    return transitions.fix_gaps(a.states, hold=a.hold)
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows out of each stage of the traffic transform."""
-    a = Airspace(spark, data_dir, materialize=True)
+    a = Airspace(spark, data_dir, materialize=True, keep=TIMELINE_COLUMNS)
     stages = [
         ("states", a.states),
         ("regions", a.regions),
@@ -189,7 +191,7 @@ def latest_position_per_aircraft(spark: SparkSession, data_dir: str) -> DataFram
 
 def cruise_hexbin_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hexagon counts of reports above 10000 (altitude unit) over the data's extent."""
-    return snapshot.hexbin(snapshot.cruising(Airspace(spark, data_dir, materialize=True).labelled))
+    return snapshot.hexbin(snapshot.cruising(Airspace(spark, data_dir, keep=["longitude", "latitude", "geo_altitude"]).labelled))
 
 
 def region_density_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,16 +230,28 @@ def related_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_view_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data-anchored five-minute window of each selectable region."""
-    return Airspace(spark, data_dir, materialize=True).windows
+    return Airspace(spark, data_dir, materialize=True, keep=VIEW_COLUMNS).windows
 
 
 def live_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest recent position per aircraft for each selectable region, with status and heading."""
-    a = Airspace(spark, data_dir, materialize=True)
+    a = Airspace(spark, data_dir, materialize=True, keep=VIEW_COLUMNS)
     return viewer.live_aircraft(a.positions, a.related, a.windows, a.active, a.recent)
 
 
 def live_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Polygons each selectable region's view draws, with label points."""
-    a = Airspace(spark, data_dir, materialize=True)
+    a = Airspace(spark, data_dir, materialize=True, keep=VIEW_COLUMNS)
     return viewer.live_regions(a.active, a.selectable, a.label_points)
+
+
+def live_region_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polygons and fill colours that each selectable region's view draws."""
+    a = Airspace(spark, data_dir, materialize=True, keep=VIEW_COLUMNS)
+    return viewer.region_shapes(viewer.live_regions(a.active, a.selectable, a.label_points), a.regions)
+
+
+def recent_region_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who entered or left each selectable region lately, and from or to where."""
+    a = Airspace(spark, data_dir, materialize=True, keep=VIEW_COLUMNS)
+    return viewer.recent_move_rows(a.recent)

@@ -428,6 +428,7 @@ AIRCRAFT_FIX_GAPS_SQL = (
 , fixes AS (
   SELECT *, lag(time_position) OVER w AS prev_t, lag(longitude) OVER w AS prev_x, lag(latitude) OVER w AS prev_y
   FROM current_states WHERE time_position IS NOT NULL
+    AND longitude IS NOT NULL AND latitude IS NOT NULL AND NOT isnan(longitude) AND NOT isnan(latitude)
   WINDOW w AS (PARTITION BY icao24 ORDER BY time_position, last_contact)
 )
 SELECT icao24, prev_t AS gap_start, time_position AS gap_end, time_position - prev_t AS gap_seconds,

@@ -11,13 +11,15 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
     """Shared folder for this session's job state."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
@@ -27,3 +29,10 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; nothing else writes there."""
     return f"{work_root(spark)}/skylane/{job}/{uuid.uuid4().hex}"
+
+
+def saved(frame: DataFrame, job: str) -> DataFrame:
+    """The rows of ``frame``, written once to the shared folder and read from there."""
+    path = new_run_dir(frame.sparkSession, job)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skylane.functions.geometry import parse_coordinates
@@ -17,11 +17,14 @@ def read_feature_collection(spark: SparkSession, path: str) -> DataFrame:
     """GeoJSON FeatureCollection file(s) to one row per feature, in source order.
 
     ``coordinates`` is read as raw JSON text and parsed later by geometry type,
-    since Polygon and MultiPolygon nest to different depths.
+    since Polygon and MultiPolygon nest to different depths. Features of several
+    files are numbered through, in order of file path.
     """
     doc = spark.read.option("multiLine", True).schema(_COLLECTION_SCHEMA).json(path)
-    return doc.select(F.posexplode("features").alias("feature_index", "f")).select(
-        F.col("feature_index").cast("bigint"),
+    placed = doc.select(F.col("_metadata.file_path").alias("file"), F.posexplode("features").alias("place", "f"))
+    number = F.row_number().over(Window.orderBy("file", "place")) - 1  # region files hold few features
+    return placed.select(
+        number.cast("bigint").alias("feature_index"),
         F.col("f.properties").alias("properties"),
         F.col("f.geometry").alias("geometry"),
     )

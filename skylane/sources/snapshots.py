@@ -40,6 +40,10 @@ def read_snapshot_files(
     )
 
 
+_NUMBER = r"^\s*(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|NaN|-?Infinity)\s*$"
+_DOUBLES = "|".join(name for name, dtype in STATE_FIELDS if isinstance(dtype, T.DoubleType))
+
+
 def _typed(text: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         return text
@@ -47,7 +51,7 @@ def _typed(text: Column, dtype: T.DataType) -> Column:
         return F.when(text == "true", F.lit(True)).when(text == "false", F.lit(False))
     if isinstance(dtype, T.ArrayType):
         return F.from_json(text, dtype)
-    return text.try_cast(dtype)
+    return F.when(text.rlike(_NUMBER), text.try_cast(dtype))
 
 
 def snapshot_states(snapshots: DataFrame) -> DataFrame:
@@ -99,12 +103,12 @@ def within_box(states: DataFrame, box: dict[str, float] = FEED_BOX) -> DataFrame
 
 
 def encode_messages(states: DataFrame) -> DataFrame:
-    """Keyed messages: ``key`` and a UTF-8 JSON object of the 17 fields with explicit nulls."""
+    """Keyed messages: ``key`` and a UTF-8 JSON object of the 17 fields with explicit nulls and bare NaN."""
     value = F.to_json(
         F.struct(*[F.col(c) for c in STATE_COLUMNS]), {"ignoreNullFields": "false"}
     )
     return states.select(
         message_key(F.col("icao24")).alias("key"),
-        F.encode(value, "UTF-8").alias("value"),
+        F.encode(F.regexp_replace(value, f'"({_DOUBLES})":"(NaN|-?Infinity)"', '"$1":$2'), "UTF-8").alias("value"),
         *[c for c in states.columns if c not in ("key", "value") and c not in STATE_COLUMNS],
     )

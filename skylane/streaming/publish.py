@@ -21,6 +21,9 @@ from skylane.streaming.ingest import trigger_options
 DEFAULT_PARTITIONS = 3
 
 ARRIVAL = ["response_time", "source_file", "state_index"]
+LOG_SCHEMA = (
+    "key string, value binary, partition int, response_time long, source_file string, state_index int, batch_id long"
+)
 
 
 def keyed_messages(snapshots: DataFrame, partitions: int = DEFAULT_PARTITIONS) -> DataFrame:

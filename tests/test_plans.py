@@ -2,7 +2,10 @@
 
 import pytest
 
+from skylane.operators import transitions
 from skylane.plans import queries
+from skylane.plans.airspace import Airspace
+from skylane.session import saved
 
 PYTHON_EVAL = ("ArrowEvalPython", "BatchEvalPython", "PythonUDF", "MapInArrow", "MapInPandas")
 
@@ -29,7 +32,7 @@ def test_labelling_is_a_broadcast_join_on_pruned_reports(spark, data_dir):
     plan = plan_of(queries.enrich_positions(spark, data_dir))
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
-    transitions_plan = plan_of(queries.airspace_transitions(spark, data_dir))
+    transitions_plan = plan_of(transitions.transitions(Airspace(spark, data_dir).labelled))
     scan = [line for line in transitions_plan.splitlines() if "position_states" in line and "ReadSchema" in line][0]
     assert "origin_country" not in scan and "squawk" not in scan and "ingested_at" not in scan
 
@@ -39,3 +42,23 @@ def test_filters_on_the_state_key_reach_the_scan(spark, data_dir):
     plan = plan_of(df)
     scan = [line for line in plan.splitlines() if "PushedFilters" in line][0]
     assert "EqualTo(icao24,000000)" in scan
+
+
+@pytest.mark.parametrize("name", ["airspace_transitions", "region_visits", "aircraft_fix_gaps"])
+def test_reports_are_read_and_labelled_once(spark, data_dir, name, monkeypatch):
+    held = []
+
+    def count_scans(self, rows):
+        held.append(plan_of(rows).count("position_states.parquet"))
+        return saved(rows, "timeline")
+
+    monkeypatch.setattr(Airspace, "hold", count_scans)
+    assert "position_states.parquet" not in plan_of(getattr(queries, name)(spark, data_dir))
+    assert held == [1]
+
+
+def test_rates_save_no_positions(spark, data_dir, monkeypatch):
+    columns = []
+    monkeypatch.setattr("skylane.plans.airspace.saved", lambda rows, job: columns.extend(rows.columns) or saved(rows, job))
+    queries.airspace_traffic_rates(spark, data_dir)
+    assert columns and not {"longitude", "latitude", "velocity", "squawk"} & set(columns)

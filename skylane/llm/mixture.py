@@ -54,23 +54,30 @@ def _position(share: Column, slope: Column) -> Column:
     return F.when(slope == 0, share).otherwise(bent)
 
 
-def schedule(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, slopes: tuple[float, ...] = SLOPES, most: int = MOST) -> DataFrame:
-    """Rows of ``docs`` with the struct ``mix``: ``size``, ``source_size``, ``target``, ``taken``, ``positions``.
+def schedule(
+    docs: DataFrame,
+    carry: list[str] | None = None,
+    weights: tuple[float, ...] = WEIGHTS,
+    slopes: tuple[float, ...] = SLOPES,
+    most: int = MOST,
+) -> DataFrame:
+    """Rows of ``docs`` (columns ``carry``, by default all) with the struct ``mix``: ``size``, ``source_size``, ``target``, ``taken``, ``positions``.
 
     ``size`` counts the words of ``text`` (null: 0). The mix takes every document of a
     source as often as its target is a multiple of its size, and a share of the
     documents, in the order of a hash of id and text, once more; ``positions`` has one
     training position in 0..1 for each time. Equal input gives equal results. A
-    null ``source`` is a source of its own; other columns are carried along.
+    null ``source`` is a source of its own.
     """
-    own = docs.columns
+    own = carry or docs.columns
     counted = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in own]).alias("row"),
+        "source",
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64("doc_id", "text").alias("place"),
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("key"),
     )
-    totals = counted.groupBy("key", F.col("row.source").alias("source")).agg(F.sum("size").alias("source_size"))
+    totals = counted.groupBy("key", "source").agg(F.sum("size").alias("source_size"))
     targets = saved(source_targets(totals, weights, slopes, most), "mixture").select(
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("key"), "source_size", "target", "slope"
     )

@@ -23,7 +23,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its words a mix by source weights takes, in the order of first use in training."""
-    placed = mixture.schedule(_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
+    placed = mixture.schedule(_table(spark, data_dir, "documents"), carry=["doc_id"])
     columns = ["doc_id", *(f"mix.{c}" for c in ("size", "source_size", "target", "taken", "positions"))]
     return placed.select(*columns).orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
 

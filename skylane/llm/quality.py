@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skylane.llm.words import Texts, Words, chunks, lowered, mix, whole_windows, window_hashes
 
-SAMPLE = 4000
+SAMPLE = 2000
 SAMPLE_BYTES = 20_000
 SYMBOLS = np.zeros(256, dtype=bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
@@ -231,8 +231,11 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> LineModel
     quality = np.array([r.quality for r in rows], dtype=np.int64)
     if len(set(quality.tolist())) < 2:
         return LineModel(np.zeros((FEATURES, 2)) + [[0, 1]] * np.eye(FEATURES, 1), np.zeros((2, 2)))
-    measures = Measures.of(pa.array([r.text for r in rows], pa.string()))
-    return fit_lines(measures.features, measures.lines.first, quality[measures.lines.text])
+    texts = pa.RecordBatch.from_pydict({"text": pa.array([r.text for r in rows], pa.string())})
+    parts = [Measures.of(part.column("text")) for part in chunks(iter([texts]), limit=1 << 19)]
+    lines = np.concatenate([p.lines.counts for p in parts])
+    features = np.concatenate([p.features for p in parts])
+    return fit_lines(features, np.concatenate([[0], np.cumsum(lines)]), np.repeat(quality, lines))
 
 
 RESULT = (

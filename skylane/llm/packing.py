@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skylane.llm.tables import running_total, saved
+from skylane.llm.tables import running_total
 from skylane.llm.words import Texts, Words, chunks, lowered
+from skylane.session import saved
 
 LENGTH = 4096
 END_ID = 2

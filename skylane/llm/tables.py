@@ -1,4 +1,4 @@
-"""Intermediate tables and running totals that hold for any size and any skew."""
+"""Running totals that hold for any size and any skew."""
 
 from __future__ import annotations
 
@@ -6,15 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylane.llm.blocks import bin_bits
-from skylane.session import new_run_dir
-
-
-def saved(frame: DataFrame, name: str) -> DataFrame:
-    """The rows of ``frame``, written once to the session's shared folder and read from there."""
-    spark = frame.sparkSession
-    path = new_run_dir(spark, name)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
 
 
 def running_total(frame: DataFrame, keys: list[str], order: str, value: Column, name: str) -> DataFrame:

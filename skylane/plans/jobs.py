@@ -185,12 +185,9 @@ def write_compacted(landed: DataFrame, path: str) -> DataFrame:
 # -- (spark, data_dir) entry points -----------------------------------------------
 
 
-def _catalogue(spark: SparkSession, gen: str, tables: list[str]) -> DataFrame:
-    """One row per saved table: name, path and row count."""
-    parts = []
-    for t in tables:
-        df = spark.read.parquet(f"{gen}/{t}")
-        parts.append(df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(t).alias("table"), F.lit(f"{gen}/{t}").alias("path"), "n_rows"))
+def _contents(spark: SparkSession, gen: str, tables: list[str]) -> DataFrame:
+    """Every row of the saved tables: the table's name and the row as JSON."""
+    parts = [spark.read.parquet(f"{gen}/{t}").select(F.lit(t).alias("table"), F.to_json(F.struct("*")).alias("row")) for t in tables]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -204,17 +201,17 @@ def transform_airspace_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analyse_airspace_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the transform and analysis jobs; returns the catalogue of saved analysis tables."""
+    """Run the transform and analysis jobs; returns the rows of its tables."""
     root = new_run_dir(spark, "analysis")
     gen = run_analysis(spark, run_transform(spark, data_dir, f"{root}/transform"), f"{root}/analysis")
-    return _catalogue(spark, gen, ["latest_by_callsign", "cruise_bins", "density_map"])
+    return _contents(spark, gen, ["latest_by_callsign", "cruise_bins", "density_map"])
 
 
 def explore_region_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the transform and the region view of the default region; returns the catalogue of its tables."""
+    """Run the transform and the region view of the default region; returns the rows of its tables."""
     root = new_run_dir(spark, "region_view")
     gen = run_region_view(spark, run_transform(spark, data_dir, f"{root}/transform"), f"{root}/view")
-    return _catalogue(spark, gen, ["entrances", "exits", "aircraft", "regions"])
+    return _contents(spark, gen, ["entrances", "exits", "aircraft", "regions"])
 
 
 def compact_state_table(spark: SparkSession, data_dir: str) -> DataFrame:

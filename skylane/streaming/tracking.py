@@ -7,13 +7,10 @@
   the checkpoint.
 * Transitions cannot use ``lag`` on a stream, and a late report may add,
   remove or change transitions around it. Each aircraft's timeline is kept
-  in time chunks (as in the batch job). A micro-batch recomputes only the
-  chunks it touched, plus the next non-empty chunk of the same aircraft (whose
-  first row's previous label may have changed), using a per-chunk summary of
-  first and last labels for the label carried in from earlier chunks. Every
-  recomputed chunk is written as a new version; readers take the newest
-  version of each chunk. Work per batch is bounded by the chunks touched,
-  not by the length of the history.
+  in time chunks (as in the batch job). A micro-batch writes the chunks it
+  touched anew, and readers take the newest version of each chunk and add the
+  moves between chunks. Work per batch is bounded by the chunks touched, not by
+  the length of the history.
 """
 
 from __future__ import annotations
@@ -27,7 +24,7 @@ from skylane.functions.text import strip_label
 from skylane.functions.timefmt import from_epoch
 from skylane.operators.labelling import enrich
 from skylane.operators.spatial import CellIndex
-from skylane.operators.traffic import entrance_exit_counts
+from skylane.operators.traffic import entrance_exit_counts, transition_ends
 from skylane.operators.transitions import DEFAULT_CHUNK_SECONDS
 from skylane.schema import STATE_COLUMNS, STATE_SCHEMA
 from skylane.sources.messages import decode_messages, rejected_messages, valid_states
@@ -150,6 +147,8 @@ def latest_positions(updates: BatchTable) -> DataFrame:
 
 # -- transitions -----------------------------------------------------------------
 
+WRITERS = 8  # tasks that share the rows of one time chunk when they are written
+
 _TRANSITION_FIELDS = [
     T.StructField("icao24", T.StringType()),
     T.StructField("callsign", T.StringType()),
@@ -158,14 +157,14 @@ _TRANSITION_FIELDS = [
     T.StructField("IDENT_prev", T.StringType()),
     T.StructField("IDENT_new", T.StringType()),
 ]
-_CHUNK_FIELDS = [T.StructField("icao24", T.StringType()), T.StructField("chunk", T.LongType())]
+TRANSITION_COLUMNS = [f.name for f in _TRANSITION_FIELDS]
 # Stored moves also carry the arriving report's identity, so a replayed batch's copies can be told apart.
 TRANSITION_STORE_SCHEMA = T.StructType(
     _TRANSITION_FIELDS
     + [
-        T.StructField("chunk", T.LongType()),
         T.StructField("last_contact", T.LongType()),
         T.StructField("IDENT", T.StringType()),
+        T.StructField("chunk", T.LongType()),
     ]
 )
 TRACKED_LABELS_SCHEMA = T.StructType(LABELLED_SCHEMA.fields + [T.StructField("lc_chunk", T.LongType())])
@@ -177,28 +176,47 @@ MEMBERS_SCHEMA = T.StructType(
         T.StructField("tp_chunk", T.LongType()),
     ]
 )
-COUNT_CHANGE_SCHEMA = T.StructType(
+COUNTS_SCHEMA = T.StructType(
     [
         T.StructField("IDENT", T.StringType()),
         T.StructField("entrances", T.LongType()),
         T.StructField("exits", T.LongType()),
+        T.StructField("chunk", T.LongType()),
     ]
 )
+# First report and last label of an aircraft in a chunk; all null once no report is left there.
 CHUNK_STORE_SCHEMA = T.StructType(
-    _CHUNK_FIELDS + [T.StructField("first_label", T.StringType()), T.StructField("last_label", T.StringType())]
+    [
+        T.StructField("icao24", T.StringType()),
+        T.StructField("callsign", T.StringType()),
+        T.StructField("time_position", T.LongType()),
+        T.StructField("first_label", T.StringType()),
+        T.StructField("last_label", T.StringType()),
+        T.StructField("chunk", T.LongType()),
+    ]
 )
 
 
+def _newest(table: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows that the latest batch wrote for each key."""
+    latest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
+    return table.withColumn("_n", F.dense_rank().over(latest)).filter("_n = 1").drop("_n")
+
+
 class TransitionTracker:
-    """Versioned per-chunk transitions maintained from partitioned label and membership tables.
+    """Transitions kept per aircraft and time chunk, up to date after every micro-batch.
 
     ``labels`` keeps every labelled write, partitioned by the chunk of its
     ``last_contact``: all writes of one report share that value, so they sit in
     one partition. ``members`` records, partitioned by the chunk of each write's
     ``time_position``, which reports have a write there. A micro-batch reads the
-    membership partitions of the chunks it affects, then only the label
-    partitions those reports live in, so the work per batch follows the chunks
-    it touches rather than the length of the history.
+    partitions of the chunks it touches and writes these chunks anew: ``moves``
+    within a chunk, their ``counts``, and in ``chunks`` the first report and last
+    label of each aircraft. Nothing else of the history is read.
+
+    A move between two chunks follows from their first report and last label.
+    Readers derive these moves, one row per aircraft and chunk, so a late chunk
+    never makes a batch search the history for its neighbours.
     """
 
     def __init__(
@@ -208,9 +226,9 @@ class TransitionTracker:
         self.chunk_seconds = chunk_seconds
         self.labels = BatchTable(spark, f"{out_dir}/labels", TRACKED_LABELS_SCHEMA, partition_by=["lc_chunk"]).ensure()
         self.members = BatchTable(spark, f"{out_dir}/members", MEMBERS_SCHEMA, partition_by=["tp_chunk"]).ensure()
-        self.chunks = BatchTable(spark, f"{out_dir}/chunks", CHUNK_STORE_SCHEMA).ensure()
-        self.moves = BatchTable(spark, f"{out_dir}/moves", TRANSITION_STORE_SCHEMA).ensure()
-        self.counts = BatchTable(spark, f"{out_dir}/count_changes", COUNT_CHANGE_SCHEMA).ensure() if with_counts else None
+        self.chunks = BatchTable(spark, f"{out_dir}/chunks", CHUNK_STORE_SCHEMA, partition_by=["chunk"]).ensure()
+        self.moves = BatchTable(spark, f"{out_dir}/moves", TRANSITION_STORE_SCHEMA, partition_by=["chunk"]).ensure()
+        self.counts = BatchTable(spark, f"{out_dir}/counts", COUNTS_SCHEMA).ensure() if with_counts else None
 
     def _chunk_of(self, column: str = "time_position") -> F.Column:
         return F.floor(F.col(column) / F.lit(self.chunk_seconds))
@@ -220,163 +238,134 @@ class TransitionTracker:
         """Distinct values of a small column (chunk numbers touched by one micro-batch)."""
         return [r[0] for r in df.select(column).distinct().collect() if r[0] is not None]
 
+    @staticmethod
+    def _spread(df: DataFrame, chunk: str) -> DataFrame:
+        """A few writers per chunk: each batch adds a few files, and no task writes a whole busy hour."""
+        return df.repartition(chunk, F.pmod(F.xxhash64("icao24", "last_contact"), F.lit(WRITERS)))
+
     def ingest(self, arrived: DataFrame, batch_id: int) -> None:
         """Store one micro-batch of labelled writes and bring the transitions up to date."""
         with_chunks = arrived.withColumn("lc_chunk", self._chunk_of("last_contact"))
-        # One writer per partition value: a micro-batch spans few chunks, so each batch adds a
-        # few files per chunk instead of one per task and chunk.
-        self.labels.append(with_chunks.repartition("lc_chunk"), batch_id)
+        self.labels.append(self._spread(with_chunks, "lc_chunk"), batch_id)
         members = (
             with_chunks.filter(F.col("time_position").isNotNull())
             .select("icao24", "last_contact", "lc_chunk", self._chunk_of().alias("tp_chunk"))
             .distinct()
-            .repartition("tp_chunk")
         )
-        self.members.append(members, batch_id)
+        self.members.append(self._spread(members, "tp_chunk"), batch_id)
         self.update(arrived, batch_id)
 
-    def _newest_chunks(self) -> DataFrame:
-        w = Window.partitionBy("icao24", "chunk").orderBy(F.col("batch_id").desc())
-        return self.chunks.read().withColumn("_n", F.row_number().over(w)).filter("_n = 1").drop("_n")
-
     def update(self, arrived: DataFrame, batch_id: int) -> None:
-        """Recompute the chunks touched by ``arrived`` (rows of this batch) and their successors."""
-        timed = arrived.filter(F.col("time_position").isNotNull())
+        """Write the chunks touched by ``arrived`` (rows of this batch) anew."""
         # A new write of a report may move it to another chunk: its earlier chunk changes too.
-        # Earlier writes share the report's contact chunk, so only those label partitions are read.
+        # All writes of a report share its contact chunk, so only those label partitions are read;
+        # they hold this batch's rows as well.
         contact_chunks = self._values(arrived.select(self._chunk_of("last_contact").alias("c")), "c")
-        earlier = (
+        touched = (
             self.labels.read()
-            .filter(F.col("lc_chunk").isin(contact_chunks))
-            .filter(F.col("time_position").isNotNull())
+            .filter(F.col("lc_chunk").isin(contact_chunks) & F.col("time_position").isNotNull())
             .join(arrived.select("icao24", "last_contact").distinct(), ["icao24", "last_contact"], "left_semi")
-        )
-        touched = (
-            timed.select("icao24", self._chunk_of().alias("chunk"))
-            .unionByName(earlier.select("icao24", self._chunk_of().alias("chunk")))
-            .distinct()
-        )
-        summary = self._newest_chunks().filter(F.col("first_label").isNotNull())
-        known = summary.select("icao24", "chunk").unionByName(touched).distinct()
-        nxt = Window.partitionBy("icao24").orderBy("chunk")
-        with_next = known.withColumn("_next", F.lead("chunk").over(nxt))
-        affected = (
-            with_next.join(touched, ["icao24", "chunk"], "left_semi")
-            .select("icao24", F.explode(F.array("chunk", "_next")).alias("chunk"))
-            .filter(F.col("chunk").isNotNull())
+            .select("icao24", self._chunk_of().alias("chunk"))
             .distinct()
             .persist()
         )
-        # Reports with a write in an affected chunk, found through the membership partitions of those
-        # chunks; their writes are read from the label partitions of their contact chunks only.
-        affected_chunks = self._values(affected, "chunk")
+        chunks = self._values(touched, "chunk")
+        # Reports with a write in a touched chunk; their writes lie in the partitions of their contact chunks.
         reports = (
             self.members.read()
-            .filter(F.col("tp_chunk").isin(affected_chunks))
-            .join(affected.withColumnRenamed("chunk", "tp_chunk"), ["icao24", "tp_chunk"], "left_semi")
+            .filter(F.col("tp_chunk").isin(chunks))
+            .join(touched.withColumnRenamed("chunk", "tp_chunk"), ["icao24", "tp_chunk"], "left_semi")
             .select("icao24", "last_contact", "lc_chunk")
             .distinct()
             .persist()
         )
-        needed = self._values(reports, "lc_chunk")
         writes = (
             self.labels.read()
-            .filter(F.col("lc_chunk").isin(needed))
+            .filter(F.col("lc_chunk").isin(self._values(reports, "lc_chunk")))
             .join(reports.select("icao24", "last_contact"), ["icao24", "last_contact"], "left_semi")
         )
         rows = (
             current_labels(writes)
             .filter(F.col("time_position").isNotNull())
             .withColumn("chunk", self._chunk_of())
-            .join(affected, ["icao24", "chunk"], "left_semi")
+            .join(touched, ["icao24", "chunk"], "left_semi")
             .withColumn("label", strip_label(F.col("IDENT")))
         )
-        order = [F.col("time_position").asc(), F.col("last_contact").asc(), F.col("IDENT").asc()]
-        w = Window.partitionBy("icao24", "chunk").orderBy(*order)
-        seq = rows.withColumn("_prev", F.lag("label").over(w)).withColumn(
-            "_last", F.lead(F.lit(1)).over(w).isNull()
-        ).persist()
-        new_summary = seq.groupBy("icao24", "chunk").agg(
-            F.max(F.when(F.col("_prev").isNull(), F.col("label"))).alias("first_label"),
-            F.max(F.when(F.col("_last"), F.col("label"))).alias("last_label"),
-        )
-        emptied = affected.join(new_summary, ["icao24", "chunk"], "left_anti").select(
-            "icao24", "chunk", F.lit(None).cast("string").alias("first_label"), F.lit(None).cast("string").alias("last_label")
+        w = Window.partitionBy("icao24", "chunk").orderBy("time_position", "last_contact", "IDENT")
+        ordered = (
+            rows.withColumn("_prev", F.lag("label").over(w))
+            .withColumn("_first", F.row_number().over(w) == 1)
+            .withColumn("_last", F.lead(F.lit(1)).over(w).isNull())
+            .persist()
         )
-        previous = self._moves_as_of(batch_id).join(affected, ["icao24", "chunk"], "left_semi")
-        self.chunks.append(new_summary.unionByName(emptied), batch_id)
-        merged = self._newest_chunks().filter(F.col("last_label").isNotNull())
-        carried = merged.withColumn(
-            "_carry", F.lag("last_label").over(Window.partitionBy("icao24").orderBy("chunk"))
-        ).join(affected, ["icao24", "chunk"], "left_semi").select("icao24", "chunk", "_carry")
-        stitched = seq.join(carried, ["icao24", "chunk"], "left").withColumn(
-            "_p", F.coalesce(F.col("_prev"), F.col("_carry"))
+        first = lambda column: F.max(F.when(F.col("_first"), F.col(column)))
+        summary = ordered.groupBy("icao24", "chunk").agg(
+            first("callsign").alias("callsign"),
+            first("time_position").alias("time_position"),
+            first("label").alias("first_label"),
+            F.max(F.when(F.col("_last"), F.col("label"))).alias("last_label"),
         )
-        moves = stitched.filter(F.col("_p").isNotNull() & (F.col("_p") != F.col("label"))).select(
+        moves = ordered.filter(F.col("_prev") != F.col("label")).select(
             "icao24",
             "callsign",
             "time_position",
             from_epoch(F.col("time_position")).alias("datetime"),
-            F.col("_p").alias("IDENT_prev"),
+            F.col("_prev").alias("IDENT_prev"),
             F.col("label").alias("IDENT_new"),
-            "chunk",
             "last_contact",
             "IDENT",
+            "chunk",
         )
-        self.moves.append(moves, batch_id)
+        self.moves.append(moves.repartition("chunk"), batch_id)
+        self.chunks.append(touched.join(summary, ["icao24", "chunk"], "left").repartition("chunk"), batch_id)
         if self.counts is not None:
-            # Count changes of this batch: new moves of the touched chunks minus their previous version.
-            delta = (
-                entrance_exit_counts(moves)
-                .unionByName(
-                    entrance_exit_counts(previous).select(
-                        "IDENT", (-F.col("entrances")).alias("entrances"), (-F.col("exits")).alias("exits")
-                    )
-                )
-                .groupBy("IDENT")
-                .agg(F.sum("entrances").alias("entrances"), F.sum("exits").alias("exits"))
-                .filter((F.col("entrances") != 0) | (F.col("exits") != 0))
-            )
-            self.counts.append(delta, batch_id)
-        seq.unpersist()
+            ends = transition_ends(self._moves_within(chunks), "chunk")
+            # A row without a label stands for the chunk, so that one left without moves counts as empty.
+            ends = ends.unionByName(touched.select("chunk", F.expr("CAST(NULL AS STRING) AS IDENT"), F.lit(0).alias("entrance"), F.lit(0).alias("exit")))
+            counted = ends.groupBy("chunk", "IDENT").agg(F.sum("entrance").alias("entrances"), F.sum("exit").alias("exits"))
+            self.counts.append(counted.coalesce(1), batch_id)
+        ordered.unpersist()
         reports.unpersist()
-        affected.unpersist()
+        touched.unpersist()
 
-    def _moves_as_of(self, before: int | None = None) -> DataFrame:
-        """Moves of the newest version of each chunk written before batch ``before`` (all when None).
+    def _moves_within(self, chunks: list[int] | None = None) -> DataFrame:
+        """Current moves inside single chunks: those of the newest version of each aircraft's chunk.
 
         A replayed micro-batch writes its moves again under the same batch id;
         one copy per arriving report is kept.
         """
-        chunks = self.chunks.read()
-        moves = self.moves.read()
-        if before is not None:
-            chunks = chunks.filter(F.col("batch_id") < before)
-            moves = moves.filter(F.col("batch_id") < before)
-        w = Window.partitionBy("icao24", "chunk").orderBy(F.col("batch_id").desc())
-        newest = chunks.withColumn("_n", F.row_number().over(w)).filter("_n = 1").select(
-            F.col("icao24").alias("_i"), F.col("chunk").alias("_c"), F.col("batch_id").alias("_v")
+        versions, moves = self.chunks.read(), self.moves.read()
+        if chunks is not None:
+            versions, moves = (t.filter(F.col("chunk").isin(chunks)) for t in (versions, moves))
+        newest = versions.groupBy("icao24", "chunk").agg(F.max("batch_id").alias("batch_id"))
+        return moves.join(newest, ["icao24", "chunk", "batch_id"], "left_semi").dropDuplicates(["icao24", "last_contact", "IDENT"])
+
+    def _moves_between(self) -> DataFrame:
+        """Moves whose two reports lie in different chunks of the aircraft's timeline."""
+        known = _newest(self.chunks.read(), ["icao24", "chunk"]).filter(F.col("last_label").isNotNull())
+        before = F.lag("last_label").over(Window.partitionBy("icao24").orderBy("chunk"))
+        return (
+            known.dropDuplicates(["icao24", "chunk"])
+            .withColumn("IDENT_prev", before)
+            .filter(F.col("IDENT_prev") != F.col("first_label"))
+            .withColumn("datetime", from_epoch(F.col("time_position")))
+            .withColumnRenamed("first_label", "IDENT_new")
+            .select(*TRANSITION_COLUMNS)
         )
-        cond = (F.col("icao24") == F.col("_i")) & (F.col("chunk") == F.col("_c")) & (F.col("batch_id") == F.col("_v"))
-        return moves.join(newest, cond, "left_semi").dropDuplicates(["icao24", "last_contact", "IDENT"])
 
     def transitions(self) -> DataFrame:
-        """Current transitions: those written by the newest version of each chunk."""
-        return self._moves_as_of().select(*[f.name for f in _TRANSITION_FIELDS])
+        """Current transitions, within and between chunks."""
+        return self._moves_within().select(*TRANSITION_COLUMNS).unionByName(self._moves_between())
 
     def running_counts(self) -> DataFrame:
-        """Entrances, exits and total per label: the sum of every batch's count changes.
+        """Entrances, exits and total per label.
 
-        Each batch's changes are read once per label, so a replayed batch (which
-        writes the same changes again) is not counted twice.
+        Moves within chunks were counted as they arrived; those between chunks are added.
         """
-        per_batch = self.counts.read().dropDuplicates(["batch_id", "IDENT"])
-        totals = per_batch.groupBy("IDENT").agg(
-            F.sum("entrances").cast("long").alias("entrances"), F.sum("exits").cast("long").alias("exits")
-        )
-        return totals.filter((F.col("entrances") != 0) | (F.col("exits") != 0)).select(
-            "IDENT", "entrances", "exits", (F.col("entrances") + F.col("exits")).alias("total")
-        )
+        within = _newest(self.counts.read(), ["chunk"]).dropDuplicates(["chunk", "IDENT"]).filter(F.col("IDENT").isNotNull())
+        parts = within.select("IDENT", "entrances", "exits").unionByName(entrance_exit_counts(self._moves_between()))
+        totals = parts.groupBy("IDENT").agg(F.sum("entrances").alias("entrances"), F.sum("exits").alias("exits"))
+        return totals.withColumn("total", F.col("entrances") + F.col("exits"))
 
 
 def transition_stream(

@@ -137,3 +137,27 @@ def test_transition_stream_equals_batch(spark, source, land, tmp_path, index, ch
         "IDENT", "entrances", "exits", (F.col("entrances") + F.col("exits")).alias("total")
     )
     same(tracker.running_counts(), expected_counts)
+
+
+def test_new_hours_leave_old_partitions_unread(spark, source, tmp_path, index):
+    labelled = labelling.enrich(read_table(spark, source, "position_states"), index, keep=STATE_COLUMNS + ["msg_partition", "msg_offset"])
+    tracker = tracking.TransitionTracker(spark, str(tmp_path))
+    tracker.ingest(labelled.persist(), 0)
+    before = tracker.transitions().count()
+    kept = {}
+    for path in tmp_path.glob("*/*chunk=*/*.parquet"):  # partitions of earlier hours can't be read for a while
+        kept[path] = path.read_bytes()
+        path.write_bytes(b"unreadable")
+    assert len({path.parent.parent.name for path in kept}) == 4
+    later = 1_000_000_000  # seconds after every stored report
+    moved = labelled.withColumns({c: F.col(c) + later for c in ("time_position", "last_contact")}).persist()
+    tracker.ingest(moved, 1)
+    for path, data in kept.items():
+        path.write_bytes(data)
+    assert tracker.transitions().count() >= 2 * before > 0
+
+
+def test_a_busy_hour_is_written_by_several_tasks(spark):
+    rows = spark.range(1000).selectExpr("'000000' AS icao24", "id AS last_contact", "0 AS lc_chunk")
+    sizes = tracking.TransitionTracker._spread(rows, "lc_chunk").groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) > 1 and max(r["count"] for r in sizes) < 1000

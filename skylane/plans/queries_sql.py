@@ -551,12 +551,20 @@ def _json_types(dtype: T.DataType) -> str:
     return "('ARRAY', 'NULL')"
 
 
+def _fits(text: str, sql_type: str) -> str:
+    """Whether a number, given as text, fits its column; null does."""
+    return f"({text} IS NULL OR try_cast({text} AS {sql_type}) IS NOT NULL)"
+
+
 def _field_ok(name: str, dtype: T.DataType) -> str:
     t = f"json_type(txt, '$.{name}')"
     ok = f"coalesce({t} IN {_json_types(dtype)}, true)"
     if isinstance(dtype, T.ArrayType):
         items = f"json_type(txt, '$.{name}[*]')"
         ok += f" AND coalesce(list_bool_and(list_transform({items}, lambda e: e IN ('UBIGINT', 'BIGINT', 'NULL'))), true)"
+        ok += f" AND coalesce(list_bool_and(list_transform(json_extract_string(txt, '$.{name}[*]'), lambda e: {_fits('e', 'INTEGER')})), true)"
+    elif isinstance(dtype, (T.LongType, T.IntegerType)):
+        ok += f" AND {_fits(f"json_extract_string(txt, '$.{name}')", 'BIGINT' if isinstance(dtype, T.LongType) else 'INTEGER')}"
     return ok
 
 

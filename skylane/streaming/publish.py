@@ -3,10 +3,10 @@
 Messages of one key always go to the same log partition (a hash of the key)
 and, within a micro-batch, leave in arrival order (response time, file,
 position in the response), so a consumer sees each aircraft's states in the
-order they were polled. The offline sink is a Parquet log of micro-batches
-whose order is ``(batch_id, response_time, source_file, state_index)``
-within each partition; with a broker the same rows go to a Kafka topic,
-whose ``partition`` column pins each key to its partition.
+order they were polled. Several tasks write a partition; a key's messages all
+leave through one of them. The offline sink is a Parquet log of micro-batches;
+with a broker the same rows go to a Kafka topic, whose ``partition`` column
+pins each key to its partition.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from skylane.streaming.ingest import trigger_options
 
 DEFAULT_PARTITIONS = 3
 
+LANE_BITS, POSITION_BITS = 10, 30  # of an offset in the Parquet log; the rest numbers the micro-batch
 ARRIVAL = ["response_time", "source_file", "state_index"]
 LOG_SCHEMA = (
     "key string, value binary, partition int, response_time long, source_file string, state_index int, batch_id long"
@@ -43,18 +44,14 @@ def publish_snapshots(
 ) -> StreamingQuery:
     """Start publishing landed poll responses as keyed messages.
 
-    Each micro-batch is shuffled once by log partition and sorted by arrival
-    inside it, so every key's messages are written by one task, in order.
+    Each micro-batch is shuffled once by key and sorted by arrival, so every
+    key's messages are written by one task, in order.
     ``kafka_options`` (``kafka.bootstrap.servers``, ``topic``) sends them to a
     broker instead of the Parquet log.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        out = (
-            keyed_messages(batch, partitions)
-            .repartition(partitions, "partition")
-            .sortWithinPartitions(*ARRIVAL)
-        )
+        out = keyed_messages(batch, partitions).repartition("key").sortWithinPartitions(*ARRIVAL)
         if kafka_options:
             out.select("key", "value", "partition").write.format("kafka").options(**kafka_options).save()
         else:
@@ -71,16 +68,14 @@ def publish_snapshots(
 
 
 def read_log(log: DataFrame) -> DataFrame:
-    """The Parquet log as messages with a per-partition ``offset`` in publishing order.
+    """The Parquet log as messages with a per-partition ``offset`` that rises with each key's arrivals.
 
-    Offsets are ``(batch_id << 32) + position`` of the message within its
-    partition's share of the micro-batch, so numbering never needs more than
-    one micro-batch of one partition in a task. A batch replayed after a
-    failure appears twice; its copies are dropped first.
+    An offset holds the micro-batch, one of 1024 lanes (a hash of the key) and the
+    position in that lane, so no task numbers a whole partition. A batch replayed
+    after a failure appears twice; its copies are dropped first.
     """
-    once = log.dropDuplicates(["partition", "batch_id", *ARRIVAL])
-    within = Window.partitionBy("partition", "batch_id").orderBy(*ARRIVAL)
-    position = (F.row_number().over(within) - 1).cast("long")
-    return once.withColumn("offset", F.shiftleft(F.col("batch_id"), 32) + position).select(
-        "key", "value", "partition", "offset"
-    )
+    lane = F.pmod(F.hash("key"), F.lit(1 << LANE_BITS)).cast("long")
+    once = log.dropDuplicates(["partition", "batch_id", *ARRIVAL]).withColumn("lane", lane)
+    within = Window.partitionBy("partition", "batch_id", "lane").orderBy(*ARRIVAL)
+    start = F.shiftleft(F.shiftleft("batch_id", LANE_BITS) + F.col("lane"), POSITION_BITS)
+    return once.withColumn("offset", start + F.row_number().over(within) - 1).select("key", "value", "partition", "offset")

@@ -24,11 +24,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylane.functions.geometry import crosses_ray, polygon_edges, strictly_inside
+from skylane.session import saved
 
 DEFAULT_CELL = 0.25
 
@@ -131,12 +131,8 @@ def build_cell_index(
             F.filter("edges", lambda e: F.greatest(e["x1"], e["x2"]) >= left).alias("edges"),
         ).alias("cand"),
     )
-    cells = (
-        inside_cells.unionByName(boundary_cells)
-        .groupBy("cx", "cy")
-        .agg(F.collect_list("cand").alias("cands"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    by_cell = inside_cells.unionByName(boundary_cells).groupBy("cx", "cy").agg(F.collect_list("cand").alias("cands"))
+    cells = saved(by_cell, "cell-index")
     stats = cells.agg(
         F.count(F.lit(1)).alias("n_cells"),
         F.coalesce(F.sum(F.size("cands")), F.lit(0)).alias("n_candidates"),

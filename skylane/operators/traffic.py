@@ -69,30 +69,32 @@ def traffic_rates(transitions: DataFrame, labelled: DataFrame) -> DataFrame:
     )
 
 
-def traffic_density(traffic: DataFrame, regions: DataFrame, keep_geometry: bool = False) -> DataFrame:
-    """Rates of prepared regions with traffic, per square kilometre.
-
-    The outside label and regions without transitions drop out of the inner
-    join. The region side is bounded by the region collection and broadcast.
+DENSITY_COLUMNS = [
+    "IDENT",
+    "OBJECTID",
+    "NAME",
+    "Area_km2",
+    "Total_Events",
+    "Entrances_Per_Hour",
+    "Exits_Per_Hour",
+    "Events_Per_Hour",
+    "Events_Per_Hour_Per_Area",
+]
+
+
+def traffic_density(traffic: DataFrame, regions: DataFrame) -> DataFrame:
+    """Rates of prepared regions with traffic, per square kilometre, with their polygons and properties.
+
+    The outside label and regions without transitions drop out of the inner join.
     """
-    cols = ["IDENT", "OBJECTID", "NAME", "Area_km2"]
-    if keep_geometry:
-        cols += ["geometry_type", "polygons", "properties"]
-    joined = traffic.join(F.broadcast(regions.select(*cols)), "IDENT")
-    out = [
-        "IDENT",
-        "OBJECTID",
-        "NAME",
-        "Area_km2",
-        "Total_Events",
-        "Entrances_Per_Hour",
-        "Exits_Per_Hour",
-        "Events_Per_Hour",
-        F.try_divide(F.col("Events_Per_Hour"), F.col("Area_km2")).alias("Events_Per_Hour_Per_Area"),
-    ]
-    if keep_geometry:
-        out += ["geometry_type", "polygons", "properties"]
-    return joined.select(*out)
+    density = F.try_divide(F.col("Events_Per_Hour"), F.col("Area_km2"))
+    joined = traffic.join(regions, "IDENT").withColumn("Events_Per_Hour_Per_Area", density)
+    return joined.select(*DENSITY_COLUMNS, "geometry_type", "polygons", "properties")
+
+
+def density_map(metrics: DataFrame, points: DataFrame) -> DataFrame:
+    """Traffic density of each region at its label point, with the polygon to colour."""
+    return metrics.join(points, "IDENT").select("IDENT", "x", "y", "Events_Per_Hour_Per_Area", "geometry_type", "polygons")
 
 
 def hourly_traffic(transitions: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ region and its all-time neighbours, the aircraft seen in that window with
 an entered/exited status and a heading, and the polygons to draw. Instead of
 a Python set per click, every table here carries the chosen region as the
 ``selected`` column, so one Spark job serves all choices; sets of region
-identifiers become small broadcast tables bounded by the region collection.
+identifiers become small tables bounded by the region collection.
 
 Inputs: *positions* are airborne reports inside some region; *links* are
 transitions with neither end outside; *selectable* regions are those with
@@ -56,7 +56,7 @@ def region_choices(metrics: DataFrame) -> DataFrame:
 def touching_links(links: DataFrame, selectable: DataFrame) -> DataFrame:
     """Each link under every selectable region at either of its ends."""
     ends = links.select(*TRANSITION_COLUMNS, F.explode(F.array_distinct(F.array("IDENT_prev", "IDENT_new"))).alias("selected"))
-    return ends.join(F.broadcast(selectable), "selected", "left_semi")
+    return ends.join(selectable, "selected", "left_semi")
 
 
 def transition_log(links: DataFrame, selectable: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def recent_links(links: DataFrame, selectable: DataFrame, windows: DataFrame) ->
     """Links touching each region at or after its window's cutoff (no upper bound)."""
     return (
         touching_links(links, selectable)
-        .join(F.broadcast(windows), "selected")
+        .join(windows, "selected")
         .filter(F.col("datetime") >= from_epoch(F.col("cutoff")))
     )
 
@@ -142,13 +142,15 @@ def live_aircraft(
     arrow_length: float = 0.1,
 ) -> DataFrame:
     """Latest recent report per aircraft for each region, with status, colour and heading."""
-    earliest = windows.agg(F.min("cutoff")).scalar()
+    # A report is compared with the windows of its own region's viewers only if the earliest of them reaches it.
+    earliest = related.join(windows, "selected").groupBy("IDENT").agg(F.min("cutoff").alias("_earliest"))
     candidates = (
-        positions.filter(F.col("time_position") >= earliest)
-        .join(F.broadcast(related), "IDENT")
-        .join(F.broadcast(windows), "selected")
+        positions.join(earliest, "IDENT")
+        .filter(F.col("time_position") >= F.col("_earliest"))
+        .join(related, "IDENT")
+        .join(windows, "selected")
         .filter(F.col("time_position").between(F.col("cutoff"), F.col("anchor")))
-        .join(F.broadcast(active), ["selected", "IDENT"], "left_semi")
+        .join(active, ["selected", "IDENT"], "left_semi")
     )
     latest = keep_latest(
         candidates,
@@ -194,23 +196,23 @@ def live_aircraft(
     )
 
 
-def live_regions(active: DataFrame, selectable: DataFrame, points: DataFrame) -> DataFrame:
-    """Polygons to draw per region: itself and its active neighbours that are selectable."""
-    sel = selectable.select(F.col("selected").alias("IDENT"))
-    drawn = active.join(F.broadcast(sel), "IDENT", "left_semi")
-    return drawn.join(F.broadcast(points), "IDENT").select(
-        "selected", "IDENT", (F.col("IDENT") == F.col("selected")).alias("is_selected"), "x", "y"
+def live_regions(active: DataFrame, selectable: DataFrame, points: DataFrame, regions: DataFrame) -> DataFrame:
+    """Regions to draw for each selected one (itself and its active neighbours that are selectable), with polygons."""
+    drawn = active.join(selectable.select(F.col("selected").alias("IDENT")), "IDENT", "left_semi")
+    shapes = regions.select("IDENT", "geometry_type", "polygons")
+    return drawn.join(points, "IDENT").join(shapes, "IDENT").select(
+        "selected", "IDENT", (F.col("IDENT") == F.col("selected")).alias("is_selected"), "x", "y", "geometry_type", "polygons"
     )
 
 
 DRAWN_COLORS = {True: "#1E3A5F", False: "#2D2D2D"}  # fill of the selected region and of the others
 
 
-def region_shapes(live: DataFrame, regions: DataFrame) -> DataFrame:
+def region_shapes(live: DataFrame) -> DataFrame:
     """Polygons as nested ``[longitude, latitude]`` positions, and fill colours, of the regions to draw."""
     shape = F.transform("polygons", lambda polygon: F.transform(polygon, lambda ring: F.transform(ring, lambda p: F.array(p.x, p.y))))
     color = F.when(F.col("is_selected"), DRAWN_COLORS[True]).otherwise(DRAWN_COLORS[False])
-    return live.join(regions.select("IDENT", shape.alias("polygons")), "IDENT").select("selected", "IDENT", color.alias("facecolor"), "polygons")
+    return live.select("selected", "IDENT", color.alias("facecolor"), shape.alias("polygons"))
 
 
 def recent_move_rows(recent: DataFrame) -> DataFrame:

@@ -132,3 +132,7 @@ class Airspace:
     @cached_property
     def active(self) -> DataFrame:
         return viewer.active_regions(self.recent, self.windows)
+
+    @cached_property
+    def drawn(self) -> DataFrame:
+        return viewer.live_regions(self.active, self.selectable, self.label_points, self.regions)

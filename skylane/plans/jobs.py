@@ -1,10 +1,11 @@
 """Batch jobs that save their tables: transform, analysis, region view, compaction.
 
 A job writes one *generation* of its outputs under its output folder,
-``<out>/generation=<time>-<id>/<table>``. A newer generation replaces the
-previous one for every reader (:func:`latest_generation`), and nothing is
-deleted, so a run that dies half way never leaves a mix of old and new
-tables behind; old generations are left to the storage's retention rules.
+``<out>/generation=<time>-<id>/<table>``, and marks it as complete once all
+tables are written. The newest complete generation replaces earlier ones for
+every reader (:func:`latest_generation`), and nothing is deleted, so a run that
+dies half way stays unseen; old generations are left to the storage's retention
+rules.
 
 The ``(spark, data_dir)`` functions at the end run a job into a fresh
 folder of the session's shared work folder and return its main table.
@@ -19,24 +20,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skylane.operators import current, regions, snapshot, viewer
-from skylane.operators.traffic import traffic_density
+from skylane.operators.traffic import DENSITY_COLUMNS, density_map, traffic_density
 from skylane.plans.airspace import Airspace
 from skylane.schema import STATE_COLUMNS
 from skylane.session import new_run_dir
 from skylane.sources.geoparquet import read_geoparquet, write_geoparquet
 from skylane.sources.tables import read_table
 
-METRIC_COLUMNS = [
-    "IDENT",
-    "OBJECTID",
-    "NAME",
-    "Area_km2",
-    "Total_Events",
-    "Entrances_Per_Hour",
-    "Exits_Per_Hour",
-    "Events_Per_Hour",
-    "Events_Per_Hour_Per_Area",
-]
+COMPLETE = "_COMPLETE"  # the file that marks a generation as complete
 
 
 def _fs(spark: SparkSession, path: str):
@@ -49,12 +40,20 @@ def new_generation(out_dir: str) -> str:
     return f"{out_dir.rstrip('/')}/generation={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
+def complete(spark: SparkSession, gen: str) -> str:
+    """Mark a generation whose tables are all written, so that readers find it."""
+    p, fs = _fs(spark, f"{gen}/{COMPLETE}")
+    fs.create(p).close()
+    return gen
+
+
 def latest_generation(spark: SparkSession, out_dir: str) -> str:
-    """The newest generation folder under ``out_dir``."""
+    """The newest complete generation folder under ``out_dir``."""
     p, fs = _fs(spark, out_dir)
-    names = [s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().startswith("generation=")]
+    paths = [s.getPath() for s in fs.listStatus(p) if s.getPath().getName().startswith("generation=")]
+    names = [path.getName() for path in paths if fs.exists(path.suffix(f"/{COMPLETE}"))]
     if not names:
-        raise FileNotFoundError(f"no generation under {out_dir}")
+        raise FileNotFoundError(f"no complete generation under {out_dir}")
     return f"{out_dir.rstrip('/')}/{max(names)}"
 
 
@@ -83,13 +82,7 @@ def run_transform(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     a.states = a.states.observe(seen["states"], rows)
     a.labelled = _save(a.labelled.observe(seen["enriched"], rows), f"{gen}/enriched")
     a.transitions = _save(a.transitions.observe(seen["transitions"], rows), f"{gen}/transitions")
-    metrics = a.traffic.observe(seen["traffic"], rows).join(F.broadcast(a.regions), "IDENT").select(
-        *[c for c in METRIC_COLUMNS if c != "Events_Per_Hour_Per_Area"],
-        F.try_divide(F.col("Events_Per_Hour"), F.col("Area_km2")).alias("Events_Per_Hour_Per_Area"),
-        "geometry_type",
-        "polygons",
-        "properties",
-    )
+    metrics = traffic_density(a.traffic.observe(seen["traffic"], rows), a.regions)
     write_geoparquet(metrics.observe(seen["metrics"], rows), f"{gen}/region_metrics")
     counts = {name: int(obs.get.get("n", 0)) for name, obs in seen.items()}
     counts["regions"] = a.regions.count()
@@ -97,7 +90,7 @@ def run_transform(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     spark.createDataFrame([(n, counts[n]) for n in order], "stage string, n_rows bigint").coalesce(1).write.parquet(
         f"{gen}/stage_counts"
     )
-    return gen
+    return complete(spark, gen)
 
 
 def read_metrics(spark: SparkSession, gen: str) -> DataFrame:
@@ -116,12 +109,8 @@ def run_analysis(spark: SparkSession, transform_gen: str, out_dir: str) -> str:
     metrics = read_metrics(spark, transform_gen)
     snapshot.latest_airborne_by_callsign(enriched).write.parquet(f"{gen}/latest_by_callsign")
     snapshot.hexbin(snapshot.cruising(enriched)).write.parquet(f"{gen}/cruise_bins")
-    points = regions.label_points(metrics)
-    density = metrics.join(F.broadcast(points), "IDENT").select(
-        "IDENT", "x", "y", "Events_Per_Hour_Per_Area", "geometry_type", "polygons"
-    )
-    write_geoparquet(density, f"{gen}/density_map")
-    return gen
+    write_geoparquet(density_map(metrics, regions.label_points(metrics)), f"{gen}/density_map")
+    return complete(spark, gen)
 
 
 # -- region view ----------------------------------------------------------------
@@ -153,10 +142,9 @@ def run_region_view(spark: SparkSession, transform_gen: str, out_dir: str, selec
     entrances.write.parquet(f"{gen}/entrances")
     exits.write.parquet(f"{gen}/exits")
     viewer.live_aircraft(positions, related, windows, active, recent).write.parquet(f"{gen}/aircraft")
-    drawn = viewer.live_regions(active, viewer.selectable_regions(metrics), regions.label_points(metrics))
-    with_shapes = drawn.join(F.broadcast(metrics.select("IDENT", "geometry_type", "polygons")), "IDENT")
-    write_geoparquet(with_shapes, f"{gen}/regions")
-    return gen
+    drawn = viewer.live_regions(active, viewer.selectable_regions(metrics), regions.label_points(metrics), metrics)
+    write_geoparquet(drawn, f"{gen}/regions")
+    return complete(spark, gen)
 
 
 # -- compaction -----------------------------------------------------------------
@@ -197,7 +185,7 @@ def _contents(spark: SparkSession, gen: str, tables: list[str]) -> DataFrame:
 def transform_airspace_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the transform job; returns the saved region metrics."""
     gen = run_transform(spark, data_dir, new_run_dir(spark, "transform"))
-    return read_metrics(spark, gen).select(*METRIC_COLUMNS)
+    return read_metrics(spark, gen).select(*DENSITY_COLUMNS)
 
 
 def analyse_airspace_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,8 +211,8 @@ def compact_state_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_geoparquet_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save region metrics with polygons as GeoParquet and read them back."""
     a = Airspace(spark, data_dir, materialize=True)
-    metrics = traffic_density(a.traffic, a.regions, keep_geometry=True)
+    metrics = traffic_density(a.traffic, a.regions)
     path = new_run_dir(spark, "region_geoparquet") + "/region_metrics"
     write_geoparquet(metrics, path)
-    return read_geoparquet(spark, path).select(*METRIC_COLUMNS, "geometry_type", "polygons")
+    return read_geoparquet(spark, path).select(*DENSITY_COLUMNS, "geometry_type", "polygons")
 

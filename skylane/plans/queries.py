@@ -114,7 +114,7 @@ def observed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_traffic_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic rates of each region with traffic, per square kilometre."""
-    return Airspace(spark, data_dir, materialize=True).metrics
+    return Airspace(spark, data_dir, materialize=True).metrics.select(*traffic.DENSITY_COLUMNS)
 
 
 def hourly_region_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,9 +197,7 @@ def cruise_hexbin_density(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_density_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per hour per km² of each region with traffic, at its label point."""
     a = Airspace(spark, data_dir, materialize=True)
-    return a.metrics.join(F.broadcast(a.label_points), "IDENT").select(
-        "IDENT", "x", "y", "Events_Per_Hour_Per_Area"
-    )
+    return traffic.density_map(a.metrics, a.label_points).drop("geometry_type", "polygons")
 
 
 # -- region viewer ----------------------------------------------------------
@@ -240,15 +238,13 @@ def live_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Polygons each selectable region's view draws, with label points."""
-    a = Airspace(spark, data_dir, materialize=True, keep=VIEW_COLUMNS)
-    return viewer.live_regions(a.active, a.selectable, a.label_points)
+    """Regions that each selectable region's view draws, with label points."""
+    return Airspace(spark, data_dir, materialize=True, keep=VIEW_COLUMNS).drawn.drop("geometry_type", "polygons")
 
 
 def live_region_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Polygons and fill colours that each selectable region's view draws."""
-    a = Airspace(spark, data_dir, materialize=True, keep=VIEW_COLUMNS)
-    return viewer.region_shapes(viewer.live_regions(a.active, a.selectable, a.label_points), a.regions)
+    return viewer.region_shapes(Airspace(spark, data_dir, materialize=True, keep=VIEW_COLUMNS).drawn)
 
 
 def recent_region_moves(spark: SparkSession, data_dir: str) -> DataFrame:

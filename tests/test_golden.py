@@ -186,5 +186,5 @@ def test_view_of_bbb(labelled, prepared):
     assert (planes["a00001"].dx, planes["a00001"].dy) == pytest.approx((0.1, 0.0), abs=1e-12)
     assert (planes["543e99"].dx, planes["543e99"].dy) == pytest.approx((-0.1, 0.0), abs=1e-12)
     assert (planes["a00006"].dx, planes["a00006"].dy) == pytest.approx((0.0, 0.1), abs=1e-12)
-    drawn = viewer.live_regions(active, viewer.selectable_regions(metrics), regions.label_points(prepared))
+    drawn = viewer.live_regions(active, viewer.selectable_regions(metrics), regions.label_points(prepared), prepared)
     assert sorted((r.IDENT, r.is_selected) for r in drawn.collect()) == [("AAA", False), ("BBB", True), ("CCC", False)]

@@ -6,7 +6,7 @@ from frames import normalized
 from skylane.operators import current
 from skylane.plans import jobs, queries
 from skylane.plans.airspace import Airspace
-from skylane.operators.traffic import traffic_density
+from skylane.operators.traffic import DENSITY_COLUMNS, density_map, traffic_density
 from skylane.session import new_run_dir
 from skylane.sources.geoparquet import footer_metadata, read_geoparquet, write_geoparquet
 from skylane.sources.tables import read_table
@@ -25,24 +25,35 @@ def test_transform_saves_metrics_equal_to_density(spark, data_dir):
     out = new_run_dir(spark, "test-transform")
     gen = jobs.run_transform(spark, data_dir, out)
     assert jobs.latest_generation(spark, out) == gen
-    saved = jobs.read_metrics(spark, gen).select(*jobs.METRIC_COLUMNS)
+    saved = jobs.read_metrics(spark, gen).select(*DENSITY_COLUMNS)
     assert rows(saved) == rows(queries.region_traffic_density(spark, data_dir))
     stages = {r.stage: r.n_rows for r in spark.read.parquet(f"{gen}/stage_counts").collect()}
     assert stages == {r.stage: r.n_rows for r in queries.stage_row_counts(spark, data_dir).collect()}
     assert spark.read.parquet(f"{gen}/enriched").count() == stages["enriched"]
     newer = jobs.run_transform(spark, data_dir, out)
     assert jobs.latest_generation(spark, out) == newer != gen
+    stopped = jobs.new_generation(out)  # a run that ended before its last table
+    read_table(spark, data_dir, "airspace_features").write.parquet(f"{stopped}/enriched")
+    assert jobs.latest_generation(spark, out) == newer
+
+
+def test_polygons_come_with_regions_to_draw_and_densities(spark, data_dir):
+    a = Airspace(spark, data_dir, materialize=True, keep=queries.VIEW_COLUMNS)
+    prepared = {r.IDENT: r.polygons for r in a.regions.collect()}
+    for table in (a.drawn, a.metrics, density_map(a.metrics, a.label_points)):
+        found = table.collect()
+        assert found and all(r.polygons == prepared[r.IDENT] for r in found)
 
 
 def test_geoparquet_round_trip_keeps_polygons(spark, data_dir):
     a = Airspace(spark, data_dir, materialize=True)
-    metrics = traffic_density(a.traffic, a.regions, keep_geometry=True)
+    metrics = traffic_density(a.traffic, a.regions)
     path = new_run_dir(spark, "test-geo") + "/metrics"
     assert write_geoparquet(metrics, path) == metrics.count()
     back = read_geoparquet(spark, path)
-    cols = jobs.METRIC_COLUMNS + ["geometry_type", "polygons"]
+    cols = DENSITY_COLUMNS + ["geometry_type", "polygons"]
     assert rows(back.select(*cols), 17) == rows(metrics.select(*cols), 17)
-    footers = footer_metadata(path)
+    footers = footer_metadata(spark, path)
     assert footers and all(m["primary_column"] == "geometry" and m["columns"]["geometry"]["encoding"] == "WKB" for m in footers.values())
 
 

@@ -159,5 +159,9 @@ def test_new_hours_leave_old_partitions_unread(spark, source, tmp_path, index):
 
 def test_a_busy_hour_is_written_by_several_tasks(spark):
     rows = spark.range(1000).selectExpr("'000000' AS icao24", "id AS last_contact", "0 AS lc_chunk")
-    sizes = tracking.TransitionTracker._spread(rows, "lc_chunk").groupBy(F.spark_partition_id()).count().collect()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # it would join parts this small
+    try:
+        sizes = tracking.TransitionTracker._spread(rows, "lc_chunk").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(sizes) > 1 and max(r["count"] for r in sizes) < 1000

@@ -225,3 +225,27 @@ def strictly_inside(edges: Column, x: Column, y: Column) -> Column:
     on_boundary = F.exists(edges, lambda e: touches(e, x, y))
     crossings = F.size(F.filter(edges, lambda e: crosses_ray(e, x, y)))
     return ~on_boundary & (F.pmod(crossings, F.lit(2)) == 1)
+
+
+EARTH_RADIUS_M = 6371008.8  # mean radius of the sphere that distances are measured on
+
+
+def has_position(lon: Column | str = "longitude", lat: Column | str = "latitude") -> Column:
+    """True where both coordinates are numbers: neither null nor NaN."""
+    return F.isnotnull(lon) & F.isnotnull(lat) & ~F.isnan(lon) & ~F.isnan(lat)
+
+
+def great_circle_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
+    """Metres between two lon/lat points along the sphere (haversine)."""
+    across = F.pow(F.sin(F.radians(lon2 - lon1) / 2), 2) * F.cos(F.radians(lat1)) * F.cos(F.radians(lat2))
+    h = F.pow(F.sin(F.radians(lat2 - lat1) / 2), 2) + across
+    return 2 * EARTH_RADIUS_M * F.atan2(F.sqrt(h), F.sqrt(F.abs(1 - h)))
+
+
+def travel(lon: Column, lat: Column, bearing: Column, metres: Column) -> tuple[Column, Column]:
+    """Longitude (-180 to 180) and latitude reached from a point along the great circle that starts at ``bearing``."""
+    phi, theta, delta = F.radians(lat), F.radians(bearing), metres / EARTH_RADIUS_M
+    sine = F.sin(phi) * F.cos(delta) + F.cos(phi) * F.sin(delta) * F.cos(theta)
+    turned = F.atan2(F.sin(theta) * F.sin(delta) * F.cos(phi), F.cos(delta) - F.sin(phi) * sine)
+    end = lon + F.degrees(turned)
+    return F.when(end > 180, end - 360).when(end < -180, end + 360).otherwise(end), F.degrees(F.atan2(sine, F.sqrt(F.abs(1 - sine * sine))))

@@ -47,3 +47,9 @@ def label_all_features(states: DataFrame, index: CellIndex) -> DataFrame:
         F.col("_r.feature_index").alias("feature_index"),
         F.col("_r.IDENT").alias("IDENT"),
     )
+
+
+def with_region(points: DataFrame, index: CellIndex, name: str = "IDENT", x: str = "longitude", y: str = "latitude") -> DataFrame:
+    """Add one label per row as column ``name``: the first containing region by name, else the outside label."""
+    inside = F.array_min(F.transform("_regions", lambda r: r["IDENT"]))
+    return match_regions(points, index, x, y).withColumn(name, F.coalesce(inside, F.lit(OUTSIDE))).drop("_regions")

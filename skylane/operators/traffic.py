@@ -9,10 +9,10 @@ one-row aggregate used as a scalar subquery.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skylane.functions.timefmt import epoch_hour
+from skylane.functions.timefmt import epoch_hour, from_epoch
 
 SPAN_PAD_SECONDS = 60
 
@@ -153,3 +153,47 @@ def pair_flow_by_hour(transitions: DataFrame) -> DataFrame:
     return timed.groupBy("IDENT_prev", "IDENT_new", "hour").agg(
         F.count(F.lit(1)).alias("n_transitions"), F.count_distinct("icao24").alias("n_aircraft")
     )
+
+
+def peak_load(visits: DataFrame) -> DataFrame:
+    """Largest number of aircraft in each label at one second, per clock hour, and the first such second.
+
+    An aircraft is inside from the first to the last timed report of a visit. Visits are cut at
+    full hours, so each hour of a label is a group of its own with at most 3,600 seconds. Visits of one aircraft
+    follow each other and can share only a second at which one ends and the next begins;
+    there it counts once.
+    """
+    hour = F.explode(F.sequence(F.floor(F.col("first_time") / 3600), F.floor(F.col("last_time") / 3600)))
+    stays = visits.filter(F.col("first_time").isNotNull()).withColumn("_hour", hour).select(
+        "icao24",
+        "IDENT",
+        "_hour",
+        F.greatest("first_time", F.col("_hour") * 3600).alias("_from"),
+        F.least("last_time", F.col("_hour") * 3600 + 3599).alias("_to"),
+    )
+    seconds = stays.withColumn("_t", F.explode(F.array_distinct(F.array("_from", "_to"))))
+    aircraft = seconds.groupBy("IDENT", "_hour", "icao24", "_t").agg(
+        (F.count(F.lit(1)) - 1).alias("_extra"),
+        F.count_if(F.col("_t") == F.col("_from")).alias("_come"),
+        F.count_if(F.col("_t") == F.col("_to")).alias("_go"),
+    )
+    steps = F.array(
+        F.struct(F.col("_t").alias("t"), (F.col("_come") - F.col("_extra")).alias("step")),
+        F.struct((F.col("_t") + 1).alias("t"), (F.col("_extra") - F.col("_go")).alias("step")),
+    )
+    changes = (
+        aircraft.select("IDENT", "_hour", F.explode(steps).alias("_s"))
+        .filter(F.col("_s.t") < (F.col("_hour") + 1) * 3600)
+        .groupBy("IDENT", "_hour", F.col("_s.t").alias("_t"))
+        .agg(F.sum("_s.step").alias("_step"))
+    )
+    load = F.sum("_step").over(Window.partitionBy("IDENT", "_hour").orderBy("_t"))
+    peaks = changes.withColumn("_load", load).groupBy("IDENT", "_hour").agg(
+        F.max(F.struct("_load", (-F.col("_t")).alias("_t"))).alias("_peak")
+    )
+    return peaks.select(
+        "IDENT",
+        from_epoch(F.col("_hour") * 3600).alias("hour"),
+        F.col("_peak._load").alias("peak_aircraft"),
+        (-F.col("_peak._t")).alias("peak_time"),
+    )

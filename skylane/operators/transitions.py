@@ -25,6 +25,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skylane.functions.geometry import has_position
 from skylane.functions.text import strip_label
 from skylane.functions.timefmt import from_epoch
 
@@ -148,6 +149,35 @@ def visits(
     )
 
 
+def with_previous(
+    timed: DataFrame,
+    values: list[str],
+    order: list[str],
+    chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+    hold: Callable[[DataFrame], DataFrame] = _as_is,
+) -> DataFrame:
+    """Add ``_before``: the ``values`` of each aircraft's row before in ``order``, null for its first row.
+
+    ``order`` starts with ``time_position``, which must not be null. Like transitions, the
+    row before is found per time chunk and carried across chunk edges from a per-chunk
+    summary, so one busy address never lands in one task.
+    """
+    w = Window.partitionBy("icao24", "_chunk").orderBy(*order)
+    rows = hold(
+        timed.withColumn("_chunk", F.floor(F.col("time_position") / F.lit(chunk_seconds)))
+        .withColumn("_prev", F.lag(F.struct(*values)).over(w))
+        .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull())
+    )
+    carry = (
+        rows.filter(F.col("_is_last"))
+        .select("icao24", "_chunk", F.struct(*values).alias("_last"))
+        .withColumn("_carry", F.lag("_last").over(Window.partitionBy("icao24").orderBy("_chunk")))
+        .select("icao24", "_chunk", "_carry")
+    )
+    stitched = rows.join(carry, ["icao24", "_chunk"], "left").withColumn("_before", F.coalesce("_prev", "_carry"))
+    return stitched.drop("_chunk", "_prev", "_is_last", "_carry")
+
+
 DEFAULT_GAP_SECONDS = 270
 
 
@@ -160,36 +190,17 @@ def fix_gaps(
     """Gaps longer than ``min_gap_seconds`` between consecutive position fixes of each aircraft.
 
     Fixes are the reports with a time and a position, ordered by ``time_position`` then
-    ``last_contact``; the default is three 90-second polls. Like transitions,
-    the previous fix is found per time chunk and carried across chunk edges
-    from a per-chunk summary, so one busy address never lands in one task.
+    ``last_contact``; the default is three 90-second polls.
     Columns: ``icao24``, ``gap_start``, ``gap_end``, ``gap_seconds``, and the
     positions before and after the gap.
     """
-    placed = ~F.isnan("longitude") & ~F.isnan("latitude") & F.col("longitude").isNotNull() & F.col("latitude").isNotNull()
-    fixes = states.filter(F.col("time_position").isNotNull() & placed).select(
-        "icao24",
-        "time_position",
-        "last_contact",
-        "longitude",
-        "latitude",
-        F.floor(F.col("time_position") / F.lit(chunk_seconds)).alias("_chunk"),
-    )
-    w = Window.partitionBy("icao24", "_chunk").orderBy("time_position", "last_contact")
-    prev = F.lag(F.struct("time_position", "longitude", "latitude")).over(w)
-    rows = hold(fixes.withColumn("_prev", prev).withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull()))
-    cw = Window.partitionBy("icao24").orderBy("_chunk")
-    carry = (
-        rows.filter(F.col("_is_last"))
-        .select("icao24", "_chunk", F.struct("time_position", "longitude", "latitude").alias("_last"))
-        .withColumn("_carry", F.lag("_last").over(cw))
-        .select("icao24", "_chunk", "_carry")
-    )
-    stitched = rows.join(carry, ["icao24", "_chunk"], "left").withColumn(
-        "_before", F.coalesce(F.col("_prev"), F.col("_carry"))
+    fixes = states.filter(F.col("time_position").isNotNull() & has_position()).select(
+        "icao24", "time_position", "last_contact", "longitude", "latitude"
     )
+    values = ["time_position", "longitude", "latitude"]
+    rows = with_previous(fixes, values, ["time_position", "last_contact"], chunk_seconds, hold)
     gap = F.col("time_position") - F.col("_before.time_position")
-    return stitched.filter(F.col("_before").isNotNull() & (gap > F.lit(min_gap_seconds))).select(
+    return rows.filter(gap > F.lit(min_gap_seconds)).select(
         "icao24",
         F.col("_before.time_position").alias("gap_start"),
         F.col("time_position").alias("gap_end"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylane.operators import labelling, regions, snapshot, traffic, transitions, viewer
+from skylane.operators import encounters, forecast, labelling, regions, snapshot, tracks, traffic, transitions, viewer
 from skylane.plans.airspace import Airspace
 from skylane.sources import features as feature_source
 from skylane.sources import messages, snapshots
@@ -158,6 +158,35 @@ def aircraft_fix_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return transitions.fix_gaps(a.states, hold=a.hold)
 
 
+def region_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest number of aircraft in each label at the same second, per clock hour."""
+    return traffic.peak_load(Airspace(spark, data_dir).visits)
+
+
+def aircraft_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights of every aircraft, with regions crossed, take-off, landing and distance."""
+    a = Airspace(spark, data_dir)
+    return tracks.flights(a.labelled, a.hold)
+
+
+def implausible_position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses whose positions jump faster than airliners fly, and the region changes this causes."""
+    a = Airspace(spark, data_dir)
+    return tracks.position_jumps(a.labelled, a.hold)
+
+
+def close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of airborne aircraft that came closer than en-route separation allows."""
+    a = Airspace(spark, data_dir)
+    return encounters.close_encounters(a.states, a.hold)
+
+
+def forecast_region_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region of every live aircraft now and in five minutes."""
+    a = Airspace(spark, data_dir)
+    return forecast.region_handovers(a.states, a.index, a.hold)
+
+
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows out of each stage of the traffic transform."""
     a = Airspace(spark, data_dir, materialize=True, keep=TIMELINE_COLUMNS)

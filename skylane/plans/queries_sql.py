@@ -708,3 +708,110 @@ STREAM_REGION_TRAFFIC_COUNTS_SQL = (
 SELECT IDENT, sum(ent)::BIGINT AS entrances, sum(ex)::BIGINT AS exits, (sum(ent) + sum(ex))::BIGINT AS total
 FROM ends GROUP BY IDENT"""
 )
+
+_EARTH = 6371008.8
+
+
+def _metres(x1: str, y1: str, x2: str, y2: str) -> str:
+    h = (
+        f"(pow(sin(radians({y2} - {y1}) / 2), 2)"
+        f" + pow(sin(radians({x2} - {x1}) / 2), 2) * cos(radians({y1})) * cos(radians({y2})))"
+    )
+    return f"2 * {_EARTH} * atan2(sqrt{h}, sqrt(abs(1 - {h})))"
+
+
+_PLACED = "longitude IS NOT NULL AND latitude IS NOT NULL AND NOT isnan(longitude) AND NOT isnan(latitude)"
+
+# Counts aircraft at every second at which one comes in or an hour begins.
+REGION_PEAK_LOAD_SQL = (
+    REGION_VISITS_SQL.replace("SELECT icao24, CAST(visit_no", ", visits AS (\nSELECT icao24, CAST(visit_no")
+    + """ HAVING min(time_position) IS NOT NULL),
+moments AS (
+  SELECT IDENT, first_time AS t FROM visits
+  UNION SELECT IDENT, unnest(generate_series(first_time - first_time % 3600 + 3600, last_time, 3600)) FROM visits),
+loads AS (
+  SELECT m.IDENT, m.t, count(DISTINCT v.icao24) AS n
+  FROM moments m JOIN visits v ON v.IDENT = m.IDENT AND m.t BETWEEN v.first_time AND v.last_time GROUP BY ALL)
+SELECT IDENT, make_timestamp((t - t % 3600) * 1000000) AS hour, max(n) AS peak_aircraft,
+       arg_min(t, (-n, t)) AS peak_time
+FROM loads GROUP BY ALL"""
+)
+
+AIRCRAFT_FLIGHTS_SQL = (
+    _with(*_CHAIN)
+    + f"""
+, timed AS (
+  SELECT *, lag(on_ground) OVER w AS ground_before, lead(on_ground) OVER w AS ground_after,
+         time_position - lag(time_position) OVER w AS step
+  FROM enriched WHERE time_position IS NOT NULL
+  WINDOW w AS (PARTITION BY icao24 ORDER BY time_position, last_contact, IDENT)),
+airborne AS (
+  SELECT *, sum(CASE WHEN ground_before IS NULL OR ground_before OR step > 1800 THEN 1 ELSE 0 END) OVER (
+    PARTITION BY icao24 ORDER BY time_position, last_contact, IDENT) AS flight_no
+  FROM timed WHERE NOT on_ground),
+named AS (
+  SELECT *, lag(IDENT) OVER (PARTITION BY icao24, flight_no ORDER BY time_position, last_contact, IDENT) AS ident_before
+  FROM airborne),
+legs AS (
+  SELECT icao24, flight_no, {_metres("lag(longitude) OVER w", "lag(latitude) OVER w", "longitude", "latitude")} AS leg
+  FROM airborne WHERE {_PLACED}
+  WINDOW w AS (PARTITION BY icao24, flight_no ORDER BY time_position, last_contact, IDENT)),
+lengths AS (SELECT icao24, flight_no, sum(leg) AS metres FROM legs GROUP BY ALL)
+SELECT icao24, CAST(flight_no AS INTEGER) AS flight_no,
+       last(callsign ORDER BY time_position, last_contact, IDENT) FILTER (WHERE regexp_matches(callsign, '\\S')) AS callsign,
+       min(time_position) AS start_time, max(time_position) AS end_time,
+       bool_or(coalesce(ground_before, false)) AS took_off, bool_or(coalesce(ground_after, false)) AS landed,
+       list(IDENT ORDER BY time_position, last_contact, IDENT) FILTER (WHERE IDENT IS DISTINCT FROM ident_before) AS regions,
+       coalesce(any_value(metres), 0) / 1000 AS distance_km
+FROM named LEFT JOIN lengths USING (icao24, flight_no) GROUP BY icao24, flight_no"""
+)
+
+IMPLAUSIBLE_POSITION_JUMPS_SQL = (
+    _with(*_CHAIN)
+    + f"""
+, steps AS (
+  SELECT icao24, IDENT <> lag(IDENT) OVER w AS moved,
+         {_metres("lag(longitude) OVER w", "lag(latitude) OVER w", "longitude", "latitude")}
+           > 500 * (time_position - lag(time_position) OVER w + 1) AS jumped
+  FROM enriched WHERE time_position IS NOT NULL AND {_PLACED}
+  WINDOW w AS (PARTITION BY icao24 ORDER BY time_position, last_contact, IDENT))
+SELECT icao24, count(*) AS n_reports, count(*) FILTER (WHERE jumped) AS n_jumps,
+       count(*) FILTER (WHERE moved) AS n_moves, count(*) FILTER (WHERE jumped AND moved) AS n_jump_moves
+FROM steps GROUP BY icao24 HAVING n_jumps > 0"""
+)
+
+CLOSE_ENCOUNTERS_SQL = (
+    _with(CURRENT_STATES_CTE)
+    + f"""
+, fixes AS (
+  SELECT * FROM current_states
+  WHERE NOT on_ground AND time_position IS NOT NULL AND geo_altitude IS NOT NULL AND NOT isnan(geo_altitude) AND {_PLACED}),
+pairs AS (
+  SELECT a.icao24 AS icao24_a, b.icao24 AS icao24_b, a.time_position AS ta, b.time_position AS tb,
+         {_metres("a.longitude", "a.latitude", "b.longitude", "b.latitude")} AS metres
+  FROM fixes a JOIN fixes b ON a.icao24 < b.icao24 AND b.time_position BETWEEN a.time_position - 10 AND a.time_position + 10
+    AND abs(a.geo_altitude - b.geo_altitude) < 304.8)
+SELECT icao24_a, icao24_b, count(*) AS n_meetings, min(least(ta, tb)) AS first_time, max(greatest(ta, tb)) AS last_time,
+       min(metres) AS min_distance_m
+FROM pairs WHERE metres < 9260 GROUP BY ALL"""
+)
+
+STREAM_EMERGENCY_ALERTS_SQL = (
+    _with(DECODED_CTE, FEATURES_CTE, DECISIONS_CTE, EDGES_CTE)
+    + """
+, sent AS (SELECT * FROM decoded WHERE reason IS NULL AND squawk IN ('7500', '7600', '7700')),
+spans AS (
+  SELECT icao24, squawk, min(last_contact) AS first_contact, count(DISTINCT last_contact) AS n_reports
+  FROM sent GROUP BY ALL),
+current_states AS (
+  SELECT * FROM sent
+  QUALIFY row_number() OVER (PARTITION BY icao24, squawk ORDER BY last_contact DESC, "offset" DESC, partition DESC) = 1),"""
+    + ENRICHED_CTE.replace("icao24, last_contact", "icao24, squawk, last_contact")
+    .replace("p.icao24, p.last_contact", "p.icao24, p.squawk, p.last_contact")
+    .replace("s.last_contact = i.last_contact", "s.last_contact = i.last_contact AND s.squawk = i.squawk")
+    + """
+SELECT icao24, squawk, any_value(first_contact) AS first_contact, any_value(last_contact) AS last_contact,
+       any_value(n_reports) AS n_reports, any_value(callsign) AS callsign, any_value(longitude) AS longitude,
+       any_value(latitude) AS latitude, min(IDENT) AS IDENT
+FROM enriched JOIN spans USING (icao24, squawk) GROUP BY icao24, squawk"""
+)

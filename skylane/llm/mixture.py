@@ -68,9 +68,14 @@ def schedule(
     source as often as its target is a multiple of its size, and a share of the
     documents, in the order of a hash of id and text, once more; ``positions`` has one
     training position in 0..1 for each time. Equal input gives equal results. A
-    null ``source`` is a source of its own.
+    null ``source`` is a source of its own. A column of ``docs`` named ``mix`` gives way to the new one.
     """
-    own = carry or docs.columns
+    own = [c for c in carry or docs.columns if c.lower() != "mix"]
+    return _placed(docs, own, weights, slopes, most).select("row.*", "mix")
+
+
+def _placed(docs: DataFrame, own: list[str], weights: tuple[float, ...] = WEIGHTS, slopes: tuple[float, ...] = SLOPES, most: int = MOST) -> DataFrame:
+    """The columns ``own`` of every document as the struct ``row``, beside its ``mix``."""
     counted = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in own]).alias("row"),
         "source",
@@ -104,12 +109,11 @@ def schedule(
                 ).alias("positions"),
             ),
         )
-        .select("row.*", "mix")
+        .select("row", "mix")
     )
 
 
 def training_stream(docs: DataFrame, **options) -> DataFrame:
     """``docs`` as the mix takes them, repeats included, sorted over all partitions by training position."""
-    own = [F.col(f"`{c}`") for c in docs.columns]
-    placed = schedule(docs, **options).select(*own, F.explode("mix.positions").alias("mix position"))
-    return placed.orderBy("mix position", "doc_id").select(*own)
+    placed = _placed(docs, docs.columns, **options).select("row", F.explode("mix.positions").alias("position"))
+    return placed.orderBy("position", "row.doc_id").select("row.*")

@@ -187,7 +187,7 @@ class _Node:
 
     grams: np.ndarray
     children: dict[int, "_Node"] = field(default_factory=dict)
-    ends: list[int] = field(default_factory=list)  # sets that end here
+    ends: list[int] = field(default_factory=list)  # sets that end here, largest first
     members: set[int] = field(default_factory=set)  # one set of each component below
     shortest: int = 1 << 62  # size of the smallest set below
     longest: int = 0  # most n-grams that can follow this node
@@ -228,10 +228,11 @@ def connect(sets: list[np.ndarray], sizes: list[int], percent: int = PERCENT) ->
             rest = min(node.longest, len(own) - int(np.searchsorted(own, last, side="right")))
             if (100 + percent) * (overlap + rest) < percent * (size + node.shortest):
                 continue
-            for other in node.ends:
-                if (100 + percent) * overlap >= percent * (size + sizes[other]):
-                    parent[top(k)] = top(other)
-                    break
+            near = len(node.ends)
+            while near and (100 + percent) * overlap >= percent * (size + sizes[node.ends[near - 1]]):
+                near -= 1
+                parent[top(node.ends[near])] = top(k)
+            del node.ends[near:-1]  # now connected: the smallest of them is in reach of whatever reaches another
             open_nodes += [(child, overlap) for child in node.children.values()]
         inside[own] = False
         _insert(root, own, k, size)

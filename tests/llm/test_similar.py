@@ -47,6 +47,8 @@ def test_same_as_brute_force(spark, part):
     rows = made_rows(random.Random(part))
     rows += [(1, None), (2, ""), (4, " \n"), (5, "one"), (7, "ONE"), (8, "a b"), (None, rows[0][1]), rows[1], (rows[2][0], "other text under one id"), (None, "alone by itself here")]
     rows += [(10, "x" * 70000), (11, "X" * 70000), (13, "same " * 50), (14, "same " * 90)]
+    base, tail = [" ".join(f"{c}{k}" for k in range(n)) for c, n in (("k", 84), ("a", 20))]
+    rows += [(2000, base), (2001, f"{base} {tail}"), (2002, f"{base} {tail[3:].replace('a', 'b')}")]  # the first links the others, which aren't linked
     docs = spark.createDataFrame([(d, t, "s", 1) for d, t in rows], "doc_id long, text string, `set` string, size int").repartition(5)
     got = near_duplicates(docs, part=part).collect()
     assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in got), key=repr) == expected(rows)

@@ -279,7 +279,8 @@ def near_duplicates(docs: DataFrame, size: int = WORDS, percent: int = PERCENT,
     """Component of every document under "n-gram sets overlap in at least ``percent`` % of their union".
 
     Returns one row per row of ``docs``: ``doc_id``, ``n_shingles`` (size of the set),
-    ``component_id`` (least id that links lead to) and ``mark`` (hash of the text).
+    ``component_id`` (least id that links lead to), ``mark`` (hash of the text) and
+    ``class`` (the same for all texts of a component, with or without ids).
     Words are compared with A-Z in lower case. A text without words, or null, has an
     empty set and no link. A row without an id links others but never names their component.
     """
@@ -317,17 +318,18 @@ def near_duplicates(docs: DataFrame, size: int = WORDS, percent: int = PERCENT,
     classes = sets.drop("grams").join(joined, "set", "left").withColumn("class", F.coalesce("root", "set"))
     least = classes.where("size > 0").groupBy("class").agg(F.min("doc_id").alias("least"))
     return classes.join(least, "class", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"), "mark"
+        "doc_id", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"), "mark", "class"
     )
 
 
 def keep_one(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """``docs`` with one document of each component: the one with the least id (then text hash). Empty texts all stay."""
-    found = near_duplicates(docs, size, percent)
-    turn = Window.partitionBy("component_id").orderBy(F.col("doc_id").asc_nulls_last(), "mark")
-    stays = found.withColumn("turn", F.when(F.col("n_shingles") > 0, F.row_number().over(turn)).otherwise(1)).where("turn = 1")
-    stays = stays.select(F.col("doc_id").alias("kept id"), F.col("mark").alias("kept mark")).distinct()
-    marked = docs.withColumn("own mark", F.xxhash64("text"))
+    """``docs`` with one document of each component: the one with the least id (then text hash). Texts without words all stay."""
+    found = near_duplicates(docs, size, percent).where("n_shingles > 0")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no id"), "doc_id", "mark")).alias("first")
+    stays = found.groupBy("class").agg(first).select(F.col("first.doc_id").alias("kept id"), F.col("first.mark").alias("kept mark"))
+    worded = F.coalesce("text", F.lit("")).rlike(r"[^\x20\x09-\x0d]")
+    marked = docs.where(worded).withColumn("own mark", F.xxhash64("text"))
     same = F.col("doc_id").eqNullSafe(F.col("kept id")) & (F.col("own mark") == F.col("kept mark"))
     repeat = F.row_number().over(Window.partitionBy("doc_id", "own mark").orderBy(F.lit(1)))
-    return marked.join(stays, same, "left_semi").withColumn("repeat", repeat).where("repeat = 1").drop("own mark", "repeat")
+    kept = marked.join(stays, same, "left_semi").withColumn("repeat", repeat).where("repeat = 1").drop("own mark", "repeat")
+    return kept.union(docs.where(~worded))

@@ -64,6 +64,13 @@ def test_keep_one(spark):
     assert len(got) == len(want) and set(got) == want
 
 
+def test_keep_one_without_ids(spark):
+    stay = [(None, "the river runs north"), (None, "a hill in the south"), (None, ""), (None, ""), (None, None), (5, ""), (5, " "), (5, "five words and no more")]
+    docs = spark.createDataFrame([*stay, (6, "Five words and no more"), (None, "A hill in the south")], "doc_id long, text string")
+    got = [(r.doc_id, (r.text or "").lower()) for r in keep_one(docs).collect()]
+    assert sorted(got, key=repr) == sorted([(d, (t or "").lower()) for d, t in stay], key=repr)
+
+
 def test_components_of_a_chain(spark):
     order = list(range(60))
     random.Random(2).shuffle(order)

@@ -3,13 +3,15 @@
 A line's place in the tree is fixed by its number of words and its first words,
 where words with a digit count as variable. Lines in one leaf that agree in most
 words share a template; the words in which they differ are its variable fields. A
-template that turns up in many documents, next to many different lines, is
-boilerplate. Copies of a document repeat its lines in the same surroundings, so
-they don't make a line boilerplate, however many there are.
+template that turns up in a fixed number of different documents is boilerplate.
 
-Only leaves that hold a given share of all documents can hold such a template. The
-tree therefore has at most (lines of a document / share) templates, whatever the
-size of the corpus, and goes to every task as a whole.
+Documents are different if what remains of them without recurring lines differs.
+Copies of a document count once, and so do all documents that consist almost
+wholly of recurring lines, as slightly changed copies do: their lines stay unless
+enough other documents hold them.
+
+Lines, templates and what is to be removed are tables, joined by hashes, so their
+number is not bounded by the memory of one process.
 """
 
 from __future__ import annotations
@@ -23,14 +25,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from skylane.llm import blocks
 from skylane.llm.words import Texts, Words, chunks, mix
+from skylane.session import saved
 
 LEADING = 3
 ALIKE = 0.7
-SHARE = 0.002
 LEAST = 5
-SPREAD = 0.5
-SKETCH = 64
+OWN = 0.3
 VARIABLE = 1
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -67,149 +69,103 @@ class ParsedLines:
         line = np.add.reduceat(mix(tokens + place.astype(np.uint64) * _STEP), first) if len(first) else np.zeros(0, np.uint64)
         return cls(texts, runs.text[full], runs.start[full], runs.end[full], first, count, tokens, leaf, mix(line + count.astype(np.uint64)))
 
-    def words_of(self, k: int) -> np.ndarray:
-        return self.tokens[self.first[k] : self.first[k] + self.count[k]]
-
-
-@dataclass
-class Template:
-    """Word hashes (1: variable), the documents it was seen in, and the least hashes of its different neighbours."""
-
-    tokens: np.ndarray
-    documents: int
-    before: np.ndarray
-    after: np.ndarray
-
-    def join(self, other: "Template") -> None:
-        self.tokens = np.where(self.tokens == other.tokens, self.tokens, np.uint64(VARIABLE))
-        self.documents += other.documents
-        self.before = np.unique(np.concatenate([self.before, other.before]))[:SKETCH]
-        self.after = np.unique(np.concatenate([self.after, other.after]))[:SKETCH]
 
-    def neighbours(self) -> float:
-        """Estimated number of different lines before or after it, whichever is larger."""
-        return max(len(s) if len(s) < SKETCH else (SKETCH - 1) / (float(s[-1]) / 2.0**64) for s in (self.before, self.after))
-
-
-def add_template(leaf: list[Template], new: Template) -> None:
-    """Join the most similar template of the leaf, or stand as one of its own."""
-    if leaf:
-        alike = (np.stack([t.tokens for t in leaf]) == new.tokens).mean(1)
-        best = int(alike.argmax())
-        if alike[best] >= ALIKE:
-            leaf[best].join(new)
-            return
-    leaf.append(new)
-
-
-def _leaf_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per text and different line, with the line's words and what the text has in all."""
     for chunk in chunks(batches):
         lines = ParsedLines.of(chunk.column("text"))
-        order = np.lexsort((lines.text, lines.leaf))
-        leaf, text = lines.leaf[order], lines.text[order]
-        fresh = np.ones(len(leaf), dtype=bool)
-        fresh[1:] = (leaf[1:] != leaf[:-1]) | (text[1:] != text[:-1])
-        leaves, counts = np.unique(leaf[fresh], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(leaves.view(np.int64)), pa.array(counts, pa.int64())], ["leaf", "documents"])
-
-
-_TEMPLATE = "leaf long, tokens array<long>, documents long, before array<long>, after array<long>"
-
-
-def _as_table(found: dict[int, list[Template]]) -> pa.Table:
-    rows = [(leaf, t) for leaf, templates in found.items() for t in templates]
-    signed = lambda values: values.view(np.int64)
-    lists = lambda name: pa.array([signed(getattr(t, name)) for _, t in rows], pa.list_(pa.int64()))
-    return pa.table(
-        {
-            "leaf": pa.array([leaf for leaf, _ in rows], pa.int64()),
-            "tokens": lists("tokens"),
-            "documents": pa.array([t.documents for _, t in rows], pa.int64()),
-            "before": lists("before"),
-            "after": lists("after"),
-        }
-    )
-
-
-def _template(row: dict) -> Template:
-    values = lambda name: np.array(row[name], dtype=np.int64).view(np.uint64)
-    return Template(values("tokens"), row["documents"], values("before"), values("after"))
-
-
-def _collect(leaves: np.ndarray):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[int, list[Template]] = {}
-        for chunk in chunks(batches):
-            lines = ParsedLines.of(chunk.column("text"))
-            before, after = np.zeros_like(lines.line), np.zeros_like(lines.line)
-            same = lines.text[1:] == lines.text[:-1]
-            before[1:][same] = lines.line[:-1][same]
-            after[:-1][same] = lines.line[1:][same]
-            some = np.flatnonzero(np.isin(lines.leaf, leaves))
-            some = some[np.lexsort((lines.text[some], lines.line[some]))]
-            for part in np.split(some, np.flatnonzero(np.diff(lines.line[some])) + 1) if len(some) else []:
-                new = Template(lines.words_of(part[0]), len(np.unique(lines.text[part])), np.unique(mix(before[part]))[:SKETCH], np.unique(mix(after[part]))[:SKETCH])
-                add_template(found.setdefault(int(lines.leaf[part[0]].view(np.int64)), []), new)
-        yield from _as_table(found).to_batches()
-
-    return run
-
+        if not len(lines.line):
+            continue
+        order = np.lexsort((lines.line, lines.text))
+        text, line = lines.text[order], lines.line[order]
+        at = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(line, prepend=line[:1]) != 0))
+        some, text, line = order[at], text[at], line[at]
+        words = np.add.reduceat(lines.count[order], at)
+        starts = np.flatnonzero(np.diff(text, prepend=-1))
+        sizes = np.diff(np.append(starts, len(text)))
+        size, whole = np.repeat(np.add.reduceat(words, starts), sizes), np.repeat(np.bitwise_xor.reduceat(line, starts), sizes)
+        count = lines.count[some]
+        ends = np.cumsum(count)
+        tokens = lines.tokens[np.arange(ends[-1]) + np.repeat(lines.first[some] - ends + count, count)].astype("<u4")
+        offsets = np.concatenate([[0], 4 * ends]).astype(np.int32)
+        columns = [chunk.column("mark").to_numpy()[text], lines.leaf[some].view(np.int64), line.view(np.int64), words, size, whole.view(np.int64)]
+        packed = pa.Array.from_buffers(pa.binary(), len(some), [None, pa.py_buffer(offsets), pa.py_buffer(tokens)])
+        yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns), packed], ["mark", "leaf", "line", "words", "size", "whole", "tokens"])
+
+
+def templates_of(tokens: np.ndarray) -> np.ndarray:
+    """For each line of a leaf (a row of word hashes) the first line of its template: the most similar one, or its own."""
+    templates, first, out = np.empty_like(tokens), [], np.empty(len(tokens), dtype=np.int64)
+    for k, line in enumerate(tokens):
+        alike = (templates[: len(first)] == line).mean(1)
+        best = int(alike.argmax()) if first else 0
+        if first and alike[best] >= ALIKE:
+            templates[best][templates[best] != line] = VARIABLE
+        else:
+            best = len(first)
+            templates[best] = line
+            first.append(k)
+        out[k] = first[best]
+    return out
+
+
+def _templates(table: pa.Table) -> pa.Table:
+    table = table.sort_by([("leaf", "ascending"), ("texts", "descending"), ("line", "ascending")])
+    leaf, line, tokens = table.column("leaf").to_numpy(), table.column("line").to_numpy(), table.column("tokens").to_pylist()
+    template = line.copy()
+    cuts = np.append(np.flatnonzero(np.diff(leaf, prepend=~leaf[:1])), len(leaf))
+    for k in np.flatnonzero(np.diff(cuts) > 1):
+        a, b = cuts[k], cuts[k + 1]
+        template[a:b] = line[a:b][templates_of(np.frombuffer(b"".join(tokens[a:b]), "<u4").reshape(b - a, -1))]
+    return pa.table({"line": line, "template": template})
+
+
+def recurring_templates(docs: DataFrame, least: int = LEAST, own: float = OWN) -> DataFrame:
+    """Boilerplate in ``docs``: ``mark`` (hash of a text), ``line`` (hash of a line in it) and the line's ``template``.
+
+    A template is boilerplate if at least ``least`` different documents hold it.
+    Documents with less than the share ``own`` of their words outside recurring
+    lines count as one.
+    """
+    bits = blocks.bin_bits(docs.sparkSession)
+    texts = docs.select(F.xxhash64("text").alias("mark"), "text")
+    lines = saved(texts.mapInArrow(_lines, "mark long, leaf long, line long, words long, size long, whole long, tokens binary"), "lines")
+    often = lines.groupBy("leaf").agg(F.count("*").alias("texts")).where(F.col("texts") >= least).select("leaf")
+    different = lines.join(often, "leaf", "left_semi").groupBy("leaf", "line").agg(F.count("*").alias("texts"), F.min("tokens").alias("tokens"))
+    templates = different.groupBy(F.pmod(F.xxhash64("leaf"), F.lit(1 << bits)).alias("bin")).applyInArrow(_templates, "line long, template long")
+    held = saved(lines.drop("leaf", "tokens").join(templates, "line").distinct(), "template-lines")
 
-def _merge(table: pa.Table) -> pa.Table:
-    leaf: list[Template] = []
-    rows = sorted(table.to_pylist(), key=lambda r: (-r["documents"], r["tokens"]))
-    for row in rows:
-        add_template(leaf, _template(row))
-    return _as_table({rows[0]["leaf"]: leaf})
+    def recurring(found: DataFrame, document: str) -> DataFrame:
+        return found.select("template", document).distinct().groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") >= least).select("template")
 
+    again = saved(held.join(recurring(held, "mark"), "template", "left_semi"), "recurring-lines")
+    rest = again.groupBy("mark", "size", "whole").agg(F.sum("words").alias("gone"), F.bit_xor("line").alias("lines"))
+    rest = rest.select("mark", F.when(F.col("size") - F.col("gone") >= own * F.col("size"), F.col("whole").bitwiseXOR(F.col("lines"))).alias("rest"))
+    return again.join(recurring(again.join(rest, "mark"), "rest"), "template", "left_semi").select("mark", "line", "template")
 
-def recurring_templates(docs: DataFrame, share: float = SHARE, least: int = LEAST, spread: float = SPREAD) -> dict[int, np.ndarray]:
-    """Boilerplate templates (one row of word hashes each) by leaf.
 
-    A template recurs if it is in at least ``share`` of all documents and in at
-    least ``least``, and has at least ``spread`` times as many different neighbours.
-    """
-    texts = docs.select("text")
-    needed = max(least, share * texts.count())
-    hot = texts.mapInArrow(_leaf_counts, "leaf long, documents long").groupBy("leaf").agg(F.sum("documents").alias("documents"))
-    leaves = np.array([r.leaf for r in hot.where(F.col("documents") >= needed).select("leaf").collect()], dtype=np.int64).view(np.uint64)
-    if not len(leaves):
-        return {}
-    merged = texts.mapInArrow(_collect(leaves), _TEMPLATE).groupBy("leaf").applyInArrow(_merge, _TEMPLATE)
-    out: dict[int, list[np.ndarray]] = {}
-    for row in merged.where(F.col("documents") >= needed).collect():
-        template = _template(row.asDict())
-        if template.neighbours() >= spread * template.documents:
-            out.setdefault(row.leaf, []).append(template.tokens)
-    return {leaf: np.stack(rows) for leaf, rows in out.items()}
-
-
-def drop_lines(docs: DataFrame, templates: dict[int, np.ndarray], count: str | None = None) -> DataFrame:
-    """``docs`` without the lines that fit a template; with ``count``, a last column says how many went.
+def drop_lines(docs: DataFrame, templates: DataFrame, count: str | None = None) -> DataFrame:
+    """``docs`` without the lines that ``recurring_templates`` found in them; with ``count``, a last column says how many went.
 
     A document that would lose every line with a word stays as it is, as do null
     texts. All other columns are carried along.
     """
-    leaves = np.sort(np.array(list(templates), dtype=np.int64).view(np.uint64))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
+            found, chunk = chunk.column(chunk.num_columns - 1), chunk.select(chunk.schema.names[:-1])
             lines = ParsedLines.of(chunk.column("text"))
-            some = np.flatnonzero(np.isin(lines.leaf, leaves))
-            _, first, which = np.unique(lines.line[some], return_index=True, return_inverse=True)
-            fits = np.zeros(len(first), dtype=bool)
-            for n, k in enumerate(some[first]):
-                rows = templates[int(lines.leaf[k].view(np.int64))]
-                fits[n] = ((rows == VARIABLE) | (rows == lines.words_of(k))).all(1).any()
             gone = np.zeros(len(lines.line), dtype=bool)
-            gone[some] = fits[which]
+            cuts = np.searchsorted(lines.text, np.arange(chunk.num_rows + 1))
+            for k in np.flatnonzero(found.is_valid().to_numpy(zero_copy_only=False)):
+                own = slice(cuts[k], cuts[k + 1])
+                gone[own] = np.isin(lines.line[own].view(np.int64), found[int(k)].values.to_numpy())
             dropped = np.bincount(lines.text[gone], minlength=chunk.num_rows)
             dropped[dropped == np.bincount(lines.text, minlength=chunk.num_rows)] = 0
             texts = chunk.column("text")
             if dropped.any():
                 texts = texts.to_pylist()
                 data, at = lines.texts.data, lines.texts.at
-                cuts = np.searchsorted(lines.text, np.arange(chunk.num_rows + 1))
                 for k in np.flatnonzero(dropped):
                     own = slice(cuts[k], cuts[k + 1])
                     keep = np.ones(int(at[k + 1] - at[k]) + 1, dtype=bool)
@@ -225,4 +181,6 @@ def drop_lines(docs: DataFrame, templates: dict[int, np.ndarray], count: str | N
             yield pa.RecordBatch.from_arrays(columns, names)
 
     fields = [*docs.schema.fields, *([StructField(count, LongType())] if count else [])]
-    return docs.mapInArrow(run, StructType(fields))
+    found = templates.groupBy(F.col("mark").alias("text mark")).agg(F.collect_set("line").alias("lines to drop"))
+    joined = docs.join(found, F.xxhash64(docs["text"]) == F.col("text mark"), "left").drop("text mark")
+    return joined.mapInArrow(run, StructType(fields))

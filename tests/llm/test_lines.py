@@ -16,8 +16,8 @@ def test_boilerplate_goes_and_copies_stay(spark):
     rows += [(100 + k, original.replace("a", "a", k)) for k in range(30)]
     rows += [(200, None), (201, ""), (202, fixed), (203, f"{fixed}\n"), (None, f"é\n{fixed}"), rows[0]]
     docs = spark.createDataFrame([(d, t, 1) for d, t in rows], "doc_id long, text string, leaf int")
-    templates = recurring_templates(docs.repartition(3), share=0.2)
-    assert sum(map(len, templates.values())) == 2
+    templates = recurring_templates(docs.repartition(3))
+    assert templates.select("template").distinct().count() == 2
     got = drop_lines(docs, templates, count="n_dropped").collect()
     assert len(got) == len(rows)
     by_text = {r.doc_id: (r.text, r.n_dropped) for r in got}
@@ -32,6 +32,19 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert drop_lines(docs, templates).schema == docs.schema
 
 
+def test_few_documents_of_many_and_whole_blocks(spark):
+    pick = random.Random(8)
+    footer = "All rights reserved by the owners\nWrite to the office for more"
+    pages = ["\n".join(sentence(pick) for _ in range(4)) for _ in range(3000)]
+    original = [sentence(pick) for _ in range(8)]
+    changed = [" ".join(["new", *line.split()[1:]]) for line in original]
+    near = ["\n".join([*original[:k], changed[k], *original[k + 1 :]]) for k in range(8)]
+    rows = [f"{p}\n{footer}" for p in pages[:5]] + [f"{pages[5]}\n{footer}"] * 40 + pages[6:] + near
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {r.doc_id: r.text.rstrip("\n") for r in drop_lines(docs, recurring_templates(docs)).collect()}
+    assert got == dict(enumerate(pages[:5] + [pages[5]] * 40 + pages[6:] + near))
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert drop_lines(docs, recurring_templates(docs)).collect() == []

@@ -5,10 +5,8 @@ where words with a digit count as variable. Lines in one leaf that agree in most
 words share a template; the words in which they differ are its variable fields. A
 template that turns up in a fixed number of different documents is boilerplate.
 
-Documents are different if what remains of them without recurring lines differs.
-Copies of a document count once, and so do all documents that consist almost
-wholly of recurring lines, as slightly changed copies do: their lines stay unless
-enough other documents hold them.
+Near duplicates, exact copies among them, count as one document: what they share is
+their text, and it stays unless enough other documents hold it.
 
 Lines, templates and what is to be removed are tables, joined by hashes, so their
 number is not bounded by the memory of one process.
@@ -26,13 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from skylane.llm import blocks
+from skylane.llm.similar import near_duplicates
 from skylane.llm.words import Texts, Words, chunks, mix
 from skylane.session import saved
 
 LEADING = 3
 ALIKE = 0.7
 LEAST = 5
-OWN = 0.3
 VARIABLE = 1
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -71,7 +69,7 @@ class ParsedLines:
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per text and different line, with the line's words and what the text has in all."""
+    """One row per text and different line, with the line's words."""
     for chunk in chunks(batches):
         lines = ParsedLines.of(chunk.column("text"))
         if not len(lines.line):
@@ -80,17 +78,13 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text, line = lines.text[order], lines.line[order]
         at = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(line, prepend=line[:1]) != 0))
         some, text, line = order[at], text[at], line[at]
-        words = np.add.reduceat(lines.count[order], at)
-        starts = np.flatnonzero(np.diff(text, prepend=-1))
-        sizes = np.diff(np.append(starts, len(text)))
-        size, whole = np.repeat(np.add.reduceat(words, starts), sizes), np.repeat(np.bitwise_xor.reduceat(line, starts), sizes)
         count = lines.count[some]
         ends = np.cumsum(count)
         tokens = lines.tokens[np.arange(ends[-1]) + np.repeat(lines.first[some] - ends + count, count)].astype("<u4")
         offsets = np.concatenate([[0], 4 * ends]).astype(np.int32)
-        columns = [chunk.column("mark").to_numpy()[text], lines.leaf[some].view(np.int64), line.view(np.int64), words, size, whole.view(np.int64)]
+        columns = [chunk.column("mark").to_numpy()[text], lines.leaf[some].view(np.int64), line.view(np.int64)]
         packed = pa.Array.from_buffers(pa.binary(), len(some), [None, pa.py_buffer(offsets), pa.py_buffer(tokens)])
-        yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns), packed], ["mark", "leaf", "line", "words", "size", "whole", "tokens"])
+        yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns), packed], ["mark", "leaf", "line", "tokens"])
 
 
 def templates_of(tokens: np.ndarray) -> np.ndarray:
@@ -120,16 +114,15 @@ def _templates(table: pa.Table) -> pa.Table:
     return pa.table({"line": line, "template": template})
 
 
-def recurring_templates(docs: DataFrame, least: int = LEAST, own: float = OWN) -> DataFrame:
+def recurring_templates(docs: DataFrame, least: int = LEAST) -> DataFrame:
     """Boilerplate in ``docs``: ``mark`` (hash of a text), ``line`` (hash of a line in it) and the line's ``template``.
 
-    A template is boilerplate if at least ``least`` different documents hold it.
-    Documents with less than the share ``own`` of their words outside recurring
-    lines count as one.
+    A template is boilerplate if at least ``least`` different documents hold it;
+    near duplicates count as one.
     """
     bits = blocks.bin_bits(docs.sparkSession)
     texts = docs.select(F.xxhash64("text").alias("mark"), "text")
-    lines = saved(texts.mapInArrow(_lines, "mark long, leaf long, line long, words long, size long, whole long, tokens binary"), "lines")
+    lines = saved(texts.mapInArrow(_lines, "mark long, leaf long, line long, tokens binary"), "lines")
     often = lines.groupBy("leaf").agg(F.count("*").alias("texts")).where(F.col("texts") >= least).select("leaf")
     different = lines.join(often, "leaf", "left_semi").groupBy("leaf", "line").agg(F.count("*").alias("texts"), F.min("tokens").alias("tokens"))
     templates = different.groupBy(F.pmod(F.xxhash64("leaf"), F.lit(1 << bits)).alias("bin")).applyInArrow(_templates, "line long, template long")
@@ -139,9 +132,9 @@ def recurring_templates(docs: DataFrame, least: int = LEAST, own: float = OWN) -
         return found.select("template", document).distinct().groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") >= least).select("template")
 
     again = saved(held.join(recurring(held, "mark"), "template", "left_semi"), "recurring-lines")
-    rest = again.groupBy("mark", "size", "whole").agg(F.sum("words").alias("gone"), F.bit_xor("line").alias("lines"))
-    rest = rest.select("mark", F.when(F.col("size") - F.col("gone") >= own * F.col("size"), F.col("whole").bitwiseXOR(F.col("lines"))).alias("rest"))
-    return again.join(recurring(again.join(rest, "mark"), "rest"), "template", "left_semi").select("mark", "line", "template")
+    holders = texts.join(again.select("mark").distinct(), "mark", "left_semi").select(F.col("mark").alias("doc_id"), "text")
+    classes = near_duplicates(holders).select(F.col("doc_id").alias("mark"), "class").distinct()
+    return again.join(recurring(again.join(classes, "mark"), "class"), "template", "left_semi").select("mark", "line", "template")
 
 
 def drop_lines(docs: DataFrame, templates: DataFrame, count: str | None = None) -> DataFrame:

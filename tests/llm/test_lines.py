@@ -36,9 +36,8 @@ def test_few_documents_of_many_and_whole_blocks(spark):
     pick = random.Random(8)
     footer = "All rights reserved by the owners\nWrite to the office for more"
     pages = ["\n".join(sentence(pick) for _ in range(4)) for _ in range(3000)]
-    original = [sentence(pick) for _ in range(8)]
-    changed = [" ".join(["new", *line.split()[1:]]) for line in original]
-    near = ["\n".join([*original[:k], changed[k], *original[k + 1 :]]) for k in range(8)]
+    original = [sentence(pick, 60) for _ in range(3)]
+    near = ["\n".join(f"new{'er' * k} {line}" if n == k % 3 else line for n, line in enumerate(original)) for k in range(12)]
     rows = [f"{p}\n{footer}" for p in pages[:5]] + [f"{pages[5]}\n{footer}"] * 40 + pages[6:] + near
     docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
     got = {r.doc_id: r.text.rstrip("\n") for r in drop_lines(docs, recurring_templates(docs)).collect()}

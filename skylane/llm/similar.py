@@ -331,5 +331,5 @@ def keep_one(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -> Data
     marked = docs.where(worded).withColumn("own mark", F.xxhash64("text"))
     same = F.col("doc_id").eqNullSafe(F.col("kept id")) & (F.col("own mark") == F.col("kept mark"))
     repeat = F.row_number().over(Window.partitionBy("doc_id", "own mark").orderBy(F.lit(1)))
-    kept = marked.join(stays, same, "left_semi").withColumn("repeat", repeat).where("repeat = 1").drop("own mark", "repeat")
+    kept = marked.join(stays, same, "left_semi").withColumn("own repeat", repeat).where("`own repeat` = 1").drop("own mark", "own repeat")
     return kept.union(docs.where(~worded))

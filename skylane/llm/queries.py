@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylane.llm import language, lines, mixture, neighbours, packing, passages, personal, quality, similar, urls
+from skylane.llm import language, lines, mixture, neighbours, packing, passages, periods, personal, quality, similar, urls
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -87,3 +87,21 @@ def recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the size of its set of five-word shingles and the group of near duplicates it belongs to."""
     return similar.near_duplicates(_table(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def periodic_texts(docs: DataFrame) -> DataFrame:
+    """Per document, its periodic runs (number, the longest one, a digest of all) and a digest of the text without repeats."""
+    found = periods.collapse_runs(docs)
+    order = lambda a, b: F.when(a.length != b.length, b.length - a.length).when(a.start != b.start, a.start - b.start).otherwise(a.period - b.period)
+    longest = F.get(F.array_sort("runs", lambda a, b: order(a, b).cast("int")), F.lit(0))
+    written = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n"))), "")
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        "longest.length",
+        "longest.period",
+        F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(written, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

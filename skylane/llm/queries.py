@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylane.llm import language, lines, mixture, neighbours, packing, passages, periods, personal, quality, similar, urls
+from skylane.llm import language, lines, mixture, neighbours, notices, packing, passages, periods, personal, quality, similar, urls
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -105,3 +105,29 @@ def periodic_texts(docs: DataFrame) -> DataFrame:
         F.sha2(written, 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+# Phrases that count wherever their words stand in this order.
+PLAIN_NOTICES = [
+    notices.Notice("mit", "under the mit license"),
+    notices.Notice("apache-2", "apache license version 2"),
+    notices.Notice("cc-by-nc", "cc by nc"),
+]
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the places of plain licence phrases, and the licences that these and misspelled notices name."""
+    found = notices.find_notices(_table(spark, data_dir, "documents"), PLAIN_NOTICES + notices.NOTICES)
+    plain = F.filter("notices", lambda n: n.notice < len(PLAIN_NOTICES))
+    starts = F.transform(plain, lambda n: n.start)
+    labels = lambda of: F.array_join(F.array_sort(F.array_distinct(F.transform(of, lambda n: n.label))), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(plain).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(plain).alias("base_labels"),
+        labels(F.col("notices")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("notices", lambda n: n.score)), F.lit(0.0)).alias("score"),
+    )

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylane.llm import language, lines, mixture, neighbours, notices, packing, passages, periods, personal, quality, similar, urls
+from skylane.llm import language, lines, mixture, neighbours, notices, packing, passages, periods, personal, quality, similar, turns, urls
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -131,3 +131,23 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
         labels(F.col("notices")).alias("labels"),
         F.coalesce(F.array_max(F.transform("notices", lambda n: n.score)), F.lit(0.0)).alias("score"),
     )
+
+
+def conversation_repairs(rows: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Per ``conv_id`` in ``conversations``, the faults among its ``rows``, the cheapest repair and a digest of the result.
+
+    A conversation without rows has no faults and needs no edits.
+    """
+    cut = turns.segments(rows)
+    edits = turns.cheapest_edits(cut)
+    total = lambda name: F.sum(name).alias(name)
+    faults = cut.groupBy("conv_id").agg(
+        (F.max("last_turn") - F.min("first_turn") + 1 - F.max("turns")).alias("gaps"), *map(total, ("blank", "duplicate", "truncated", "illegal"))
+    )
+    repaired = turns.digests(turns.repaired_turns(rows, edits)).withColumnRenamed("sha256", "repaired_sha256")
+    ids = conversations.select(F.col("conv_id").cast("long").alias("conv_id")).distinct()
+    found = ids.join(faults, "conv_id", "left").join(edits, "conv_id", "left").join(repaired, "conv_id", "left")
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    return found.select(
+        "conv_id", *counts, F.coalesce("audit", F.lit("")).alias("audit"), F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256")
+    )

@@ -23,7 +23,7 @@ ROWS = {
 QUERIES = {
     "documents": [
         queries.text_languages, queries.near_duplicate_documents, queries.recurring_lines, queries.personal_data,
-        queries.repeated_passages, queries.quality_verdicts, queries.source_mixture,
+        queries.repeated_passages, queries.quality_verdicts, queries.source_mixture, queries.license_notices,
     ],
     "pages": [queries.url_verdicts],
 }

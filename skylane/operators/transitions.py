@@ -8,21 +8,20 @@ and differs from its own.
 A plain ``lag`` over ``partitionBy('icao24')`` sends each aircraft to one
 task. One address may carry a large share of all rows (an unset transponder
 shared by many emitters), so the timeline is cut into fixed time chunks
-instead: ``lag`` runs per ``(icao24, chunk)``, and the first row of each
-chunk takes its previous label from the last row of the aircraft's previous
-non-empty chunk, found in a per-chunk summary that is far smaller than the
-rows. Rows without a time come first, chunked by ``last_contact``, which
-keeps the chunk order equal to the row order.
-
-The rows and their chunk summary come from the same ordered rows. ``hold`` can
-keep those (a written table, say), so that what leads to them runs once.
+instead. Each ``(icao24, chunk)`` shrinks to its runs of equal labels, one row
+each, and only these are joined up across chunks: the first run of a chunk
+takes its previous label from the last run of the aircraft's previous
+non-empty chunk. Transitions and visits both follow from the runs, which are
+far fewer than the reports and worth saving (``Airspace.runs``). Reports
+without a time come first, chunked by ``last_contact``, which keeps the order
+of chunks equal to the order of rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylane.functions.geometry import has_position
@@ -30,123 +29,108 @@ from skylane.functions.text import strip_label
 from skylane.functions.timefmt import from_epoch
 
 DEFAULT_CHUNK_SECONDS = 3600
+_UNTIMED = 1 << 40  # puts the chunks of reports without a time before all others
 
-CHUNK_KEYS = ["icao24", "_c_null", "_c_no"]
 
+def time_chunk(chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> Column:
+    """Number of the time chunk that a report's place in its aircraft's timeline lies in."""
+    number = F.floor(F.coalesce("time_position", "last_contact") / F.lit(chunk_seconds))
+    return number - F.when(F.col("time_position").isNull(), _UNTIMED).otherwise(0)
 
-def _row_order():
-    return [
-        F.col("time_position").asc_nulls_first(),
-        F.col("last_contact").asc(),
-        F.col("IDENT").asc(),
-    ]
 
+def label_runs(labelled: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """Each aircraft's reports as runs of equal labels, cut at time chunks.
 
-def _chunk_order():
-    return [F.col("_c_null").desc(), F.col("_c_no").asc()]
+    Columns: ``icao24``, ``chunk``, ``run`` (from 0 within the chunk), ``label`` (stripped), ``prev``
+    (label of the run before in the chunk), ``callsign`` and ``time_position`` of the first
+    report, ``first_time`` and ``last_time`` (non-null times only) and ``n_reports``.
+    Reports that come with a ``chunk`` (see ``time_chunk``) keep it, so a table that is
+    bucketed by ``icao24`` and ``chunk`` is not shuffled.
+    """
+    chunk = F.col("chunk") if "chunk" in labelled.columns else time_chunk(chunk_seconds).alias("chunk")
+    rows = labelled.select(
+        "icao24", chunk, "callsign", "time_position", "last_contact", "IDENT", strip_label(F.col("IDENT")).alias("label")
+    )
+    order = [F.col("time_position").asc_nulls_first(), F.col("last_contact").asc(), F.col("IDENT").asc()]
+    w = Window.partitionBy("icao24", "chunk").orderBy(*order)
+    first = F.col("prev").isNull() | (F.col("prev") != F.col("label"))
+    runs = (
+        rows.withColumn("prev", F.lag("label").over(w))
+        .withColumn("_first", first)
+        .withColumn("run", F.count_if("_first").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - 1)
+    )
+    of_first = lambda c: F.max(F.when(F.col("_first"), F.col(c))).alias(c)  # one report of a run is its first
+    return runs.groupBy("icao24", "chunk", "run").agg(
+        F.min("label").alias("label"),
+        *map(of_first, ("prev", "callsign", "time_position")),
+        F.min("time_position").alias("first_time"),
+        F.max("time_position").alias("last_time"),
+        F.count(F.lit(1)).alias("n_reports"),
+    )
 
 
-def _sequenced(labelled: DataFrame, chunk_seconds: int) -> DataFrame:
-    """Rows with ``label``, chunk keys, in-chunk previous label and chunk edge flags."""
-    tp, lc = F.col("time_position"), F.col("last_contact")
-    base = labelled.select(
-        "icao24",
-        "callsign",
-        "time_position",
-        "last_contact",
-        "IDENT",
-        strip_label(F.col("IDENT")).alias("label"),
-        tp.isNull().alias("_c_null"),
-        F.floor(F.coalesce(tp, lc) / F.lit(chunk_seconds)).alias("_c_no"),
+def _chunk_edges(runs: DataFrame) -> DataFrame:
+    """One row per (aircraft, chunk): the label before it, and how many visits begin before its second run."""
+    chunks = runs.groupBy("icao24", "chunk").agg(
+        F.min_by("label", "run").alias("_first"), F.max_by("label", "run").alias("_last"), F.max("run").alias("_inside")
     )
-    w = Window.partitionBy(*CHUNK_KEYS).orderBy(*_row_order())
-    prev = F.lag("label").over(w)
-    changed = F.when(prev.isNotNull() & (prev != F.col("label")), 1).otherwise(0)
+    w = Window.partitionBy("icao24").orderBy("chunk")
+    before = F.lag("_last").over(w)
+    moved = F.coalesce((before != F.col("_first")).cast("int"), F.lit(0))
+    earlier = F.sum(F.col("_moved") + F.col("_inside")).over(w.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        base.withColumn("_prev", prev)
-        .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull())
-        .withColumn("_chg", changed)
-        .withColumn(
-            "_run", F.sum("_chg").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        )
+        chunks.withColumn("_before", before)
+        .withColumn("_moved", moved)
+        .withColumn("_visits", F.coalesce(earlier, F.lit(0)) + F.col("_moved") + 1)
+        .select("icao24", "chunk", "_before", "_visits")
     )
 
 
-def _chunk_table(rows: DataFrame) -> DataFrame:
-    """One row per (aircraft, chunk): first and last label, changes inside, and the
-    previous chunk's last label. Aggregates on the window's own partitioning."""
-    chunks = rows.groupBy(*CHUNK_KEYS).agg(
-        F.max(F.when(F.col("_prev").isNull(), F.col("label"))).alias("_first_label"),
-        F.max(F.when(F.col("_is_last"), F.col("label"))).alias("_last_label"),
-        F.max(F.when(F.col("_is_last"), F.col("_run"))).alias("_n_in"),
-    )
-    cw = Window.partitionBy("icao24").orderBy(*_chunk_order())
-    prev_last = F.lag("_last_label").over(cw)
-    edge_change = F.when(
-        prev_last.isNotNull() & (prev_last != F.col("_first_label")), 1
-    ).otherwise(0)
-    return (
-        chunks.withColumn("_chunk_prev", prev_last)
-        .withColumn("_edge_chg", edge_change)
-        .withColumn(
-            "_before",
-            F.coalesce(
-                F.sum(F.col("_edge_chg") + F.col("_n_in")).over(
-                    cw.rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            ),
-        )
+def moves(runs: DataFrame) -> DataFrame:
+    """The transitions between the runs from ``label_runs``."""
+    stitched = runs.join(_chunk_edges(runs), ["icao24", "chunk"]).withColumn("_p", F.coalesce("prev", "_before"))
+    return stitched.filter(F.col("_p") != F.col("label")).select(
+        "icao24",
+        "callsign",
+        "time_position",
+        from_epoch(F.col("time_position")).alias("datetime"),
+        F.col("_p").alias("IDENT_prev"),
+        F.col("label").alias("IDENT_new"),
     )
 
 
-def _as_is(rows: DataFrame) -> DataFrame:
-    return rows
+def stays(runs: DataFrame) -> DataFrame:
+    """The visits that the runs from ``label_runs`` add up to."""
+    numbered = runs.join(_chunk_edges(runs), ["icao24", "chunk"]).withColumn("visit_no", (F.col("_visits") + F.col("run")).cast("int"))
+    return numbered.groupBy("icao24", "visit_no").agg(
+        F.min("label").alias("IDENT"),
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        F.sum("n_reports").alias("n_reports"),
+    )
 
 
-def transitions(
-    labelled: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS, hold: Callable[[DataFrame], DataFrame] = _as_is
-) -> DataFrame:
+def transitions(labelled: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Every change of region label per aircraft.
 
     Columns: ``icao24``, ``callsign``, ``time_position``, ``datetime``
     (zone-less UTC), ``IDENT_prev``, ``IDENT_new``; callsign and time come
     from the arriving row.
     """
-    rows = hold(_sequenced(labelled, chunk_seconds))
-    chunks = _chunk_table(rows).select(*CHUNK_KEYS, "_chunk_prev")
-    stitched = rows.join(chunks, CHUNK_KEYS, "left").withColumn(
-        "_p", F.coalesce(F.col("_prev"), F.col("_chunk_prev"))
-    )
-    return stitched.filter(F.col("_p").isNotNull() & (F.col("_p") != F.col("label"))).select(
-        "icao24",
-        "callsign",
-        "time_position",
-        from_epoch(F.col("time_position")).alias("datetime"),
-        F.col("_p").alias("IDENT_prev"),
-        F.col("label").alias("IDENT_new"),
-    )
+    return moves(label_runs(labelled, chunk_seconds))
 
 
-def visits(
-    labelled: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS, hold: Callable[[DataFrame], DataFrame] = _as_is
-) -> DataFrame:
+def visits(labelled: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Maximal runs of one label per aircraft, numbered from 1 in time order.
 
     Columns: ``icao24``, ``visit_no``, ``IDENT`` (stripped label), ``first_time``,
     ``last_time`` (non-null times only), ``n_reports``.
     """
-    rows = hold(_sequenced(labelled, chunk_seconds))
-    chunks = _chunk_table(rows).select(*CHUNK_KEYS, "_before", "_edge_chg")
-    numbered = rows.join(chunks, CHUNK_KEYS, "left").withColumn(
-        "visit_no", (F.col("_before") + F.col("_edge_chg") + F.col("_run") + 1).cast("int")
-    )
-    return numbered.groupBy("icao24", "visit_no").agg(
-        F.min("label").alias("IDENT"),
-        F.min("time_position").alias("first_time"),
-        F.max("time_position").alias("last_time"),
-        F.count(F.lit(1)).alias("n_reports"),
-    )
+    return stays(label_runs(labelled, chunk_seconds))
+
+
+def _as_is(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 def with_previous(

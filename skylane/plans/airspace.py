@@ -6,11 +6,15 @@ transitions -> rates -> metrics. Each step is a lazily built DataFrame, so a
 query only runs the steps it needs, and Catalyst prunes the columns and
 pushes the filters of the final query down to the Parquet scans.
 
-Transitions are found in ordered, narrow rows that are written once under the
-session's shared work folder, so the scan, the de-duplication and the spatial
-join before them run once. Queries that read the transitions many times set
+Transitions and visits follow from runs of equal labels, which are written once
+under the session's shared work folder, so the scan, the de-duplication and the
+spatial join before them run once. Queries that read the transitions many times set
 ``materialize`` to save those as well; queries that read the labelled reports
-many times name the columns they use in ``keep``, and only these are saved.
+many times name the columns they use in ``keep``, and only these are saved. Once a
+query's rows are read, ``skylane.session.drop_saved`` deletes all these tables.
+
+``states`` takes the current states from a table that is kept up elsewhere (see
+``skylane.plans.state_table``) instead of removing repeats from all landed rows.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skylane.operators import current, labelling, regions, traffic, transitions, viewer
 from skylane.operators.spatial import CellIndex
-from skylane.schema import DEFAULT_IDENTS, DEFAULT_PINS
+from skylane.schema import DEFAULT_IDENTS, DEFAULT_PINS, STATE_COLUMNS
 from skylane.session import saved
 from skylane.sources.tables import read_table
 
@@ -37,6 +41,7 @@ class Airspace:
         pins: dict[str, str] = DEFAULT_PINS,
         chunk_seconds: int = transitions.DEFAULT_CHUNK_SECONDS,
         labelled: DataFrame | None = None,
+        states: DataFrame | None = None,
         materialize: bool = False,
         keep: list[str] | None = None,
     ):
@@ -46,6 +51,7 @@ class Airspace:
         self.pins = pins
         self.chunk_seconds = chunk_seconds
         self._labelled = labelled
+        self._states = states
         self.materialize = materialize
         self.keep = keep
 
@@ -65,7 +71,7 @@ class Airspace:
     # -- chain ----------------------------------------------------------
     @cached_property
     def states(self) -> DataFrame:
-        return current.current_states(self.landed)
+        return current.current_states(self.landed) if self._states is None else self._states
 
     @cached_property
     def regions(self) -> DataFrame:
@@ -79,17 +85,22 @@ class Airspace:
     def labelled(self) -> DataFrame:
         if self._labelled is not None:
             return self._labelled
-        enriched = labelling.enrich(self.states, self.index)
+        chunk = ["chunk"] if "chunk" in self.states.columns else []
+        enriched = labelling.enrich(self.states, self.index, [*STATE_COLUMNS, *chunk])
         return saved(enriched.select(*self.keep), "enriched") if self.keep else enriched
 
+    @cached_property
+    def runs(self) -> DataFrame:
+        return saved(transitions.label_runs(self.labelled, self.chunk_seconds), "label-runs")
+
     @cached_property
     def transitions(self) -> DataFrame:
-        moves = transitions.transitions(self.labelled, self.chunk_seconds, self.hold)
+        moves = transitions.moves(self.runs)
         return saved(moves, "transitions") if self.materialize else moves
 
     @cached_property
     def visits(self) -> DataFrame:
-        return transitions.visits(self.labelled, self.chunk_seconds, self.hold)
+        return transitions.stays(self.runs)
 
     @cached_property
     def traffic(self) -> DataFrame:

@@ -7,8 +7,8 @@ every reader (:func:`latest_generation`), and nothing is deleted, so a run that
 dies half way stays unseen; old generations are left to the storage's retention
 rules.
 
-The ``(spark, data_dir)`` functions at the end run a job into a fresh
-folder of the session's shared work folder and return its main table.
+The ``(spark, data_dir)`` functions at the end run a job into the folder that the
+session's shared work folder has for this job and ``data_dir``, and return its main table.
 """
 
 from __future__ import annotations
@@ -16,14 +16,14 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylane.operators import current, regions, snapshot, viewer
 from skylane.operators.traffic import DENSITY_COLUMNS, density_map, traffic_density
 from skylane.plans.airspace import Airspace
 from skylane.schema import STATE_COLUMNS
-from skylane.session import new_run_dir
+from skylane.session import job_dir, new_run_dir
 from skylane.sources.geoparquet import read_geoparquet, write_geoparquet
 from skylane.sources.tables import read_table
 
@@ -68,24 +68,26 @@ def _save(df: DataFrame, path: str) -> DataFrame:
 def run_transform(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     """Label reports, derive transitions, rates and region metrics; save them as a new generation.
 
-    Saved tables: ``enriched`` and ``transitions`` (Parquet), ``region_metrics``
+    Saved tables: ``enriched``, ``transitions`` and ``traffic`` (Parquet), ``region_metrics``
     (GeoParquet: region properties, polygon, area, rates) and ``stage_counts``.
     The labelled table is written once and read back, so the spatial join runs
-    once and every later stage scans Parquet. Stage row counts are gathered
-    with observations while the tables are written, without extra jobs.
-    Returns the generation folder.
+    once and every later stage scans Parquet. Stage rows are counted in the saved
+    tables, where Parquet's footers hold the numbers. Without states the tables are
+    empty. Returns the generation folder.
     """
     gen = new_generation(out_dir)
     a = Airspace(spark, data_dir)
-    seen = {name: Observation(name) for name in ("states", "enriched", "transitions", "traffic", "metrics")}
-    rows = F.count(F.lit(1)).alias("n")
-    a.states = a.states.observe(seen["states"], rows)
-    a.labelled = _save(a.labelled.observe(seen["enriched"], rows), f"{gen}/enriched")
-    a.transitions = _save(a.transitions.observe(seen["transitions"], rows), f"{gen}/transitions")
-    metrics = traffic_density(a.traffic.observe(seen["traffic"], rows), a.regions)
-    write_geoparquet(metrics.observe(seen["metrics"], rows), f"{gen}/region_metrics")
-    counts = {name: int(obs.get.get("n", 0)) for name, obs in seen.items()}
-    counts["regions"] = a.regions.count()
+    a.labelled = _save(a.labelled, f"{gen}/enriched")
+    a.transitions = _save(a.transitions, f"{gen}/transitions")
+    traffic = _save(a.traffic, f"{gen}/traffic")
+    counts = {
+        "states": a.states.count(),
+        "regions": a.regions.count(),
+        "enriched": a.labelled.count(),
+        "transitions": a.transitions.count(),
+        "traffic": traffic.count(),
+        "metrics": write_geoparquet(traffic_density(traffic, a.regions), f"{gen}/region_metrics"),
+    }
     order = ["states", "regions", "enriched", "transitions", "traffic", "metrics"]
     spark.createDataFrame([(n, counts[n]) for n in order], "stage string, n_rows bigint").coalesce(1).write.parquet(
         f"{gen}/stage_counts"
@@ -183,22 +185,23 @@ def _contents(spark: SparkSession, gen: str, tables: list[str]) -> DataFrame:
 
 
 def transform_airspace_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the transform job; returns the saved region metrics."""
-    gen = run_transform(spark, data_dir, new_run_dir(spark, "transform"))
-    return read_metrics(spark, gen).select(*DENSITY_COLUMNS)
+    """Run the transform job; returns the region metrics it saved, which replace those of earlier runs over ``data_dir``."""
+    out = job_dir(spark, "transform", data_dir)
+    run_transform(spark, data_dir, out)
+    return read_metrics(spark, latest_generation(spark, out)).select(*DENSITY_COLUMNS)
 
 
 def analyse_airspace_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the transform and analysis jobs; returns the rows of its tables."""
-    root = new_run_dir(spark, "analysis")
-    gen = run_analysis(spark, run_transform(spark, data_dir, f"{root}/transform"), f"{root}/analysis")
+    transformed = run_transform(spark, data_dir, job_dir(spark, "transform", data_dir))
+    gen = run_analysis(spark, transformed, job_dir(spark, "analysis", data_dir))
     return _contents(spark, gen, ["latest_by_callsign", "cruise_bins", "density_map"])
 
 
 def explore_region_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the transform and the region view of the default region; returns the rows of its tables."""
-    root = new_run_dir(spark, "region_view")
-    gen = run_region_view(spark, run_transform(spark, data_dir, f"{root}/transform"), f"{root}/view")
+    transformed = run_transform(spark, data_dir, job_dir(spark, "transform", data_dir))
+    gen = run_region_view(spark, transformed, job_dir(spark, "region_view", data_dir))
     return _contents(spark, gen, ["entrances", "exits", "aircraft", "regions"])
 
 

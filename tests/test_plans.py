@@ -1,11 +1,15 @@
 """Physical plan shapes of the core chain: JVM-side work, broadcast labelling, pushed filters."""
 
+import os
+
 import pytest
 
 from skylane.operators import transitions
 from skylane.plans import queries
 from skylane.plans.airspace import Airspace
-from skylane.session import saved
+from skylane.plans.state_table import write_state_table
+from skylane.session import drop_saved, new_run_dir, saved
+from skylane.sources.tables import read_table
 
 PYTHON_EVAL = ("ArrowEvalPython", "BatchEvalPython", "PythonUDF", "MapInArrow", "MapInPandas")
 
@@ -48,11 +52,12 @@ def test_filters_on_the_state_key_reach_the_scan(spark, data_dir):
 def test_reports_are_read_and_labelled_once(spark, data_dir, name, monkeypatch):
     held = []
 
-    def count_scans(self, rows):
-        held.append(plan_of(rows).count("position_states.parquet"))
-        return saved(rows, "timeline")
+    def count_scans(rows, job):
+        if job != "cell-index":
+            held.append(plan_of(rows).count("position_states.parquet"))
+        return saved(rows, job)
 
-    monkeypatch.setattr(Airspace, "hold", count_scans)
+    monkeypatch.setattr("skylane.plans.airspace.saved", count_scans)
     assert "position_states.parquet" not in plan_of(getattr(queries, name)(spark, data_dir))
     assert held == [1]
 
@@ -62,3 +67,32 @@ def test_rates_save_no_positions(spark, data_dir, monkeypatch):
     monkeypatch.setattr("skylane.plans.airspace.saved", lambda rows, job: columns.extend(rows.columns) or saved(rows, job))
     queries.airspace_traffic_rates(spark, data_dir)
     assert columns and not {"longitude", "latitude", "velocity", "squawk"} & set(columns)
+
+
+def test_one_row_is_saved_for_each_run_of_equal_labels(spark, data_dir):
+    a = Airspace(spark, data_dir)
+    visits, reports, runs = a.visits.count(), a.labelled.count(), a.runs.count()
+    chunks = a.labelled.select("icao24", transitions.time_chunk()).distinct().count()
+    assert visits <= runs <= visits + chunks < reports
+
+
+def test_bucketed_states_reach_the_timeline_without_a_shuffle(spark, data_dir):
+    table = write_state_table(read_table(spark, data_dir, "position_states"), "states_in_buckets", new_run_dir(spark, "test-buckets"), buckets=5)
+    a = Airspace(spark, data_dir, states=table)
+    runs = transitions.label_runs(a.labelled)
+    plan = plan_of(runs)
+    assert "Window" in plan and "SelectedBucketsCount: 5 out of 5" in runs._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
+    assert "Exchange hashpartitioning" not in plan
+    landed = Airspace(spark, data_dir)
+    assert sorted(a.transitions.collect(), key=str) == sorted(landed.transitions.collect(), key=str)
+    assert sorted(a.visits.collect()) == sorted(landed.visits.collect())
+
+
+def test_saved_tables_are_deleted_with_one_call(spark, data_dir):
+    moves = queries.airspace_transitions(spark, data_dir)
+    path = moves.inputFiles()[0].removeprefix("file://")
+    assert os.path.exists(path)
+    assert drop_saved(spark) >= 2
+    assert not os.path.exists(path) and drop_saved(spark) == 0

@@ -10,6 +10,8 @@ from skylane.schema import LANDED_SCHEMA, STATE_COLUMNS
 from skylane.sources import geoparquet, messages
 from skylane.sources.features import read_feature_collection
 from skylane.operators import viewer
+from skylane.operators.traffic import DENSITY_COLUMNS
+from skylane.session import job_dir
 
 # A made-up state object.
 STATE = '{"icao24": "abc123", "last_contact": 5, "on_ground": false, "spi": false, "latitude": NaN%s}'
@@ -24,6 +26,7 @@ STATE = '{"icao24": "abc123", "last_contact": 5, "on_ground": false, "spi": fals
         (STATE % "" + STATE % "", "malformed"),
         (STATE % "" + "}", "malformed"),
         (STATE % "" + ", 1", "malformed"),
+        (STATE % "" + ', "end of message"', "malformed"),
         (STATE % ', "other": [1, NaN, -Infinity]', None),
         ("NaN", "not_object"),
         ("[NaN]", "not_object"),
@@ -34,6 +37,27 @@ def test_one_whole_value(spark, text, reason):
     assert messages.decode_messages(rows).first().reason == reason
 
 
+def test_messages_are_parsed_once(spark):
+    rows = spark.createDataFrame([], "key binary, value binary, partition int, offset long")
+    plan = messages.rejected_messages(messages.decode_messages(rows))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("try_parse_json") + plan.count("parseJson") <= 1
+    assert plan.count("$[2]") == 1
+
+
+def test_jobs_without_states_save_empty_tables(spark, data_root, tmp_path):
+    spark.createDataFrame([], LANDED_SCHEMA).write.parquet(f"{tmp_path}/position_states.parquet")
+    spark.read.parquet(f"{data_root}/sf0.001/airspace_features.parquet").write.parquet(f"{tmp_path}/airspace_features.parquet")
+    metrics = jobs.transform_airspace_traffic(spark, str(tmp_path))
+    assert metrics.columns == DENSITY_COLUMNS and metrics.collect() == []
+    transformed = jobs.latest_generation(spark, job_dir(spark, "transform", str(tmp_path)))
+    assert {r.stage: r.n_rows for r in spark.read.parquet(f"{transformed}/stage_counts").collect() if r.n_rows} == {"regions": 20}
+    for run, tables in {jobs.run_analysis: ["latest_by_callsign", "density_map"], jobs.run_region_view: ["entrances", "aircraft", "regions"]}.items():
+        saved = run(spark, transformed, f"{tmp_path}/{run.__name__}")
+        for table in tables:
+            assert "IDENT" in (found := spark.read.parquet(f"{saved}/{table}")).columns or table == "entrances"
+            assert found.collect() == []
+
+
 def test_published_log_reads_back(spark, data_root):
     log = streams.publish_position_log(spark, f"{data_root}/sf0.001").cache()
     polls = spark.read.parquet(f"{data_root}/sf0.001/feed_snapshots.parquet")

@@ -55,7 +55,7 @@ def region_choices(metrics: DataFrame) -> DataFrame:
 
 def touching_links(links: DataFrame, selectable: DataFrame) -> DataFrame:
     """Each link under every selectable region at either of its ends."""
-    ends = links.select(*TRANSITION_COLUMNS, F.explode(F.array_distinct(F.array("IDENT_prev", "IDENT_new"))).alias("selected"))
+    ends = links.select("*", F.explode(F.array_distinct(F.array("IDENT_prev", "IDENT_new"))).alias("selected"))
     return ends.join(selectable, "selected", "left_semi")
 
 
@@ -67,7 +67,10 @@ def transition_log(links: DataFrame, selectable: DataFrame) -> DataFrame:
 
 
 def related_regions(links: DataFrame, selectable: DataFrame) -> DataFrame:
-    """``(selected, IDENT)``: the region itself and every region it exchanged aircraft with."""
+    """``(selected, IDENT)``: the region itself and every region it exchanged aircraft with.
+
+    Each pair of regions needs to be in ``links`` only once.
+    """
     own = selectable.select("selected", F.col("selected").alias("IDENT"))
     others = touching_links(links, selectable).select(
         "selected", F.explode(F.array("IDENT_prev", "IDENT_new")).alias("IDENT")
@@ -79,7 +82,8 @@ def view_windows(positions: DataFrame, related: DataFrame, seconds: int = RECENT
     """``(selected, anchor, cutoff)``: newest report time among related regions, minus ``seconds``.
 
     Positions reduce to one newest time per region first (a partial aggregate),
-    so only region-sized tables meet the related sets.
+    so only region-sized tables meet the related sets. The newest position of each
+    region is enough.
     """
     newest = positions.groupBy("IDENT").agg(F.max("time_position").alias("_t"))
     anchors = related.join(newest, "IDENT").groupBy("selected").agg(F.max("_t").alias("anchor"))

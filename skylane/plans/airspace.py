@@ -131,19 +131,3 @@ class Airspace:
     @cached_property
     def related(self) -> DataFrame:
         return viewer.related_regions(self.links, self.selectable)
-
-    @cached_property
-    def windows(self) -> DataFrame:
-        return viewer.view_windows(self.positions, self.related)
-
-    @cached_property
-    def recent(self) -> DataFrame:
-        return viewer.recent_links(self.links, self.selectable, self.windows)
-
-    @cached_property
-    def active(self) -> DataFrame:
-        return viewer.active_regions(self.recent, self.windows)
-
-    @cached_property
-    def drawn(self) -> DataFrame:
-        return viewer.live_regions(self.active, self.selectable, self.label_points, self.regions)

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from skylane.operators import encounters, forecast, labelling, regions, snapshot, tracks, traffic, transitions, viewer
 from skylane.plans.airspace import Airspace
+from skylane.plans.region_view import RegionView
+from skylane.session import new_run_dir
 from skylane.sources import features as feature_source
 from skylane.sources import messages, snapshots
 from skylane.sources.tables import read_table
 
 TIMELINE_COLUMNS = ["icao24", "callsign", "time_position", "last_contact", "IDENT"]
-VIEW_COLUMNS = [*TIMELINE_COLUMNS, "longitude", "latitude", "true_track", "on_ground"]
 
 # -- landed states and feeds ------------------------------------------------
 
@@ -255,28 +256,30 @@ def related_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return Airspace(spark, data_dir, materialize=True).related
 
 
+def _region_view(spark: SparkSession, data_dir: str) -> RegionView:
+    return RegionView.write(spark, data_dir, new_run_dir(spark, "region-view"))
+
+
 def region_view_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data-anchored five-minute window of each selectable region."""
-    return Airspace(spark, data_dir, materialize=True, keep=VIEW_COLUMNS).windows
+    return _region_view(spark, data_dir).windows
 
 
 def live_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest recent position per aircraft for each selectable region, with status and heading."""
-    a = Airspace(spark, data_dir, materialize=True, keep=VIEW_COLUMNS)
-    return viewer.live_aircraft(a.positions, a.related, a.windows, a.active, a.recent)
+    return _region_view(spark, data_dir).aircraft
 
 
 def live_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regions that each selectable region's view draws, with label points."""
-    return Airspace(spark, data_dir, materialize=True, keep=VIEW_COLUMNS).drawn.drop("geometry_type", "polygons")
+    return _region_view(spark, data_dir).drawn.drop("geometry_type", "polygons")
 
 
 def live_region_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Polygons and fill colours that each selectable region's view draws."""
-    return viewer.region_shapes(Airspace(spark, data_dir, materialize=True, keep=VIEW_COLUMNS).drawn)
+    return viewer.region_shapes(_region_view(spark, data_dir).drawn)
 
 
 def recent_region_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who entered or left each selectable region lately, and from or to where."""
-    a = Airspace(spark, data_dir, materialize=True, keep=VIEW_COLUMNS)
-    return viewer.recent_move_rows(a.recent)
+    return viewer.recent_move_rows(_region_view(spark, data_dir).recent)

@@ -6,6 +6,7 @@ from frames import normalized
 from skylane.operators import current
 from skylane.plans import jobs, queries
 from skylane.plans.airspace import Airspace
+from skylane.plans.region_view import RegionView
 from skylane.operators.traffic import DENSITY_COLUMNS, density_map, traffic_density
 from skylane.session import new_run_dir
 from skylane.sources.geoparquet import footer_metadata, read_geoparquet, write_geoparquet
@@ -38,9 +39,10 @@ def test_transform_saves_metrics_equal_to_density(spark, data_dir):
 
 
 def test_polygons_come_with_regions_to_draw_and_densities(spark, data_dir):
-    a = Airspace(spark, data_dir, materialize=True, keep=queries.VIEW_COLUMNS)
+    a = Airspace(spark, data_dir, materialize=True)
     prepared = {r.IDENT: r.polygons for r in a.regions.collect()}
-    for table in (a.drawn, a.metrics, density_map(a.metrics, a.label_points)):
+    drawn = RegionView.write(spark, data_dir, new_run_dir(spark, "test-shapes")).drawn
+    for table in (drawn, a.metrics, density_map(a.metrics, a.label_points)):
         found = table.collect()
         assert found and all(r.polygons == prepared[r.IDENT] for r in found)
 

@@ -216,15 +216,16 @@ def touches(e: Column, x: Column, y: Column) -> Column:
     )
 
 
-def strictly_inside(edges: Column, x: Column, y: Column) -> Column:
-    """Even-odd containment of (x, y) against ``edges``; points on an edge are not inside.
+def strictly_inside(edges: Column, x: Column, y: Column, beyond: Column) -> Column:
+    """Even-odd containment of (x, y); points on an edge are not inside.
 
-    ``edges`` must hold every edge of the geometry that a ray from the point
-    towards +x could cross or that could pass through the point.
+    ``edges`` must hold every edge of the geometry that could pass through the point.
+    ``beyond`` is the number of other edges that a ray from the point towards +x crosses
+    (or any number that is odd when that is).
     """
     on_boundary = F.exists(edges, lambda e: touches(e, x, y))
-    crossings = F.size(F.filter(edges, lambda e: crosses_ray(e, x, y)))
-    return ~on_boundary & (F.pmod(crossings, F.lit(2)) == 1)
+    crossings = F.size(F.filter(edges, lambda e: crosses_ray(e, x, y))) + beyond
+    return (F.pmod(crossings, F.lit(2)) == 1) & ~on_boundary
 
 
 EARTH_RADIUS_M = 6371008.8  # mean radius of the sphere that distances are measured on

@@ -26,15 +26,9 @@ def enrich(states: DataFrame, index: CellIndex, keep: list[str] | None = None) -
     """
     cols = keep if keep is not None else STATE_COLUMNS
     matched = match_regions(states.select(*cols), index)
-    outside = F.array(
-        F.struct(F.lit(None).cast("string").alias("NAME"), F.lit(OUTSIDE).alias("IDENT"))
-    )
-    inside = F.transform(
-        "_regions", lambda r: F.struct(r["NAME"].alias("NAME"), r["IDENT"].alias("IDENT"))
-    )
-    labels = F.when(F.size("_regions") > 0, inside).otherwise(outside)
-    return matched.select(*cols, F.explode(labels).alias("_l")).select(
-        *cols, F.col("_l.NAME").alias("NAME"), F.col("_l.IDENT").alias("IDENT")
+    # A report without regions keeps one row, whose label is then missing.
+    return matched.select(*cols, F.explode_outer("_regions").alias("_l")).select(
+        *cols, F.col("_l.NAME").alias("NAME"), F.coalesce("_l.IDENT", F.lit(OUTSIDE)).alias("IDENT")
     )
 
 

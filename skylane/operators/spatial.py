@@ -4,20 +4,24 @@ The regions are cut into square cells of ``cell`` degrees (a power of two,
 so that ``x / cell`` is exact). For every region a cell is
 
 * a *boundary* cell when the bounding box of one of the region's edges
-  meets it: points there get the exact test, against the region's edges in
-  the cell's row that reach the cell or lie to its right;
+  meets it: points there get the exact test, which counts the edges that a ray
+  to the right crosses. Only edges that meet the cell are stored and tested. The
+  ray crosses an edge beyond the cell if just one of its ends is above the
+  point, so these edges come down to the heights of their ends, and ends that
+  two of them share cancel out: what is left are the few heights in the cell at which the
+  number of crossings beyond it turns from odd to even or back (``turns``), and whether it
+  is odd below them (``odd``);
 * an *inside* cell when no edge meets it and its centre is inside: every
   point in it is inside, since a cell the boundary does not touch lies
   wholly on one side;
 * otherwise the region is not a candidate for that cell.
 
-The index holds one row per cell with the list of candidate regions and is
-derived from the region table alone, so its size is bounded by the regions,
-not by the reports. Reports compute their cell and join the index; after
+The index holds one row per cell: the regions that hold all of it, and the
+candidates that need the test. It is derived from the region table alone, so
+its size is bounded by the regions, not by the reports. Reports compute their cell and join the index; after
 that every step is a narrow per-row expression, so labelling never shuffles
-the reports. The exact test is the even-odd ray rule of
-:func:`skylane.functions.geometry.strictly_inside`: points on an edge or a
-vertex, or in a hole, are not inside.
+the reports. The result is exactly that of the even-odd ray rule against all
+edges: points on an edge or a vertex, or in a hole, are not inside.
 """
 
 from __future__ import annotations
@@ -62,6 +66,15 @@ def _floor_cell(v: Column, cell: float) -> Column:
     return F.floor(v / F.lit(cell))
 
 
+def _unpaired(heights: Column) -> Column:
+    """The values of a sorted array that it holds an odd number of times, each once."""
+    return F.aggregate(
+        heights,
+        F.array().cast("array<double>"),
+        lambda kept, y: F.when(F.get(kept, F.size(kept) - 1) == y, F.slice(kept, F.lit(1), F.size(kept) - 1)).otherwise(F.concat(kept, F.array(y))),
+    )
+
+
 def build_cell_index(
     regions: DataFrame,
     payload: list[str],
@@ -85,7 +98,7 @@ def build_cell_index(
         _floor_cell(F.least("e.y1", "e.y2"), g).alias("cy0"),
         _floor_cell(F.greatest("e.y1", "e.y2"), g).alias("cy1"),
     )
-    # Edges of each region per cell row; a row's list is bounded by the region's edges.
+    # Edges of each region per cell row; a row's list is bounded by the region's edges. The index keeps only near ones.
     band_edges = (
         edges.select("region", "e", F.explode(F.sequence("cy0", "cy1")).alias("cy"))
         .groupBy("region", "cy")
@@ -111,31 +124,34 @@ def build_cell_index(
     inside_cells = (
         interior.join(band_edges, ["region", "cy"])
         .filter(F.pmod(F.size(F.filter("edges", lambda e: crosses_ray(e, xc, yc))), F.lit(2)) == 1)
+        .select("cx", "cy", F.col("region").alias("whole"))
+    )
+    left, right, bottom, top = (c * g for c in (F.col("cx"), F.col("cx") + 1, F.col("cy"), F.col("cy") + 1))
+    near = F.filter("edges", lambda e: (F.greatest(e["x1"], e["x2"]) >= left) & (F.least(e["x1"], e["x2"]) <= right))
+    ends = F.flatten(F.transform(F.filter("edges", lambda e: F.least(e["x1"], e["x2"]) > right), lambda e: F.array(e["y1"], e["y2"])))
+    boundary_cells = (
+        boundary.join(band_edges, ["region", "cy"])
+        .select("region", "cx", "cy", near.alias("near"), F.array_sort(F.filter(ends, lambda y: y <= top)).alias("ends"))
         .select(
             "cx",
             "cy",
             F.struct(
                 F.col("region"),
-                F.lit(True).alias("inside"),
-                F.array().cast(band_edges.schema["edges"].dataType).alias("edges"),
+                (F.pmod(F.size(F.filter("ends", lambda y: y <= bottom)), F.lit(2)) == 1).alias("odd"),
+                _unpaired(F.filter("ends", lambda y: y > bottom)).alias("turns"),
+                F.col("near").alias("edges"),
             ).alias("cand"),
         )
     )
-    left = F.col("cx") * g
-    boundary_cells = boundary.join(band_edges, ["region", "cy"]).select(
-        "cx",
-        "cy",
-        F.struct(
-            F.col("region"),
-            F.lit(False).alias("inside"),
-            F.filter("edges", lambda e: F.greatest(e["x1"], e["x2"]) >= left).alias("edges"),
-        ).alias("cand"),
+    by_cell = (
+        inside_cells.unionByName(boundary_cells, allowMissingColumns=True)
+        .groupBy("cx", "cy")
+        .agg(F.collect_list("whole").alias("whole"), F.collect_list("cand").alias("cands"))
     )
-    by_cell = inside_cells.unionByName(boundary_cells).groupBy("cx", "cy").agg(F.collect_list("cand").alias("cands"))
     cells = saved(by_cell, "cell-index")
     stats = cells.agg(
         F.count(F.lit(1)).alias("n_cells"),
-        F.coalesce(F.sum(F.size("cands")), F.lit(0)).alias("n_candidates"),
+        F.coalesce(F.sum(F.size("whole") + F.size("cands")), F.lit(0)).alias("n_candidates"),
         F.coalesce(
             F.sum(F.aggregate("cands", F.lit(0), lambda acc, c: acc + F.size(c["edges"]))),
             F.lit(0),
@@ -171,8 +187,12 @@ def match_regions(points: DataFrame, index: CellIndex, x: str = "longitude", y:
     joined = keyed.join(
         cells, (F.col("_cx") == F.col("_icx")) & (F.col("_cy") == F.col("_icy")), "left"
     )
-    cands = F.coalesce(F.col("cands"), F.array().cast(cells.schema["cands"].dataType))
-    hits = F.filter(cands, lambda c: c["inside"] | strictly_inside(c["edges"], px, py))
-    return joined.withColumn("_regions", F.transform(hits, lambda c: c["region"])).drop(
-        "_cx", "_cy", "_icx", "_icy", "cands"
-    )
+
+    def inside(c: Column) -> Column:
+        beyond = F.size(F.filter(c["turns"], lambda y: y <= py)) + c["odd"].cast("int")
+        return strictly_inside(c["edges"], px, py, beyond)
+
+    # Most reports lie in cells without a boundary, where the list of regions is known.
+    tested = F.concat("whole", F.transform(F.filter("cands", inside), lambda c: c["region"]))
+    found = F.when(F.size("cands") > 0, tested).otherwise(F.coalesce("whole", F.array().cast(cells.schema["whole"].dataType)))
+    return joined.withColumn("_regions", found).drop("_cx", "_cy", "_icx", "_icy", "whole", "cands")

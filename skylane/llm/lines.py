@@ -6,7 +6,8 @@ words share a template; the words in which they differ are its variable fields.
 template that turns up in a fixed number of different documents is boilerplate.
 
 Near duplicates, exact copies among them, count as one document: what they share is
-their text, and it stays unless enough other documents hold it.
+their text, and it stays unless enough other documents hold it. They are told by a sketch
+of their n-grams, so that texts need not move for it.
 
 Lines, templates and what is to be removed are tables, joined by hashes, so their
 number is not bounded by the memory of one process.
@@ -31,6 +32,7 @@ from skylane.session import saved
 LEADING = 3
 ALIKE = 0.7
 LEAST = 5
+SKETCH = 64  # n-grams of a text that tell near duplicates
 VARIABLE = 1
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -132,8 +134,8 @@ def recurring_templates(docs: DataFrame, least: int = LEAST) -> DataFrame:
         return found.select("template", document).distinct().groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") >= least).select("template")
 
     again = saved(held.join(recurring(held, "mark"), "template", "left_semi"), "recurring-lines")
-    holders = texts.join(again.select("mark").distinct(), "mark", "left_semi").select(F.col("mark").alias("doc_id"), "text")
-    classes = near_duplicates(holders).select(F.col("doc_id").alias("mark"), "class").distinct()
+    classes = near_duplicates(texts.select(F.col("mark").alias("doc_id"), "text"), sketch=SKETCH)
+    classes = classes.select(F.col("doc_id").alias("mark"), "class").distinct()
     return again.join(recurring(again.join(classes, "mark"), "class"), "template", "left_semi").select("mark", "line", "template")
 
 

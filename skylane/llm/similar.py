@@ -73,13 +73,23 @@ _KINDS = [pa.int64(), *[pa.binary()] * 4]
 NO_ID = -(1 << 63)
 
 
-def _deal(size: int, bits: int):
+def _sketched(text: np.ndarray, grams: np.ndarray, sketch: int) -> tuple[np.ndarray, np.ndarray]:
+    """At most ``sketch`` n-grams of each text: those that come first in an order that is the same for all texts."""
+    order = np.lexsort((mix(grams), text))
+    place = np.arange(len(text)) - np.searchsorted(text, text)
+    kept = np.sort(order[place < sketch])
+    return text[kept], grams[kept]
+
+
+def _deal(size: int, bits: int, sketch: int | None):
     """Deal n-grams over their bins. Rows with ``texts`` hold the id, text hash and set hash of each text, and set sizes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             ids = chunk.column("row").to_numpy()
             text, grams = shingles(chunk.column("text"), size)
+            if sketch:
+                text, grams = _sketched(text, grams, sketch)
             count = np.bincount(text, minlength=len(ids))
             total = np.concatenate([[np.uint64(0)], np.cumsum(mix(grams), dtype=np.uint64)])
             at = np.concatenate([[0], np.cumsum(count)])
@@ -275,7 +285,9 @@ def _compare(percent: int):
     return run
 
 
-def near_duplicates(docs: DataFrame, size: int = WORDS, percent: int = PERCENT, part: int = PART) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, size: int = WORDS, percent: int = PERCENT, part: int = PART, sketch: int | None = None
+) -> DataFrame:
     """Component of every document under "n-gram sets overlap in at least ``percent`` % of their union".
 
     Returns one row per row of ``docs``: ``doc_id``, ``n_shingles`` (size of the set),
@@ -283,6 +295,9 @@ def near_duplicates(docs: DataFrame, size: int = WORDS, percent: int = PERCENT,
     ``class`` (the same for all texts of a component, with or without ids).
     Words are compared with A-Z in lower case. A text without words, or null, has an
     empty set and no link. A row without an id links others but never names their component.
+
+    With ``sketch``, only that many n-grams of each text are compared, chosen by hash from the whole
+    text. This estimates the overlap of longer texts and moves far less data.
     """
     bits = blocks.bin_bits(docs.sparkSession)
     texts = docs.select(
@@ -291,7 +306,7 @@ def near_duplicates(docs: DataFrame, size: int = WORDS, percent: int = PERCENT,
         F.xxhash64("text").alias("mark"),
         "text",
     )
-    counted = texts.mapInArrow(_deal(size, bits), _DEALT).groupBy("group").applyInArrow(_count(bits), _DEALT)
+    counted = texts.mapInArrow(_deal(size, bits, sketch), _DEALT).groupBy("group").applyInArrow(_count(bits), _DEALT)
     rows = counted.groupBy("group").applyInArrow(_sets(bits, percent), "doc_id long, mark long, set long, size long, grams binary")
     sets = saved(rows, "ngram-sets")
 

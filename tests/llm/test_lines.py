@@ -1,6 +1,7 @@
 import random
+from collections import Counter
 
-from skylane.llm.lines import drop_lines, recurring_templates
+from skylane.llm.lines import LEAST, drop_lines, recurring_templates
 
 
 def sentence(pick, words=9):
@@ -47,3 +48,15 @@ def test_few_documents_of_many_and_whole_blocks(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert drop_lines(docs, recurring_templates(docs)).collect() == []
+
+
+def test_lines_of_random_documents_equal_a_plain_count(spark):
+    rng = random.Random(11)
+    line = lambda n: " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(n))
+    pool = [line(rng.randrange(1, 9)) for _ in range(60)]
+    docs = {k: [line(40), *rng.choices(pool, k=rng.randrange(8)), line(40)] for k in range(100)}  # text of its own makes each different
+    held = Counter(text for doc in docs.values() for text in set(doc))
+    expected = {k: "\n".join(text for text in doc if held[text] < LEAST) for k, doc in docs.items()}
+    frame = spark.createDataFrame([(k, "\n".join(doc)) for k, doc in docs.items()], "doc_id long, text string").repartition(4)
+    assert {r.doc_id: r.text for r in drop_lines(frame, recurring_templates(frame)).collect()} == expected
+    assert 5 < sum(n >= LEAST for n in held.values()) < 60

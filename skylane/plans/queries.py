@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skylane.operators import encounters, forecast, labelling, regions, snapshot, tracks, traffic, transitions, viewer
 from skylane.plans.airspace import Airspace
 from skylane.plans.region_view import RegionView
-from skylane.session import new_run_dir
+from skylane.session import new_run_dir, saved
 from skylane.sources import features as feature_source
 from skylane.sources import messages, snapshots
 from skylane.sources.tables import read_table
@@ -50,9 +50,9 @@ def decode_position_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message the ingest would reject, with its first failing reason."""
+    """Save every message the ingest would reject with its raw bytes; returns them with the first failing reason."""
     decoded = messages.decode_messages(read_table(spark, data_dir, "feed_messages"))
-    return messages.rejected_messages(decoded).select("partition", "offset", "key_text", "reason")
+    return saved(messages.rejected_messages(decoded), "rejected-messages").select("partition", "offset", "key_text", "reason")
 
 
 # -- regions ----------------------------------------------------------------

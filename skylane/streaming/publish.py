@@ -3,15 +3,16 @@
 Messages of one key always go to the same log partition (a hash of the key)
 and, within a micro-batch, leave in arrival order (response time, file,
 position in the response), so a consumer sees each aircraft's states in the
-order they were polled. Several tasks write a partition; a key's messages all
-leave through one of them. The offline sink is a Parquet log of micro-batches;
-with a broker the same rows go to a Kafka topic, whose ``partition`` column
-pins each key to its partition.
+order they were polled. The offline sink is a Parquet log of micro-batches. There, a
+key's messages are cut into time ranges that separate tasks write and number, since one
+key (an unset address) may hold a third of all messages; a range starts with the total of
+the ranges before it. With a broker the same rows go to a Kafka topic, whose ``partition``
+column pins each key to its partition, and each key leaves through one task, in order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +21,7 @@ from skylane.streaming.ingest import trigger_options
 
 DEFAULT_PARTITIONS = 3
 
+RANGE_SECONDS = 900  # of poll times: what one task writes and numbers of a key
 LANE_BITS, POSITION_BITS = 10, 30  # of an offset in the Parquet log; the rest numbers the micro-batch
 ARRIVAL = ["response_time", "source_file", "state_index"]
 LOG_SCHEMA = (
@@ -27,6 +29,10 @@ LOG_SCHEMA = (
 )
 
 
+def _time_range() -> Column:
+    return F.coalesce(F.floor(F.col("response_time") / RANGE_SECONDS), F.lit(0))
+
+
 def keyed_messages(snapshots: DataFrame, partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
     """Snapshots to messages with ``key``, ``value``, log ``partition`` and arrival columns."""
     typed = snapshot_states(snapshots).drop("key")
@@ -44,14 +50,14 @@ def publish_snapshots(
 ) -> StreamingQuery:
     """Start publishing landed poll responses as keyed messages.
 
-    Each micro-batch is shuffled once by key and sorted by arrival, so every
-    key's messages are written by one task, in order.
-    ``kafka_options`` (``kafka.bootstrap.servers``, ``topic``) sends them to a
-    broker instead of the Parquet log.
+    Each micro-batch is shuffled once, by key and time range, and sorted by arrival.
+    ``kafka_options`` (``kafka.bootstrap.servers``, ``topic``) sends the messages to a
+    broker instead of the Parquet log, one task for each key.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        out = keyed_messages(batch, partitions).repartition("key").sortWithinPartitions(*ARRIVAL)
+        dealt = ["key"] if kafka_options else ["key", _time_range()]
+        out = keyed_messages(batch, partitions).repartition(*dealt).sortWithinPartitions(*ARRIVAL)
         if kafka_options:
             out.select("key", "value", "partition").write.format("kafka").options(**kafka_options).save()
         else:
@@ -71,11 +77,16 @@ def read_log(log: DataFrame) -> DataFrame:
     """The Parquet log as messages with a per-partition ``offset`` that rises with each key's arrivals.
 
     An offset holds the micro-batch, one of 1024 lanes (a hash of the key) and the
-    position in that lane, so no task numbers a whole partition. A batch replayed
-    after a failure appears twice; its copies are dropped first.
+    position in that lane. Time ranges of a lane are numbered apart, each from the total of
+    the earlier ones. A batch replayed after a failure appears twice; its copies are dropped first.
     """
     lane = F.pmod(F.hash("key"), F.lit(1 << LANE_BITS)).cast("long")
-    once = log.dropDuplicates(["partition", "batch_id", *ARRIVAL]).withColumn("lane", lane)
-    within = Window.partitionBy("partition", "batch_id", "lane").orderBy(*ARRIVAL)
-    start = F.shiftleft(F.shiftleft("batch_id", LANE_BITS) + F.col("lane"), POSITION_BITS)
-    return once.withColumn("offset", start + F.row_number().over(within) - 1).select("key", "value", "partition", "offset")
+    once = log.dropDuplicates(["partition", "batch_id", *ARRIVAL]).withColumns({"lane": lane, "range": _time_range()})
+    lanes = ["partition", "batch_id", "lane"]
+    earlier = Window.partitionBy(*lanes).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = once.groupBy(*lanes, "range").agg(F.count(F.lit(1)).alias("n"))
+    begins = totals.select(*lanes, "range", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("begins"))
+    within = Window.partitionBy(*lanes, "range").orderBy(*ARRIVAL)
+    start = F.shiftleft(F.shiftleft("batch_id", LANE_BITS) + F.col("lane"), POSITION_BITS) + F.col("begins")
+    numbered = once.withColumn("number", F.row_number().over(within)).join(begins, [*lanes, "range"])
+    return numbered.withColumn("offset", start + F.col("number") - 1).select("key", "value", "partition", "offset")

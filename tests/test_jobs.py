@@ -59,6 +59,21 @@ def test_geoparquet_round_trip_keeps_polygons(spark, data_dir):
     assert footers and all(m["primary_column"] == "geometry" and m["columns"]["geometry"]["encoding"] == "WKB" for m in footers.values())
 
 
+def test_regions_outside_an_area_are_skipped_by_the_scan(spark, data_dir):
+    regions = Airspace(spark, data_dir).regions.select("IDENT", "geometry_type", "polygons")
+    path = new_run_dir(spark, "test-area")
+    write_geoparquet(regions, path)
+    area = (-100.0, 30.0, -95.0, 35.0)
+    near = read_geoparquet(spark, path, area)
+    corners = {r.IDENT: [(p.x, p.y) for polygon in r.polygons for ring in polygon for p in ring] for r in regions.collect()}
+    meets = lambda at, low, high: min(at) <= high and max(at) >= low
+    expected = {k for k, c in corners.items() if meets([x for x, _ in c], -100, -95) and meets([y for _, y in c], 30, 35)}
+    assert {r.IDENT for r in near.collect()} == expected and len(expected) < len(corners)
+    formatted = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    scan = [line for line in near._jdf.queryExecution().explainString(formatted).splitlines() if "PushedFilters" in line][0]
+    assert "LessThanOrEqual(bbox.xmin,-95.0)" in scan and "GreaterThanOrEqual(bbox.ymax,30.0)" in scan
+
+
 def test_compaction_is_current_states_by_day_and_stable(spark, data_dir):
     path = new_run_dir(spark, "test-compact")
     first = jobs.write_compacted(read_table(spark, data_dir, "position_states"), f"{path}/a")

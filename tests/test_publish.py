@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from frames import normalized
-from skylane.schema import STATE_COLUMNS
+from skylane.schema import SNAPSHOT_SCHEMA, STATE_COLUMNS
 from skylane.sources import features, messages, snapshots
 from skylane.streaming import publish
 
@@ -64,6 +64,29 @@ def test_published_log_decodes_to_the_typed_states(spark, tmp_path):
     assert order == sorted(order)
 
 
+def test_a_busy_key_is_written_by_several_tasks_in_order(spark, tmp_path):
+    state = lambda address, seen: [json.dumps(v) for v in (address, None, "Testland", seen, seen, 1.5, 2.5, 3.5, False, 4.5, 5.5, 6.5, None, 7.5, None, False, 0)]
+    text = lambda row: [None if v == "null" else v.strip('"') for v in row]
+    polls = [
+        (f"poll-{k:03d}", 90 * k, [text(state("000000", 100_000 * k + i)) for i in range(10)] + [text(state(f"{i:06x}", k)) for i in range(1, 21)])
+        for k in range(100)
+    ]  # made-up polls: a third of all entries share one address
+    spark.createDataFrame(polls, SNAPSHOT_SCHEMA).write.parquet(f"{tmp_path}/polls")
+    stream = spark.readStream.schema(SNAPSHOT_SCHEMA).parquet(f"{tmp_path}/polls")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # or one task takes so few rows
+    try:
+        publish.publish_snapshots(stream, f"{tmp_path}/log", f"{tmp_path}/ckpt").awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    log = spark.read.parquet(f"{tmp_path}/log")
+    busy = F.col("key").cast("string") == "ICAO_000000"
+    assert log.filter(busy).select(F.input_file_name()).distinct().count() > 2
+    read = publish.read_log(log)
+    assert read.count() == read.select("partition", "offset").distinct().count() == 3000
+    sent = [json.loads(r.value)["last_contact"] for r in read.filter(busy).orderBy("offset").collect()]
+    assert sent == sorted(sent) and len(sent) == 1000
+
+
 def test_read_feature_collection(spark, tmp_path):
     collection = {
         "type": "FeatureCollection",

@@ -73,7 +73,7 @@ def test_flights_are_split_by_ground_and_silence(spark, index, chunk_seconds):
 
 
 def test_track_results_do_not_depend_on_the_chunk_width(spark, data_root):
-    a = Airspace(spark, f"{data_root}/sf0.001", keep=[*queries.VIEW_COLUMNS])
+    a = Airspace(spark, f"{data_root}/sf0.001", keep=[*queries.TIMELINE_COLUMNS, "longitude", "latitude", "on_ground"])
     for job in (tracks.flights, tracks.position_jumps):
         assert values(job(a.labelled, as_is, chunk_seconds=100)) == values(job(a.labelled, as_is, chunk_seconds=10**7))
 

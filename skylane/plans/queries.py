@@ -9,9 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylane.operators import encounters, forecast, labelling, regions, snapshot, tracks, traffic, transitions, viewer
+from skylane.operators import (
+    encounters,
+    forecast,
+    labelling,
+    overflight,
+    regions,
+    replay,
+    restatement,
+    snapshot,
+    tracks,
+    traffic,
+    transitions,
+    viewer,
+)
 from skylane.plans.airspace import Airspace
-from skylane.plans.region_view import RegionView
+from skylane.plans.region_view import RegionView, write_by_hour
 from skylane.session import new_run_dir, saved
 from skylane.sources import features as feature_source
 from skylane.sources import messages, snapshots
@@ -188,6 +201,38 @@ def forecast_region_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.region_handovers(a.states, a.index, a.hold)
 
 
+def forecast_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of live aircraft that will come too close within five minutes on their present course."""
+    a = Airspace(spark, data_dir)
+    return encounters.forecast_conflicts(forecast.live_aircraft(a.states, a.hold))
+
+
+def overflight_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far and how long each flight flew inside each region, also between reports."""
+    a = Airspace(spark, data_dir)
+    return overflight.overflight_distances(a.labelled, a.index, a.hold)
+
+
+def airline_airspace_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights, kilometres and hours of each airline in each region, with subtotals."""
+    return overflight.airline_use(overflight_distances(spark, data_dir))
+
+
+def replay_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every flight was at each full minute, saved in one partition for each hour."""
+    a = Airspace(spark, data_dir)
+    path = new_run_dir(spark, "replay")
+    write_by_hour(replay.minute_positions(a.labelled, a.index, a.hold), path)
+    return spark.read.schema(replay.SCHEMA).parquet(path).drop("time_position", "hour")
+
+
+def restate_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region traffic of each hour as known when the hour ended, beside the final figures."""
+    a = Airspace(spark, data_dir)
+    fresh = restatement.fresh_hourly_traffic(a.landed, a.index, a.hold)
+    return restatement.compared(fresh, traffic.hourly_traffic(a.transitions))
+
+
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows out of each stage of the traffic transform."""
     a = Airspace(spark, data_dir, materialize=True, keep=TIMELINE_COLUMNS)

@@ -189,6 +189,43 @@ SELECT IDENT, hour, sum(ent)::BIGINT AS entrances, sum(ex)::BIGINT AS exits FROM
 GROUP BY IDENT, hour"""
 )
 
+RESTATE_HOURLY_TRAFFIC_SQL = (
+    _with(*_CHAIN, TRANSITIONS_CTE)
+    + rf"""
+, places AS (
+  SELECT DISTINCT longitude AS x, latitude AS y FROM position_states
+  WHERE longitude IS NOT NULL AND latitude IS NOT NULL AND NOT isnan(longitude) AND NOT isnan(latitude)),
+place_tests AS (
+  SELECT p.x, p.y, e.IDENT, e.x1, e.x2, e.y1, e.y2, (e.x2 - e.x1) * (p.y - e.y1) - (e.y2 - e.y1) * (p.x - e.x1) AS c
+  FROM places p JOIN edges e ON p.y BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2)),
+place_labels AS (
+  SELECT x, y, IDENT FROM place_tests GROUP BY x, y, IDENT
+  HAVING NOT bool_or(c = 0 AND x BETWEEN least(x1, x2) AND greatest(x1, x2))
+     AND sum(CASE WHEN ((y1 > y) <> (y2 > y)) AND ((c > 0) = (y2 > y1)) THEN 1 ELSE 0 END) % 2 = 1),
+hours AS (SELECT DISTINCT time_position // 3600 AS h FROM position_states WHERE time_position IS NOT NULL),
+known AS (
+  SELECT h, icao24, last_contact, time_position, longitude, latitude
+  FROM position_states JOIN hours ON epoch(ingested_at) < (h + 1) * 3600
+  QUALIFY row_number() OVER (PARTITION BY h, icao24, last_contact ORDER BY msg_offset DESC, msg_partition DESC) = 1),
+known_labels AS (
+  SELECT k.*, coalesce(l.IDENT, '{OUTSIDE}') AS IDENT FROM known k LEFT JOIN place_labels l ON k.longitude = l.x AND k.latitude = l.y),
+known_moves AS (
+  SELECT h, time_position, label AS IDENT_new, lag(label) OVER (
+    PARTITION BY h, icao24 ORDER BY time_position ASC NULLS FIRST, last_contact ASC, IDENT ASC) AS IDENT_prev
+  FROM (SELECT *, regexp_replace(IDENT, '^\s+|\s+$', '', 'g') AS label FROM known_labels)
+  QUALIFY IDENT_prev <> IDENT_new),
+both_versions AS (
+  SELECT h, IDENT_prev, IDENT_new, 1 AS fresh FROM known_moves WHERE time_position // 3600 = h
+  UNION ALL SELECT time_position // 3600, IDENT_prev, IDENT_new, 0 FROM transitions WHERE time_position IS NOT NULL),
+version_ends AS (
+  SELECT h, fresh, IDENT_new AS IDENT, 1 AS ent, 0 AS ex FROM both_versions
+  UNION ALL SELECT h, fresh, IDENT_prev, 0, 1 FROM both_versions)
+SELECT IDENT, make_timestamp(h * 3600000000) AS hour,
+       sum(ent * fresh)::BIGINT AS entrances_fresh, sum(ex * fresh)::BIGINT AS exits_fresh,
+       sum(ent * (1 - fresh))::BIGINT AS entrances_final, sum(ex * (1 - fresh))::BIGINT AS exits_final
+FROM version_ends GROUP BY IDENT, h"""
+)
+
 HOURLY_REGION_OCCUPANCY_SQL = (
     _with(*_CHAIN)
     + """

@@ -33,7 +33,7 @@ SCHEMAS = {
 }
 
 
-def _write_by_hour(timed: DataFrame, path: str) -> None:
+def write_by_hour(timed: DataFrame, path: str) -> None:
     """Write ``timed`` with the ``hour`` of its ``time_position``, in one partition for each hour."""
     rows = timed.withColumn("hour", F.floor(F.col("time_position") / 3600)).hint("rebalance", "hour")
     rows.write.partitionBy("hour").parquet(path)
@@ -52,9 +52,9 @@ class RegionView:
         """Label the reports of ``data_dir`` (or the given current ``states``) and save the viewer's tables under ``path``."""
         view = cls(spark, path, Airspace(spark, data_dir).regions)
         columns = [field.split()[0] for field in SCHEMAS["reports"].split(",")[:-1]]
-        _write_by_hour(Airspace(spark, data_dir, states=states).labelled.select(*columns), f"{view.path}/reports")
+        write_by_hour(Airspace(spark, data_dir, states=states).labelled.select(*columns), f"{view.path}/reports")
         a = Airspace(spark, data_dir, labelled=view.table("reports"), materialize=True)
-        _write_by_hour(a.links, f"{view.path}/moves")
+        write_by_hour(a.links, f"{view.path}/moves")
         a.positions.groupBy("IDENT").agg(F.max("time_position").alias("time_position")).write.parquet(f"{view.path}/newest")
         a.links.select("IDENT_prev", "IDENT_new").distinct().write.parquet(f"{view.path}/links")
         a.selectable.write.parquet(f"{view.path}/choices")

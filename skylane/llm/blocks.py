@@ -10,10 +10,12 @@ which is sized to the data, so one group stays small enough for one task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import zstandard
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 HASH_BYTES = 7
 
@@ -62,6 +64,18 @@ def dealt(groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(groups[part[0]]), part
 
 
-def document_groups(ids: np.ndarray, groups: int) -> np.ndarray:
-    """Group of each document id: its non-negative remainder, as ``pmod`` gives it."""
-    return np.mod(ids, groups)
+def document_groups(ids: np.ndarray, bits: int) -> np.ndarray:
+    """Group of each document id, from 0 to ``2**bits - 1``.
+
+    All bits of the id are folded together, so ids in steps of any power of two spread over all groups.
+    """
+    folded = np.zeros(len(ids), dtype=np.uint64)
+    for shift in range(0, 64, bits):
+        folded ^= ids.astype(np.uint64) >> np.uint64(shift)
+    return (folded & np.uint64((1 << bits) - 1)).astype(np.int64)
+
+
+def document_group(doc_id: Column, bits: int) -> Column:
+    """``document_groups`` as a column expression."""
+    folded = reduce(Column.bitwiseXOR, (F.shiftrightunsigned(doc_id, shift) for shift in range(0, 64, bits)))
+    return folded.bitwiseAND((1 << bits) - 1)

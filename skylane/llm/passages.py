@@ -84,7 +84,7 @@ def _occurrences(size: int, bits: int):
     return deal
 
 
-def _repeats(groups: int):
+def _repeats(bits: int):
     def mark(table: pa.Table) -> pa.Table:
         rows = list(zip(*(table.column(c).to_pylist() for c in ("hashes", "docs", "at"))))
         open_rows = [r for r in rows if r[0] is not None]
@@ -99,7 +99,7 @@ def _repeats(groups: int):
         docs, at = docs[order], at[order]
         out = [
             (group, blocks.squeeze(docs[part]), blocks.squeeze(at[part]))
-            for group, part in blocks.dealt(blocks.document_groups(docs, groups))
+            for group, part in blocks.dealt(blocks.document_groups(docs, bits))
         ]
         group, docs, at = zip(*out) if out else ((), (), ())
         return pa.table({"group": pa.array(group, pa.int64()), "docs": pa.array(docs, pa.binary()), "at": pa.array(at, pa.binary())})
@@ -185,15 +185,14 @@ def drop_repeated_passages(docs: DataFrame, size: int = 20) -> DataFrame:
     """
     spark = docs.sparkSession
     bits = blocks.bin_bits(spark)
-    groups = 1 << bits
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), "text")
     marks = (
         texts.mapInArrow(_occurrences(size, bits), "bin int, hashes binary, docs binary, at binary")
         .groupBy("bin")
-        .applyInArrow(_repeats(groups), "group long, docs binary, at binary")
+        .applyInArrow(_repeats(bits), "group long, docs binary, at binary")
     )
     return (
-        texts.withColumn("group", F.pmod("doc", F.lit(groups)))
+        texts.withColumn("group", blocks.document_group(F.col("doc"), bits))
         .groupBy("group")
         .cogroup(marks.groupBy("group"))
         .applyInArrow(_keep(size), "doc_id long, n_words long, removed array<struct<start:long,end:long>>, kept string")

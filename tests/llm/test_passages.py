@@ -1,7 +1,11 @@
 import re
 
+import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
+from skylane.llm import blocks
 from skylane.llm.passages import drop_repeated_passages
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -53,3 +57,14 @@ def test_same_as_brute_force(spark, size):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert drop_repeated_passages(docs).collect() == []
+
+
+@pytest.mark.parametrize("bits", [8, 11])
+def test_ids_in_steps_spread_over_all_groups(spark, bits):
+    for step in (1, 4096, 1 << 40):
+        ids = np.arange(-2000, 6000) * step
+        groups = blocks.document_groups(ids, bits)
+        counts = np.bincount(groups, minlength=1 << bits)
+        assert len(counts) == 1 << bits and counts.max() <= 4 * len(ids) / len(counts)
+        frame = spark.createDataFrame([(int(i),) for i in ids[::50]], "id long")
+        assert [r[0] for r in frame.select(blocks.document_group(F.col("id"), bits)).collect()] == groups[::50].tolist()

@@ -21,28 +21,27 @@ from skylane.llm.words import Texts, Words, chunks, mix, window_hashes
 UNKNOWN = "und"
 PER_LANGUAGE = 500
 SAMPLE_CHARS = 20_000
-LONGEST_PIECE = 8
-LONGEST_WORD = 32
+STRETCH = 32  # characters between two rescalings of the sums, which would run out of range in long words
 RARE = 1e-8
 CACHED_WORDS = 1_000_000
 
 
 def vocabulary(path: str) -> list[str]:
-    """Lower-case pieces of up to eight characters in a sentencepiece file; word starts are marked by U+2581."""
+    """Lower-case pieces in a sentencepiece file; word starts are marked by U+2581."""
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=path)
-    pieces = {model.id_to_piece(k).lower() for k in range(model.get_piece_size()) if not (model.is_control(k) or model.is_byte(k) or model.is_unknown(k))}
-    return sorted(p for p in pieces if len(p) <= LONGEST_PIECE)
+    return sorted({model.id_to_piece(k).lower() for k in range(model.get_piece_size()) if not (model.is_control(k) or model.is_byte(k) or model.is_unknown(k))})
 
 
 class Segmenter:
-    """Pieces that occur in words, and sums over all segmentations. Words beyond 32 characters are scored in parts."""
+    """Pieces that occur in words, and sums over all segmentations."""
 
     def __init__(self, pieces: list[str]):
         self.size = len(pieces)
+        self.longest = max(map(len, pieces), default=1)
         self.found = []
-        for length in range(1, LONGEST_PIECE + 1):
+        for length in range(1, self.longest + 1):
             own = [k for k, p in enumerate(pieces) if len(p) == length]
             codes = self._codes("".join(pieces[k] for k in own))
             hashes = window_hashes(codes, length)[::length] if own else np.zeros(0, np.uint64)
@@ -53,13 +52,16 @@ class Segmenter:
     def _codes(text: str) -> np.ndarray:
         return mix(np.frombuffer(text.encode("utf-32-le", "replace"), dtype="<u4").astype(np.uint64) + np.uint64(1))
 
-    def read(self, words: list[str]) -> None:
-        """Look up every piece of every word; a piece that is not there has the number ``size``, a lone character ``size + 1``."""
+    def read(self, words: list[str], cut: int | None = None) -> None:
+        """Look up every piece of every word; a piece that is not there has the number ``size``, a lone character ``size + 1``.
+
+        With ``cut``, words are taken apart after every ``cut`` characters.
+        """
         parts, owner = [], []
         for k, word in enumerate(words):
             word = "▁" + word.lower()
-            for at in range(0, len(word), LONGEST_WORD):
-                parts.append(word[at : at + LONGEST_WORD])
+            for at in range(0, len(word), cut or len(word)):
+                parts.append(word[at : at + (cut or len(word))])
                 owner.append(k)
         self.owner = np.array(owner, dtype=np.int64)
         length = np.fromiter(map(len, parts), np.int64, len(parts))
@@ -67,7 +69,7 @@ class Segmenter:
         self.owner, self.length = self.owner[order], length[order]
         codes = self._codes("".join(parts[k] for k in order))
         self.start = np.cumsum(self.length) - self.length
-        self.pieces = np.full((LONGEST_PIECE, len(codes)), self.size, dtype=np.int64)
+        self.pieces = np.full((self.longest, len(codes)), self.size, dtype=np.int32)
         room = np.repeat(self.start + self.length, self.length) - np.arange(len(codes))
         for k, (hashes, ids) in enumerate(self.found):
             seen = window_hashes(codes, k + 1)
@@ -77,43 +79,63 @@ class Segmenter:
                 self.pieces[k, : len(seen)] = np.where(good, ids[at], self.size)
         self.pieces[0][self.pieces[0] == self.size] = self.size + 1
 
-    def forward(self, table: np.ndarray) -> np.ndarray:
-        """Sum over segmentations of what stands before each character (row: part start + characters + part number)."""
+    def forward(self, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sum over segmentations of what stands before each character (row: part start + characters + part number).
+
+        In parts longer than ``STRETCH`` the latest sums are divided by their last one after every stretch; the
+        second result is the logarithm of all divisors of a part, by language.
+        """
         base = self.start + np.arange(len(self.start))
         out = np.zeros((len(self.pieces[0]) + len(base), table.shape[1]))
         out[base] = 1
+        scale = np.zeros((len(base), table.shape[1]))
         for end in range(1, int(self.length.max(initial=0)) + 1):
             live = int(np.searchsorted(-self.length, -end, side="right"))
-            for k in range(min(end, LONGEST_PIECE)):
-                begin = end - k - 1
-                out[base[:live] + end] += out[base[:live] + begin] * table[self.pieces[k, self.start[:live] + begin]]
-        return out
+            begins = end - 1 - np.arange(min(end, self.longest))[:, None]
+            ids = self.pieces[end - 1 - begins, self.start[:live] + begins]
+            for begin, own in zip(begins[:, 0], ids) if live > self.longest else ():
+                hit = np.flatnonzero(own != self.size)
+                out[base[hit] + end] += out[base[hit] + begin] * table[own[hit]]
+            if live <= self.longest:  # few long parts: all lengths of pieces at once
+                out[base[:live] + end] = (out[base[:live] + begins] * table[ids]).sum(0)
+            if end % STRETCH == 0:
+                longer = int(np.searchsorted(-self.length, -end))
+                last = out[base[:longer] + end]
+                scale[:longer] += np.log(last)
+                out[base[:longer] + end - np.arange(min(end, self.longest))[:, None]] /= last
+        return out, scale
 
     def expected(self, table: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Expected uses of each piece (rows) by language, for words with the given weights by language."""
+        """Expected uses of each piece (rows) by language, for words with the given weights by language.
+
+        The words must have been read with a ``cut`` of at most ``STRETCH``, or be no longer than that.
+        """
         base = self.start + np.arange(len(self.start))
-        ahead = self.forward(table)
+        ahead, _ = self.forward(table)
         behind = np.zeros_like(ahead)
         behind[base + self.length] = 1
         share = weights[self.owner] / ahead[base + self.length]
         counts = np.zeros_like(table)
         for begin in range(int(self.length.max(initial=0)) - 1, -1, -1):
-            live = int(np.searchsorted(-self.length, -begin))
-            for k in range(LONGEST_PIECE):
-                inside = live if k == 0 else int(np.searchsorted(-self.length, -(begin + k), side="left"))
+            for k in range(self.longest):
+                inside = int(np.searchsorted(-self.length, -(begin + k)))
                 ids = self.pieces[k, self.start[:inside] + begin]
-                use = table[ids] * behind[base[:inside] + begin + k + 1]
-                behind[base[:inside] + begin] += use
-                use = use * ahead[base[:inside] + begin] * share[:inside]
+                hit = np.flatnonzero(ids != self.size)
+                if not len(hit):
+                    continue
+                ids, at = ids[hit], base[hit] + begin
+                use = table[ids] * behind[at + k + 1]
+                behind[at] += use
+                use = use * ahead[at] * share[hit]
                 for c in range(table.shape[1]):
                     counts[:, c] += np.bincount(ids, use[:, c], len(table))
         return counts
 
     def scores(self, table: np.ndarray, words: int) -> np.ndarray:
         """Log probability of each word in each language."""
-        ends = self.forward(table)[self.start + np.arange(len(self.start)) + self.length]
+        ends, scale = self.forward(table)
         out = np.zeros((words, table.shape[1]))
-        np.add.at(out, self.owner, np.log(ends))
+        np.add.at(out, self.owner, np.log(ends[self.start + np.arange(len(self.start)) + self.length]) + scale)
         return out
 
 
@@ -175,7 +197,8 @@ def learn(docs: DataFrame, vocabulary_file: str, per_language: int = PER_LANGUAG
     """Learn piece probabilities from ``text`` and ``lang`` of at most ``per_language`` documents of each language.
 
     The sample is the same on every run; of each sampled text the first 20,000
-    characters count. Rows without a text or language are left out.
+    characters count, and words longer than 32 characters are learned in parts. Rows without a text or
+    language are left out.
     """
     pieces = vocabulary(vocabulary_file)
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").alias("id"), "lang", "text")
@@ -203,7 +226,7 @@ def learn(docs: DataFrame, vocabulary_file: str, per_language: int = PER_LANGUAG
     for _ in range(rounds):
         uses = np.zeros_like(table)
         for k in range(0, len(words), 50_000):
-            segmenter.read(words[k : k + 50_000])
+            segmenter.read(words[k : k + 50_000], STRETCH)
             uses += segmenter.expected(table, np.array([counts[w] for w in words[k : k + 50_000]]))
         table = uses + 0.05
         table[-2:] = 0

@@ -1,4 +1,6 @@
+import math
 import os
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -36,6 +38,28 @@ def test_sum_over_segmentations():
     assert uses.T @ lengths == pytest.approx([sum(len(w) + 1 for w in words)] * 2)
 
 
+def test_long_words_are_summed_as_a_whole():
+    """Against a plain sum with exact fractions."""
+    pieces = [*PIECES, "abababababab", "b" * 16]
+    table = np.zeros((len(pieces) + 2, 2))
+    table[: len(pieces)] = np.random.default_rng(4).random((len(pieces), 2)) / 50
+    table[-1] = language.RARE
+    words = ["ab" * 50, "b" * 100, "日" * 70 + "ab" * 60, "b" * 31, "b" * 32, *["ab" * 40 + "a" * k for k in range(30)]]
+    segmenter = language.Segmenter(pieces)
+    segmenter.read(words)
+    scores = segmenter.scores(table, len(words))
+    for c in range(2):
+        chance = {p: Fraction(float(x)) for p, x in zip(pieces, table[:, c])}
+        for k, word in enumerate(words):
+            sums = [Fraction(1)]
+            for end in range(1, len(word) + 2):
+                heads = ((begin, ("▁" + word)[begin:end]) for begin in range(max(0, end - 16), end))
+                sums.append(sum(sums[b] * chance.get(h, Fraction(language.RARE) if len(h) == 1 else 0) for b, h in heads))
+            total = sums[-1]
+            log = math.log(total.numerator) - math.log(total.denominator)
+            assert scores[k, c] == pytest.approx(log, rel=1e-9)
+
+
 def test_held_out_accuracy(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     model = language.learn(docs.where("doc_id % 2 = 0"), FILE, per_language=100)

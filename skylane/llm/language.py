@@ -72,7 +72,8 @@ class Segmenter:
         self.pieces = np.full((self.longest, len(codes)), self.size, dtype=np.int32)
         room = np.repeat(self.start + self.length, self.length) - np.arange(len(codes))
         for k, (hashes, ids) in enumerate(self.found):
-            seen = window_hashes(codes, k + 1)
+            long_enough = int(self.length[self.length > k].sum())  # the longest parts come first
+            seen = window_hashes(codes[:long_enough], k + 1)
             if len(seen) and len(hashes):
                 at = np.minimum(np.searchsorted(hashes, seen), len(hashes) - 1)
                 good = (hashes[at] == seen) & (room[: len(seen)] > k)

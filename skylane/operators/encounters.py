@@ -34,6 +34,8 @@ def _neighbours(rows: DataFrame, axes: dict[str, tuple[Column, float]]) -> tuple
     """``rows`` twice, as ``a`` and ``b``, and the condition under which two of them within reach share a cell.
 
     ``axes`` gives a place and a reach on each axis. Of two rows within reach on all axes, ``a`` meets ``b`` exactly once.
+    Spark takes the size of ``rows`` for that of their copies, so it is told to shuffle both sides: a broadcast of
+    the copies would have to fit into the driver.
     """
     own = rows.withColumns({name: F.floor(at / (CELL_REACHES * r)) for name, (at, r) in axes.items()})
     near = rows
@@ -41,7 +43,7 @@ def _neighbours(rows: DataFrame, axes: dict[str, tuple[Column, float]]) -> tuple
         width = CELL_REACHES * r
         near = near.withColumn(name, F.explode(F.sequence(F.floor((at - r) / width), F.floor((at + r) / width))))
     same_cell = reduce(and_, (F.col(f"a.{name}") == F.col(f"b.{name}") for name in axes))
-    return own.alias("a"), near.alias("b"), same_cell & (F.col("a.icao24") < F.col("b.icao24"))
+    return own.alias("a"), near.alias("b").hint("merge"), same_cell & (F.col("a.icao24") < F.col("b.icao24"))
 
 
 def _apart() -> Column:
@@ -109,7 +111,8 @@ def forecast_conflicts(
         .select("icao24", "_at", lon.alias("longitude"), lat.alias("latitude"), (F.col("geo_altitude") + climb * flown).alias("geo_altitude"))
     )
     reach = max_distance_m + 1  # a metre for rounding
-    a, b, meets = _neighbours(ahead, {name: (at, reach) for name, at in _space().items()})
+    axes = {name: (at, reach) for name, at in _space().items()} | {"ch": (F.col("geo_altitude"), max_altitude_m)}
+    a, b, meets = _neighbours(ahead, axes)
     meets &= (F.col("a._at") == F.col("b._at")) & (F.abs(F.col("a.geo_altitude") - F.col("b.geo_altitude")) < max_altitude_m)
     return (
         a.join(b, meets)

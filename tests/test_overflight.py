@@ -119,6 +119,15 @@ def test_conflicts_equal_a_comparison_at_every_second(spark):
         assert found[key] == (first, pytest.approx(far, rel=1e-6, abs=0.01))
 
 
+def test_places_ahead_are_never_sent_to_every_task(spark):
+    rows = [report(f"a{k}", 300, -100.0, 40.0 + k / 100, geo_altitude=9000.0, velocity=200.0, true_track=1.0) for k in range(3)]
+    live = forecast.live_aircraft(states(spark, rows), as_is)
+    conflicts = encounters.forecast_conflicts(live)
+    plan = conflicts._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+    assert conflicts.count() == 3
+
+
 def moved(lon, lat, bearing, way):
     """Where a great circle leads, by turning the start's unit vector towards the direction of flight."""
     import numpy as np

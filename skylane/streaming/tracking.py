@@ -62,8 +62,8 @@ def label_stream(
     return query, store
 
 
-def current_labels(labelled: DataFrame) -> DataFrame:
-    """Labels of the latest write of each report: greatest offset, then partition.
+def current_labels(labelled: DataFrame, columns: tuple[str, ...] = (*STATE_COLUMNS, "NAME")) -> DataFrame:
+    """``columns`` and label of the latest write of each report: greatest offset, then partition.
 
     Earlier writes of a report, which may have sat elsewhere, lose all their
     labels; exact copies of the winning write collapse to one row per label.
@@ -78,7 +78,7 @@ def current_labels(labelled: DataFrame) -> DataFrame:
     return (
         winners.withColumn("_n", F.row_number().over(one))
         .filter(F.col("_n") == 1)
-        .select(*STATE_COLUMNS, "NAME", "IDENT")
+        .select(*columns, "IDENT")
     )
 
 
@@ -167,7 +167,11 @@ TRANSITION_STORE_SCHEMA = T.StructType(
         T.StructField("chunk", T.LongType()),
     ]
 )
-TRACKED_LABELS_SCHEMA = T.StructType(LABELLED_SCHEMA.fields + [T.StructField("lc_chunk", T.LongType())])
+TRACKED_COLUMNS = ("icao24", "callsign", "time_position", "last_contact")  # all that transitions need of a report
+TRACKED_LABELS_SCHEMA = T.StructType(
+    [LABELLED_SCHEMA[name] for name in (*TRACKED_COLUMNS, "IDENT", "msg_partition", "msg_offset")]
+    + [T.StructField("lc_chunk", T.LongType())]
+)
 MEMBERS_SCHEMA = T.StructType(
     [
         T.StructField("icao24", T.StringType()),
@@ -285,7 +289,7 @@ class TransitionTracker:
             .join(reports.select("icao24", "last_contact"), ["icao24", "last_contact"], "left_semi")
         )
         rows = (
-            current_labels(writes)
+            current_labels(writes, TRACKED_COLUMNS)
             .filter(F.col("time_position").isNotNull())
             .withColumn("chunk", self._chunk_of())
             .join(touched, ["icao24", "chunk"], "left_semi")
@@ -381,7 +385,8 @@ def transition_stream(
     running entrance and exit counts) up to date."""
     spark = landed.sparkSession
     tracker = TransitionTracker(spark, out_dir, chunk_seconds, with_counts=with_counts)
-    labelled = enrich(landed, index, keep=STATE_COLUMNS + ["msg_partition", "msg_offset"])
+    kept = [*TRACKED_COLUMNS, "msg_partition", "msg_offset"]
+    labelled = enrich(landed, index, keep=[*kept, "longitude", "latitude"]).select(*kept, "IDENT")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.persist()

@@ -165,3 +165,14 @@ def test_a_busy_hour_is_written_by_several_tasks(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(sizes) > 1 and max(r["count"] for r in sizes) < 1000
+
+
+def test_the_tracker_keeps_only_what_transitions_need(spark, tmp_path):
+    rows = spark.sql(
+        "SELECT 'a' AS icao24, 'A1' AS callsign, 60 * id AS time_position, 60 * id AS last_contact, -100.0D AS longitude, 40.0D AS latitude,"
+        " '7000' AS squawk, if(id < 2, 'EAST', 'WEST') AS IDENT, 0 AS msg_partition, id AS msg_offset FROM range(4)"
+    )
+    tracker = tracking.TransitionTracker(spark, str(tmp_path))
+    tracker.ingest(rows, 0)
+    assert not {"longitude", "latitude", "squawk", "NAME"} & set(tracker.labels.read().columns)
+    assert [(r.time_position, r.IDENT_prev, r.IDENT_new) for r in tracker.transitions().collect()] == [(120, "EAST", "WEST")]

@@ -10,7 +10,9 @@ their text, and it stays unless enough other documents hold it. They are told by
 of their n-grams, so that texts need not move for it.
 
 Lines, templates and what is to be removed are tables, joined by hashes, so their
-number is not bounded by the memory of one process.
+number is not bounded by the memory of one process. Most lines share their leaf with too
+few others to recur, so only hashes of them are kept; words are read in a second pass,
+from the lines of leaves that a bitmap of fixed size lets through.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -33,6 +36,7 @@ LEADING = 3
 ALIKE = 0.7
 LEAST = 5
 SKETCH = 64  # n-grams of a text that tell near duplicates
+SLOT_BITS = 24  # leaves share this many bits of a 2 MB bitmap
 VARIABLE = 1
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -52,41 +56,90 @@ class ParsedLines:
     line: np.ndarray
 
     @classmethod
-    def of(cls, column: pa.Array) -> "ParsedLines":
+    def of(cls, column: pa.Array, often: np.ndarray | None = None) -> "ParsedLines":
+        """Lines of a column of texts; with ``often`` (a bitmap of leaves), only those whose leaf it lets through."""
         texts = Texts.of(column)
         words, runs = Words.of(texts), Words.of(texts, lines=True)
         first = np.searchsorted(words.start, runs.start)
         count = np.searchsorted(words.start, runs.end) - first
-        full = count > 0
-        first, count = first[full], count[full]
         data = texts.data[: texts.size]
         digits = np.concatenate([[0], np.cumsum((data >= 48) & (data <= 57), dtype=np.int32)])
-        tokens = np.where(digits[words.end] > digits[words.start], np.uint64(VARIABLE), words.hashes())
+
+        def masked(at: np.ndarray) -> np.ndarray:
+            start, end = words.start[at], words.end[at]
+            return np.where(digits[end] > digits[start], np.uint64(VARIABLE), texts.hashes(start, end))
+
         leaf = count.astype(np.uint64) * _STEP
         for k in range(LEADING):
-            leaf = mix(leaf ^ np.where(count > k, tokens[np.minimum(first + k, len(tokens) - 1)] if len(tokens) else np.uint64(0), np.uint64(0)))
-        place = np.arange(len(tokens)) - np.repeat(first, count)
-        line = np.add.reduceat(mix(tokens + place.astype(np.uint64) * _STEP), first) if len(first) else np.zeros(0, np.uint64)
-        return cls(texts, runs.text[full], runs.start[full], runs.end[full], first, count, tokens, leaf, mix(line + count.astype(np.uint64)))
+            leading = np.zeros(len(leaf), dtype=np.uint64)
+            leading[count > k] = masked(first[count > k] + k)
+            leaf = mix(leaf ^ leading)
+        kept = count > 0
+        if often is not None:
+            slot = leaf >> np.uint64(64 - SLOT_BITS)
+            kept &= (often[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
+        first, count, leaf = first[kept], count[kept], leaf[kept]
+        own = np.cumsum(count) - count
+        place = np.arange(int(count.sum())) - np.repeat(own, count)
+        tokens = masked(place + np.repeat(first, count))
+        line = np.add.reduceat(mix(tokens + place.astype(np.uint64) * _STEP), own) if len(own) else np.zeros(0, np.uint64)
+        return cls(texts, runs.text[kept], runs.start[kept], runs.end[kept], own, count, tokens, leaf, mix(line + count.astype(np.uint64)))
+
+    def once(self) -> np.ndarray:
+        """Indices of the lines without repeats inside a text."""
+        order = np.lexsort((self.line, self.text))
+        text, line = self.text[order], self.line[order]
+        return order[(np.diff(text, prepend=-1) != 0) | (np.diff(line, prepend=line[:1]) != 0)]
+
+    def without(self, gone: np.ndarray) -> pa.Array:
+        """The texts without the lines in ``gone`` and the newline after each."""
+        at, size = self.texts.at, self.texts.size
+        edges = np.zeros(size + 1, dtype=np.int8)
+        edges[self.start[gone]] = 1
+        edges[np.minimum(self.end[gone] + 1, at[self.text[gone] + 1])] -= 1
+        keep = np.cumsum(edges[:size], dtype=np.int8) == 0
+        offsets = np.concatenate([[0], np.cumsum(keep)])[at]
+        data = self.texts.data[:size][keep]
+        return pa.Array.from_buffers(pa.large_string(), len(at) - 1, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)])
+
+
+def _pairs(text: np.ndarray, line: np.ndarray) -> np.ndarray:
+    """One hash for a line in a text."""
+    return mix(mix(text.astype(np.uint64)) ^ line)
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per text and different line, with the line's words."""
+    """One row per text and different line."""
     for chunk in chunks(batches):
         lines = ParsedLines.of(chunk.column("text"))
-        if not len(lines.line):
-            continue
-        order = np.lexsort((lines.line, lines.text))
-        text, line = lines.text[order], lines.line[order]
-        at = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(line, prepend=line[:1]) != 0))
-        some, text, line = order[at], text[at], line[at]
-        count = lines.count[some]
-        ends = np.cumsum(count)
-        tokens = lines.tokens[np.arange(ends[-1]) + np.repeat(lines.first[some] - ends + count, count)].astype("<u4")
-        offsets = np.concatenate([[0], 4 * ends]).astype(np.int32)
-        columns = [chunk.column("mark").to_numpy()[text], lines.leaf[some].view(np.int64), line.view(np.int64)]
-        packed = pa.Array.from_buffers(pa.binary(), len(some), [None, pa.py_buffer(offsets), pa.py_buffer(tokens)])
-        yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns), packed], ["mark", "leaf", "line", "tokens"])
+        some = lines.once()
+        columns = [chunk.column("mark").to_numpy()[lines.text[some]], lines.leaf[some].view(np.int64), lines.line[some].view(np.int64)]
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["mark", "leaf", "line"])
+
+
+def _bitmap(leaves: DataFrame) -> np.ndarray:
+    """Bits of the slots that ``leaves`` fall into: 2 MB, however many leaves there are."""
+    slot = F.shiftrightunsigned("leaf", 64 - SLOT_BITS).alias("slot")
+    bits = leaves.select(slot).groupBy(F.expr("slot div 64").alias("at")).agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))").alias("bits")).toArrow()
+    out = np.zeros(1 << SLOT_BITS - 6, dtype=np.int64)
+    out[bits.column("at").to_numpy()] = bits.column("bits").to_numpy()
+    return out.view(np.uint64)
+
+
+def _worded(often: np.ndarray):
+    """Different lines of the leaves in ``often``: the line's words and how many texts of a chunk hold it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            lines = ParsedLines.of(chunk.column("text"), often)
+            some = lines.once()
+            _, at, texts = np.unique(lines.line[some], return_index=True, return_counts=True)
+            some = some[at]
+            tokens = [lines.tokens[a : a + n].astype("<u4").tobytes() for a, n in zip(lines.first[some], lines.count[some])]
+            columns = [lines.leaf[some].view(np.int64), lines.line[some].view(np.int64), texts]
+            yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns), pa.array(tokens, pa.binary())], ["leaf", "line", "texts", "tokens"])
+
+    return run
 
 
 def templates_of(tokens: np.ndarray) -> np.ndarray:
@@ -124,11 +177,12 @@ def recurring_templates(docs: DataFrame, least: int = LEAST) -> DataFrame:
     """
     bits = blocks.bin_bits(docs.sparkSession)
     texts = docs.select(F.xxhash64("text").alias("mark"), "text")
-    lines = saved(texts.mapInArrow(_lines, "mark long, leaf long, line long, tokens binary"), "lines")
-    often = lines.groupBy("leaf").agg(F.count("*").alias("texts")).where(F.col("texts") >= least).select("leaf")
-    different = lines.join(often, "leaf", "left_semi").groupBy("leaf", "line").agg(F.count("*").alias("texts"), F.min("tokens").alias("tokens"))
+    lines = saved(texts.mapInArrow(_lines, "mark long, leaf long, line long"), "lines")
+    often = _bitmap(lines.groupBy("leaf").agg(F.count("*").alias("texts")).where(F.col("texts") >= least))
+    worded = docs.select("text").mapInArrow(_worded(often), "leaf long, line long, texts long, tokens binary")
+    different = worded.groupBy("leaf", "line").agg(F.sum("texts").alias("texts"), F.min("tokens").alias("tokens"))
     templates = different.groupBy(F.pmod(F.xxhash64("leaf"), F.lit(1 << bits)).alias("bin")).applyInArrow(_templates, "line long, template long")
-    held = saved(lines.drop("leaf", "tokens").join(templates, "line").distinct(), "template-lines")
+    held = saved(lines.drop("leaf").join(templates, "line").distinct(), "template-lines")
 
     def recurring(found: DataFrame, document: str) -> DataFrame:
         return found.select("template", document).distinct().groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") >= least).select("template")
@@ -149,25 +203,19 @@ def drop_lines(docs: DataFrame, templates: DataFrame, count: str | None = None)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             found, chunk = chunk.column(chunk.num_columns - 1), chunk.select(chunk.schema.names[:-1])
-            lines = ParsedLines.of(chunk.column("text"))
-            gone = np.zeros(len(lines.line), dtype=bool)
-            cuts = np.searchsorted(lines.text, np.arange(chunk.num_rows + 1))
-            for k in np.flatnonzero(found.is_valid().to_numpy(zero_copy_only=False)):
-                own = slice(cuts[k], cuts[k + 1])
-                gone[own] = np.isin(lines.line[own].view(np.int64), found[int(k)].values.to_numpy())
-            dropped = np.bincount(lines.text[gone], minlength=chunk.num_rows)
-            dropped[dropped == np.bincount(lines.text, minlength=chunk.num_rows)] = 0
-            texts = chunk.column("text")
-            if dropped.any():
-                texts = texts.to_pylist()
-                data, at = lines.texts.data, lines.texts.at
-                for k in np.flatnonzero(dropped):
-                    own = slice(cuts[k], cuts[k + 1])
-                    keep = np.ones(int(at[k + 1] - at[k]) + 1, dtype=bool)
-                    for a, b in zip(lines.start[own][gone[own]] - at[k], lines.end[own][gone[own]] - at[k]):
-                        keep[a : b + 1] = False  # with the newline after it
-                    texts[k] = data[at[k] : at[k + 1]][keep[:-1]].tobytes().decode()
-                texts = pa.array(texts, pa.string())
+            texts, dropped = chunk.column("text"), np.zeros(chunk.num_rows, dtype=np.int64)
+            some = np.flatnonzero(found.is_valid().to_numpy(zero_copy_only=False))
+            if len(some):
+                lines, found = ParsedLines.of(texts.take(pa.array(some))), found.take(pa.array(some))
+                owner = np.repeat(np.arange(len(some)), pa.compute.list_value_length(found).to_numpy())
+                gone = np.isin(_pairs(lines.text, lines.line), _pairs(owner, found.flatten().to_numpy().view(np.uint64)))
+                number = np.bincount(lines.text[gone], minlength=len(some))
+                number[number == np.bincount(lines.text, minlength=len(some))] = 0
+                dropped[some] = number
+                shorter = lines.without(gone).cast(texts.type)
+                source = np.arange(chunk.num_rows)
+                source[some[number > 0]] = chunk.num_rows + np.flatnonzero(number)
+                texts = pa.concat_arrays([texts, shorter]).take(pa.array(source))
             columns = [texts if name == "text" else chunk.column(name) for name in chunk.schema.names]
             names = list(chunk.schema.names)
             if count:

@@ -36,8 +36,8 @@ PART = 2000
 HASH_BYTES = 5  # beside the bits that name the bin: at least 48 bits
 
 
-def shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """(text, hash) of each distinct n-gram of each text, by text and hash. A text with fewer words is one n-gram."""
+def _all_grams(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """(text, hash) of each n-gram of each text, repeats included. A text with fewer words is one n-gram."""
     texts = Texts.of(column)
     words = Words.of(texts)
     hashes = words.hashes(lowered(texts.data))
@@ -51,6 +51,12 @@ def shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
             there = words.counts[short] > k
             whole[there] = mix(whole[there] * np.uint64(3) + hashes[words.first[short[there]] + k] + np.uint64(k + 1))
         text, grams = np.concatenate([text, short]), np.concatenate([grams, whole])
+    return text, grams
+
+
+def shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """(text, hash) of each distinct n-gram of each text, by text and hash."""
+    text, grams = _all_grams(column, size)
     order = np.lexsort((grams, text))
     text, grams = text[order], grams[order]
     fresh = np.ones(len(grams), dtype=bool)
@@ -73,11 +79,29 @@ _KINDS = [pa.int64(), *[pa.binary()] * 4]
 NO_ID = -(1 << 63)
 
 
-def _sketched(text: np.ndarray, grams: np.ndarray, sketch: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``sketch`` n-grams of each text: those that come first in an order that is the same for all texts."""
-    order = np.lexsort((mix(grams), text))
-    place = np.arange(len(text)) - np.searchsorted(text, text)
-    kept = np.sort(order[place < sketch])
+def sketched(column: pa.Array, size: int, sketch: int) -> tuple[np.ndarray, np.ndarray]:
+    """At most ``sketch`` of the ``shingles`` of each text: those that come first in an order that is the same for all texts.
+
+    Only the first part of that order is sorted, about twice what is needed. Texts that
+    repeat themselves so much that it holds too few n-grams are sorted whole.
+    """
+    text, grams = _all_grams(column, size)
+    rank, total = mix(grams), np.bincount(text, minlength=len(column))
+
+    def first(some: np.ndarray) -> np.ndarray:
+        some = some[np.lexsort((rank[some], text[some]))]
+        fresh = np.ones(len(some), dtype=bool)
+        fresh[1:] = (rank[some[1:]] != rank[some[:-1]]) | (text[some[1:]] != text[some[:-1]])
+        some = some[fresh]
+        return some[np.arange(len(some)) - np.searchsorted(text[some], text[some]) < sketch]
+
+    whole = total <= 2 * sketch
+    reach = np.where(whole, 2.0**63, 2.0**64 * sketch / np.maximum(total / 2, sketch)).astype(np.uint64)
+    kept = first(np.flatnonzero(whole[text] | (rank < reach[text])))
+    few = ~whole & (np.bincount(text[kept], minlength=len(column)) < sketch)
+    if few.any():
+        kept = np.concatenate([kept[~few[text[kept]]], first(np.flatnonzero(few[text]))])
+        kept = kept[np.argsort(text[kept], kind="stable")]
     return text[kept], grams[kept]
 
 
@@ -87,9 +111,7 @@ def _deal(size: int, bits: int, sketch: int | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             ids = chunk.column("row").to_numpy()
-            text, grams = shingles(chunk.column("text"), size)
-            if sketch:
-                text, grams = _sketched(text, grams, sketch)
+            text, grams = sketched(chunk.column("text"), size, sketch) if sketch else shingles(chunk.column("text"), size)
             count = np.bincount(text, minlength=len(ids))
             total = np.concatenate([[np.uint64(0)], np.cumsum(mix(grams), dtype=np.uint64)])
             at = np.concatenate([[0], np.cumsum(count)])

@@ -1,7 +1,12 @@
 import random
 from collections import Counter
+from pathlib import Path
 
-from skylane.llm.lines import LEAST, drop_lines, recurring_templates
+import numpy as np
+import pyarrow as pa
+
+from skylane.llm.lines import LEAST, ParsedLines, drop_lines, recurring_templates
+from skylane.session import work_root
 
 
 def sentence(pick, words=9):
@@ -60,3 +65,21 @@ def test_lines_of_random_documents_equal_a_plain_count(spark):
     frame = spark.createDataFrame([(k, "\n".join(doc)) for k, doc in docs.items()], "doc_id long, text string").repartition(4)
     assert {r.doc_id: r.text for r in drop_lines(frame, recurring_templates(frame)).collect()} == expected
     assert 5 < sum(n >= LEAST for n in held.values()) < 60
+
+
+def test_lines_that_can_not_recur_leave_only_hashes(spark):
+    pick = random.Random(12)
+    rows = [(k, "\n".join(sentence(pick, 40) for _ in range(20))) for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    folder = Path(work_root(spark).removeprefix("file:"), "skylane")
+    size = lambda: sum(p.stat().st_size for p in folder.rglob("*.parquet"))
+    before = size()
+    assert recurring_templates(docs).collect() == []
+    assert 0 < size() - before < sum(len(text) for _, text in rows) / 5
+
+
+def test_cut_texts_keep_every_other_byte():
+    texts = pa.array([None, "é\n\n a b \nc", "", "c", "a b\nc\n", "c\na b"])
+    lines = ParsedLines.of(texts)
+    gone = np.isin(lines.line, lines.line[lines.text == 3])
+    assert lines.without(gone).to_pylist() == ["", "é\n\n a b \n", "", "", "a b\n", "a b"]

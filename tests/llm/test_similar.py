@@ -1,10 +1,13 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from skylane.llm.graph import components
-from skylane.llm.similar import keep_one, near_duplicates
+from skylane.llm.similar import keep_one, near_duplicates, shingles, sketched
+from skylane.llm.words import mix
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -82,3 +85,15 @@ def test_components_of_a_chain(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(docs).collect() == [] and keep_one(docs).collect() == []
+
+
+@pytest.mark.parametrize("sketch", [1, 8, 64])
+def test_sketch_holds_the_first_ngrams_of_each_text(sketch):
+    rng = random.Random(5)
+    text = lambda n, words: " ".join(str(rng.randrange(words)) for _ in range(n))
+    texts = pa.array([None, "", "a", text(9, 99), text(2000, 999), "x y z " * 500 + text(40, 99), text(130, 99), text(2000, 2)])
+    owner, grams = shingles(texts, 5)
+    expected = {k: set(sorted(grams[owner == k], key=lambda g: int(mix(np.array([g]))[0]))[:sketch]) for k in range(len(texts))}
+    found, firsts = sketched(texts, 5, sketch)
+    assert found.tolist() == sorted(found) and len(found) == sum(map(len, expected.values()))
+    assert {k: set(firsts[found == k]) for k in range(len(texts))} == expected

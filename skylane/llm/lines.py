@@ -13,6 +13,9 @@ Lines, templates and what is to be removed are tables, joined by hashes, so thei
 number is not bounded by the memory of one process. Most lines share their leaf with too
 few others to recur, so only hashes of them are kept; words are read in a second pass,
 from the lines of leaves that a bitmap of fixed size lets through.
+
+Whether a line goes depends on the line alone, and boilerplate has few different lines. So these
+are sent to the texts, which stay where they are; only lines beyond a fixed number are joined.
 """
 
 from __future__ import annotations
@@ -36,7 +39,8 @@ LEADING = 3
 ALIKE = 0.7
 LEAST = 5
 SKETCH = 64  # n-grams of a text that tell near duplicates
-SLOT_BITS = 24  # leaves share this many bits of a 2 MB bitmap
+SLOT_BITS = 24  # hashes share this many bits of a 2 MB bitmap
+SENT = 1 << 22  # different lines of boilerplate that are sent to all tasks, 8 bytes each
 VARIABLE = 1
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -76,8 +80,7 @@ class ParsedLines:
             leaf = mix(leaf ^ leading)
         kept = count > 0
         if often is not None:
-            slot = leaf >> np.uint64(64 - SLOT_BITS)
-            kept &= (often[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
+            kept &= _passes(often, leaf)
         first, count, leaf = first[kept], count[kept], leaf[kept]
         own = np.cumsum(count) - count
         place = np.arange(int(count.sum())) - np.repeat(own, count)
@@ -117,15 +120,21 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["mark", "leaf", "line"])
 
 
-def _bitmap(leaves: DataFrame) -> np.ndarray:
-    """Bits of the slots that ``leaves`` fall into: 2 MB, however many leaves there are."""
-    slot = F.shiftrightunsigned("leaf", 64 - SLOT_BITS).alias("slot")
-    bits = leaves.select(slot).groupBy(F.expr("slot div 64").alias("at")).agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))").alias("bits")).toArrow()
+def _bitmap(hashes: DataFrame, column: str) -> np.ndarray:
+    """Bits of the slots that the hashes in ``column`` fall into: 2 MB, however many there are."""
+    slot = F.shiftrightunsigned(column, 64 - SLOT_BITS).alias("slot")
+    bits = hashes.select(slot).groupBy(F.expr("slot div 64").alias("at")).agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))").alias("bits")).toArrow()
     out = np.zeros(1 << SLOT_BITS - 6, dtype=np.int64)
     out[bits.column("at").to_numpy()] = bits.column("bits").to_numpy()
     return out.view(np.uint64)
 
 
+def _passes(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash falls into a slot of ``bitmap``."""
+    slot = hashes >> np.uint64(64 - SLOT_BITS)
+    return (bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
 def _worded(often: np.ndarray):
     """Different lines of the leaves in ``often``: the line's words and how many texts of a chunk hold it."""
 
@@ -178,7 +187,7 @@ def recurring_templates(docs: DataFrame, least: int = LEAST) -> DataFrame:
     bits = blocks.bin_bits(docs.sparkSession)
     texts = docs.select(F.xxhash64("text").alias("mark"), "text")
     lines = saved(texts.mapInArrow(_lines, "mark long, leaf long, line long"), "lines")
-    often = _bitmap(lines.groupBy("leaf").agg(F.count("*").alias("texts")).where(F.col("texts") >= least))
+    often = _bitmap(lines.groupBy("leaf").agg(F.count("*").alias("texts")).where(F.col("texts") >= least), "leaf")
     worded = docs.select("text").mapInArrow(_worded(often), "leaf long, line long, texts long, tokens binary")
     different = worded.groupBy("leaf", "line").agg(F.sum("texts").alias("texts"), F.min("tokens").alias("tokens"))
     templates = different.groupBy(F.pmod(F.xxhash64("leaf"), F.lit(1 << bits)).alias("bin")).applyInArrow(_templates, "line long, template long")
@@ -190,25 +199,49 @@ def recurring_templates(docs: DataFrame, least: int = LEAST) -> DataFrame:
     again = saved(held.join(recurring(held, "mark"), "template", "left_semi"), "recurring-lines")
     classes = near_duplicates(texts.select(F.col("mark").alias("doc_id"), "text"), sketch=SKETCH)
     classes = classes.select(F.col("doc_id").alias("mark"), "class").distinct()
-    return again.join(recurring(again.join(classes, "mark"), "class"), "template", "left_semi").select("mark", "line", "template")
+    boilerplate = again.join(recurring(again.join(classes, "mark"), "class"), "template", "left_semi")
+    return saved(boilerplate.select("mark", "line", "template"), "boilerplate")
 
 
-def drop_lines(docs: DataFrame, templates: DataFrame, count: str | None = None) -> DataFrame:
+def drop_lines(docs: DataFrame, templates: DataFrame, count: str | None = None, sent: int = SENT) -> DataFrame:
     """``docs`` without the lines that ``recurring_templates`` found in them; with ``count``, a last column says how many went.
 
     A document that would lose every line with a word stays as it is, as do null
-    texts. All other columns are carried along.
+    texts. All other columns are carried along. ``templates`` must stem from a search that
+    covered all texts of ``docs``. Up to ``sent`` different lines are sent to the texts; with more,
+    each text is joined with the list of its own.
     """
+    found = templates.select("line").distinct().limit(sent + 1).toArrow().column("line").to_numpy()
+    mark = F.xxhash64(docs["text"])
+    if len(found) <= sent:
+        boilerplate, holders = np.sort(found.view(np.uint64)), _bitmap(templates, "mark")
+        marked = docs.withColumn("text mark", mark)
+
+        def holding(marks: pa.Array) -> np.ndarray:
+            return _passes(holders, marks.to_numpy().view(np.uint64))
+
+        def recurs(lines: ParsedLines, marks: pa.Array) -> np.ndarray:
+            return boilerplate[np.searchsorted(boilerplate[:-1], lines.line)] == lines.line
+
+    else:
+        lists = templates.groupBy(F.col("mark").alias("text mark")).agg(F.collect_set("line").alias("lines to drop"))
+        marked = docs.join(lists, mark == F.col("text mark"), "left").drop("text mark")
+
+        def holding(lists: pa.Array) -> np.ndarray:
+            return lists.is_valid().to_numpy(zero_copy_only=False)
+
+        def recurs(lines: ParsedLines, lists: pa.Array) -> np.ndarray:
+            owner = np.repeat(np.arange(len(lists)), pa.compute.list_value_length(lists).to_numpy())
+            return np.isin(_pairs(lines.text, lines.line), _pairs(owner, lists.flatten().to_numpy().view(np.uint64)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            found, chunk = chunk.column(chunk.num_columns - 1), chunk.select(chunk.schema.names[:-1])
+            told, chunk = chunk.column(chunk.num_columns - 1), chunk.select(chunk.schema.names[:-1])
             texts, dropped = chunk.column("text"), np.zeros(chunk.num_rows, dtype=np.int64)
-            some = np.flatnonzero(found.is_valid().to_numpy(zero_copy_only=False))
+            some = np.flatnonzero(holding(told))
             if len(some):
-                lines, found = ParsedLines.of(texts.take(pa.array(some))), found.take(pa.array(some))
-                owner = np.repeat(np.arange(len(some)), pa.compute.list_value_length(found).to_numpy())
-                gone = np.isin(_pairs(lines.text, lines.line), _pairs(owner, found.flatten().to_numpy().view(np.uint64)))
+                lines = ParsedLines.of(texts.take(pa.array(some)))
+                gone = recurs(lines, told.take(pa.array(some)))
                 number = np.bincount(lines.text[gone], minlength=len(some))
                 number[number == np.bincount(lines.text, minlength=len(some))] = 0
                 dropped[some] = number
@@ -224,6 +257,4 @@ def drop_lines(docs: DataFrame, templates: DataFrame, count: str | None = None)
             yield pa.RecordBatch.from_arrays(columns, names)
 
     fields = [*docs.schema.fields, *([StructField(count, LongType())] if count else [])]
-    found = templates.groupBy(F.col("mark").alias("text mark")).agg(F.collect_set("line").alias("lines to drop"))
-    joined = docs.join(found, F.xxhash64(docs["text"]) == F.col("text mark"), "left").drop("text mark")
-    return joined.mapInArrow(run, StructType(fields))
+    return marked.mapInArrow(run, StructType(fields))

@@ -78,6 +78,26 @@ def test_lines_that_can_not_recur_leave_only_hashes(spark):
     assert 0 < size() - before < sum(len(text) for _, text in rows) / 5
 
 
+def test_texts_stay_in_place_unless_boilerplate_has_too_many_lines(spark):
+    pick = random.Random(13)
+    footers = [sentence(pick) for _ in range(12)]
+    rows = [(k, "\n".join([sentence(pick), *pick.sample(footers, 3), sentence(pick)])) for k in range(80)] + [(80, None), (81, footers[0])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4).localCheckpoint()
+    templates = recurring_templates(docs)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as if the lists of lines were too large to broadcast
+    try:
+        in_place, joined = drop_lines(docs, templates, "n"), drop_lines(docs, templates, "n", sent=11)
+        moves = ["Exchange" in d._jdf.queryExecution().executedPlan().toString() for d in (in_place, joined)]
+        got = sorted(in_place.collect())
+        assert got == sorted(joined.collect())
+    finally:
+        spark.conf.set(threshold, before)
+    assert moves == [False, True]
+    assert [r.n for r in got] == [3] * 80 + [0, 0]
+
+
 def test_cut_texts_keep_every_other_byte():
     texts = pa.array([None, "é\n\n a b \nc", "", "c", "a b\nc\n", "c\na b"])
     lines = ParsedLines.of(texts)
